@@ -6,6 +6,7 @@ executor was lost, and then with the same document and idempotency key.
 
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ class Outbox:
         The batch goes out in waves of one file per concurrent request, and each wave is stored
         before the next begins. That bounds what a failure can repeat, whatever the batch's size.
         """
-        files = sorted(self.requests.read_batches([batch]).inputFiles())
+        files = sorted(map(unquote, self.requests.read_batches([batch]).inputFiles()))
         sent = max(self._waves(batch).values(), default=0)
         for start in range(sent, len(files), sender.concurrency):
             wave = files[start : start + sender.concurrency]

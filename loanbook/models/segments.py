@@ -64,11 +64,13 @@ def repayment_segments(
 
 def _find_centres(habits: DataFrame, segments: int) -> list[list[float]]:
     """Very many customers share the same habits, so each distinct point is fitted once, weighted."""
-    if habits.isEmpty():
-        return []
-    points = habits.groupBy(*HABITS).count().withColumn("features", array_to_vector(F.array(*HABITS)))
-    model = KMeans(k=segments, weightCol="count", maxIter=100, seed=0).fit(points)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    points = habits.groupBy(F.array(*HABITS).alias("point")).count()
+    centres = [row["point"] for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        k_means = KMeans(k=segments, weightCol="count", maxIter=100, seed=0)
+        model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=sum)
 
 
 def _nearest(centres: Column) -> Column:

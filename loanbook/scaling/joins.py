@@ -51,4 +51,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Rows that are few by construction, computed once and marked for broadcast."""
+    # Arrow rejects a null struct that has a field declared as never null.
+    rows = rows.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))

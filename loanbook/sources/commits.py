@@ -8,7 +8,8 @@ without atomic renames. Nothing is overwritten or deleted. A folder has one writ
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,14 @@ class Commit(NamedTuple):
     attempt: str
     name: str
 
+    @classmethod
+    def from_label(cls, label: str) -> Self:
+        return cls(*map(unquote, label.split(".", 3)))
+
     @property
     def label(self) -> str:
-        """Text that identifies the commit and sorts in the order of writing."""
-        return ".".join(self)
+        """A file name that identifies the commit and sorts in the order of writing."""
+        return quote(".".join(self), safe="")
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class CommitLog:
     def history(self) -> list[Commit]:
         """Every commit, oldest first."""
         labels = list_names(self.spark, f"{self.folder}/_commits")
-        return [Commit(*label.split(".", 3)) for label in labels]
+        return [Commit.from_label(label) for label in labels]
 
     def live(self) -> list[Commit]:
         """The commits that make up the current contents: the last full one and all after it."""
