@@ -97,15 +97,15 @@ def lookup(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def increment(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the statements of the loans that moved today since the cursor, and advance it."""
-    control = ControlStore.at(spark, f"{options.state}/control")
-    output = Table(spark, f"{options.state}/statements")
+    control = ControlStore.at(spark, f"{options.output}/control")
+    output = Table(spark, f"{options.output}/statements")
     return increments.run_increment(_ledger(spark, options), control, output)
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the statements of the loans that moved since a cursor on any day, and advance it."""
-    control = ControlStore.at(spark, f"{options.state}/control")
-    output = Table(spark, f"{options.state}/backlog")
+    control = ControlStore.at(spark, f"{options.output}/control")
+    output = Table(spark, f"{options.output}/backlog")
     return increments.catch_up(_ledger(spark, options), control, output, options.cursor)
 
 
@@ -113,14 +113,15 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     """Deliver the statements of the loans that moved: once, or every so many seconds."""
     service = _service(spark, options)
     if options.every:
-        start_polling(service, options.every).awaitTermination()
+        start_polling(service, options.every, options.any_day).awaitTermination()
     else:
-        print(service.refresh())
+        print(service.refresh(options.any_day))
 
 
 def deliver(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Deliver the statements of all open loans."""
-    attempts = _service(spark, options).deliver_portfolio(options.label)
+    """Deliver the statements of all open loans, or of those in a table."""
+    loan_ids = spark.read.parquet(options.loans) if options.loans else None
+    attempts = _service(spark, options).deliver_portfolio(options.label, loan_ids)
     return classify_outcomes(attempts).select(*outcome_totals())
 
 
@@ -188,12 +189,14 @@ def _parser() -> ArgumentParser:
     )
     add(snapshot, _ledger_options, _output_option, _result_option)
     add(lookup, _ledger_options, _lookup_options, _result_option)
-    add(increment, _ledger_options, _state_option, _result_option)
-    add(catch_up, _ledger_options, _state_option, _result_option).add_argument(
+    add(increment, _ledger_options, _output_option, _result_option)
+    add(catch_up, _ledger_options, _output_option, _result_option).add_argument(
         "--cursor", default=STATEMENT_CURSOR, help="the setting that holds the cursor"
     )
-    add(refresh, _service_options, _every_option)
-    add(deliver, _service_options, _result_option).add_argument(
+    add(refresh, _service_options, _every_option).add_argument(
+        "--any-day", action="store_true", help="also take movements of other business days"
+    )
+    add(deliver, _service_options, _loans_option, _result_option).add_argument(
         "--label", required=True, help="names the delivery; repeat it to resume"
     )
     add(replay, _service_options, _result_option)
@@ -218,6 +221,10 @@ def _every_option(parser: ArgumentParser) -> None:
     parser.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
 
 
+def _loans_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--loans", metavar="PARQUET", help="a table with a loan_id column")
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     parser.add_argument("--data", required=True, metavar="FOLDER")
@@ -239,7 +246,7 @@ def _lookup_options(parser: ArgumentParser) -> None:
     scope = parser.add_mutually_exclusive_group(required=True)
     scope.add_argument("--customer", type=int, metavar="ID")
     scope.add_argument("--loan", type=int, metavar="ID")
-    scope.add_argument("--loans", metavar="PARQUET", help="a table with a loan_id column")
+    _loans_option(scope)
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -261,6 +268,6 @@ def _service_options(parser: ArgumentParser) -> None:
     parser.add_argument("--audit-to", metavar="URL", help="forward audit records to this service")
     parser.add_argument("--audit-headers", type=_json_file, default={}, metavar="FILE")
     parser.add_argument("--hours", nargs=2, metavar=("WAKE", "SLEEP"), help="as HH:MM")
-    parser.add_argument("--zone", type=ZoneInfo, help="the lender's time zone, if not the local one")
+    parser.add_argument("--zone", type=ZoneInfo, help="the lender's time zone")
     parser.add_argument("--lender", default=STANDARD_LAYOUT.lender)
     parser.add_argument("--source-system", default=STANDARD_LAYOUT.source_system)

@@ -1,4 +1,4 @@
-"""Sending that can be stopped and resumed: requests are stored first, and attempts as they are made.
+"""Sending that can be stopped and resumed: requests are stored first, then their attempts.
 
 Delivery is at least once. A request is sent again only if it was under way when a job or an
 executor was lost, and then with the same document and idempotency key.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_UP_TO_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -24,7 +24,7 @@ def json_fields(document: Column) -> Column:
     whatever follows the first value, so the document is parsed inside an array that must end
     with a marker, which the document cannot supply itself because it holds the document's hash.
     """
-    quoted = F.regexp_replace(document, f"(?s){_STRING}|{_NUMBER}", '"$1$2"')
+    quoted = F.regexp_replace(document, _UP_TO_NUMBER + _NUMBER, '$1"$2"')
     marker = F.xxhash64(document).cast("string")
     enclosed = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), marker, F.lit('"}]'))
     values = F.from_json(enclosed, "array<map<string,string>>", _STRICT)

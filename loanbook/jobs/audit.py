@@ -1,4 +1,4 @@
-"""The audit trail of deliveries: storing each record once, and forwarding it to an audit service."""
+"""The audit trail: storing each record once, and forwarding it to an audit service."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Jobs that follow the change log with a cursor.
 
 Each fixes its range of movement ids before it reads a balance, and moves the cursor only after
-its results are stored. A stop in between repeats work but loses none.
+its results are stored. A run that stops in between is finished by the next one.
 """
 
 from dataclasses import dataclass, replace
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import changelog, polling
 from loanbook.operators.scope import LoanTables, restrict_to_scope
 from loanbook.operators.statement import loan_statement
-from loanbook.rules import POLL_SECONDS, STANDARD_HOURS, STANDARD_RULES, ServiceHours, StatementRules
+from loanbook.rules import STANDARD_HOURS, STANDARD_RULES, ServiceHours, StatementRules
 from loanbook.sources.control import (
     STATEMENT_CURSOR,
     ControlStore,
@@ -27,56 +27,61 @@ from loanbook.sources.tables import Table
 
 @dataclass(frozen=True)
 class Increment:
-    """The movements above the context's cursor and up to ``hi``."""
+    """The movements above the context's cursor and up to ``hi``.
+
+    Only those of the business date count, unless the increment is a backlog of ``any_day``.
+    """
 
     context: RunContext
     hi: int | None
+    any_day: bool = False
 
     @classmethod
-    def of_today(cls, ledger: Ledger, context: RunContext) -> Self:
-        """The range that ends at the business date's highest movement id."""
-        mark = changelog.high_water_mark(ledger["movements"], context.business_date)
-        return cls(context, mark.first()["hi"])
+    def up_to_now(cls, ledger: Ledger, context: RunContext, any_day: bool = False) -> Self:
+        """The increment that ends at the highest id that counts; ``hi`` is null without any."""
+        open_ended = cls(context, None, any_day)
+        mark = changelog.high_water_mark(open_ended._past_cursor(ledger))
+        return replace(open_ended, hi=mark.first()["hi"])
 
-    @property
-    def has_work(self) -> bool:
-        return self.context.gate_open and self.hi is not None and self.hi > self.context.cursor
+    @classmethod
+    def unfinished(cls, context: RunContext, results: Table) -> Self | None:
+        """The increment whose results were stored but whose cursor was not, if there is one."""
+        for name in results.batch_names():
+            match name.split("_"):
+                case ["today" | "backlog" as kind, lo, "to", hi] if int(lo) == context.cursor:
+                    return cls(context, int(hi), any_day=kind == "backlog")
+        return None
 
     @property
     def name(self) -> str:
-        return f"{self.name_prefix(self.context)}{self.hi}"
+        """The name under which the increment's results are stored."""
+        return f"{'backlog' if self.any_day else 'today'}_{self.context.cursor}_to_{self.hi}"
 
-    @staticmethod
-    def name_prefix(context: RunContext) -> str:
-        """What the names of all increments that start at the context's cursor begin with."""
-        return f"movements_{context.cursor}_to_"
+    @property
+    def has_work(self) -> bool:
+        return self.context.gate_open and self.hi is not None
 
-    def changed_loans(self, ledger: Ledger) -> DataFrame:
-        changed = changelog.changed_loans(
-            ledger["movements"], self.context.business_date, self.context.cursor, self.hi
-        )
-        return day_close_gate(changed, self.context)
+    def moved_loans(self, ledger: Ledger) -> DataFrame:
+        """One row per loan that the increment touches; none while the gate is closed."""
+        new = self._past_cursor(ledger).where(F.col("movement_id") <= F.lit(self.hi))
+        return day_close_gate(changelog.moved_loans(new, self.context.business_date), self.context)
 
     def statements(self, ledger: Ledger, rules: StatementRules = STANDARD_RULES) -> DataFrame:
-        """The statement of each changed loan, closed ones included."""
-        tables = restrict_to_scope(LoanTables.of(ledger), self.changed_loans(ledger))
+        """The statement of each loan that moved, closed ones included."""
+        tables = restrict_to_scope(LoanTables.of(ledger), self.moved_loans(ledger))
         return loan_statement(tables, self.context.business_date, rules)
 
-
-def next_increment(ledger: Ledger, context: RunContext, begun: Table) -> Increment:
-    """The increment that an earlier run stored in ``begun`` but did not finish, else a new one."""
-    prefix = Increment.name_prefix(context)
-    for name in begun.batch_names():
-        if name.startswith(prefix):
-            return Increment(context, int(name.removeprefix(prefix)))
-    return Increment.of_today(ledger, context)
+    def _past_cursor(self, ledger: Ledger) -> DataFrame:
+        new = ledger["movements"].where(F.col("movement_id") > self.context.cursor)
+        return new if self.any_day else changelog.booked_to(new, self.context.business_date)
 
 
 def run_increment(
     ledger: Ledger, control: ControlStore, output: Table, rules: StatementRules = STANDARD_RULES
 ) -> DataFrame:
     """Append the statements of the loans that moved today since the cursor, then advance it."""
-    increment = next_increment(ledger, control.context(ledger["control_values"]), output)
+    context = control.context(ledger["control_values"])
+    increment = Increment.unfinished(context, output) or Increment.up_to_now(ledger, context)
     statements = increment.statements(ledger, rules)
     if increment.has_work:
         statements = output.append(statements, increment.name)
@@ -93,21 +98,19 @@ def catch_up(
 ) -> DataFrame:
     """Append the statements of all loans that moved since a cursor, on whatever day; advance it.
 
-    An increment looks only at the business date, so after a stop of several days it would miss
-    the loans that are marked ``missed_by_daily_rule`` here.
+    After a stop of several days, an increment of the business date alone would miss the loans that
+    are marked ``missed_by_daily_rule`` here.
     """
-    context, movements = control.context(ledger["control_values"], cursor), ledger["movements"]
-    pending = movements.where(F.col("movement_id") > context.cursor)
-    backlog = Increment(context, pending.select(F.max("movement_id")).first()[0])
-    in_range = changelog.between_cursors(movements, context.cursor, backlog.hi)
-    moved = changelog.moved_loans(day_close_gate(in_range, context), context.business_date).select(
+    context = control.context(ledger["control_values"], cursor)
+    unfinished = Increment.unfinished(context, output)
+    backlog = unfinished or Increment.up_to_now(ledger, context, any_day=True)
+    moved = backlog.moved_loans(ledger).select(
         "loan_id",
         F.col("movements").alias("backlog_movements"),
         "last_movement_id",
         (~F.col("moved_today")).alias("missed_by_daily_rule"),
     )
-    tables = restrict_to_scope(LoanTables.of(ledger), moved)
-    statements = loan_statement(tables, context.business_date, rules).join(moved, "loan_id")
+    statements = backlog.statements(ledger, rules).join(moved, "loan_id")
     if backlog.has_work:
         statements = output.append(statements, backlog.name)
         control.advance_cursor(ledger["control_values"], backlog.hi, cursor)
@@ -120,14 +123,14 @@ def skip_to_high_water_mark(ledger: Ledger, control: ControlStore) -> DataFrame:
     Returns the stored control values, with ``advanced`` marking the row that changed.
     """
     values = ledger["control_values"]
-    increment = Increment.of_today(ledger, control.context(values))
+    increment = Increment.up_to_now(ledger, control.context(values))
     stored = control.advance_cursor(values, increment.hi if increment.has_work else None)
     advanced = F.lit(increment.has_work) & (F.col("setting") == STATEMENT_CURSOR)
     return stored.withColumn("advanced", advanced)
 
 
 def poll_business_day(
-    ledger: Ledger, folder: str, hours: ServiceHours = STANDARD_HOURS, interval: int = POLL_SECONDS
+    ledger: Ledger, folder: str, hours: ServiceHours = STANDARD_HOURS
 ) -> DataFrame:
     """Go through every poll of the business date from a cursor of 0, and return the run log.
 
@@ -135,8 +138,8 @@ def poll_business_day(
     """
     spark, movements = ledger.spark, ledger["movements"]
     context = replace(read_context(ledger["control_values"]), cursor=0)
-    schedule = polling.poll_schedule(movements, context, hours, interval)
-    polled = polling.polled_loans(movements, schedule, context.business_date, interval)
+    schedule = polling.poll_schedule(movements, context, hours)
+    polled = polling.polled_loans(movements, schedule, context.business_date)
     polled = Table(spark, f"{folder}/changed_loans").replace(polled)
     runs = Table(spark, f"{folder}/runs").replace(polling.poll_log(schedule, polled))
     final = runs.groupBy(F.lit(STATEMENT_CURSOR).alias("setting"))

@@ -5,8 +5,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from loanbook.functions.dates import Clock, wall_time
 from loanbook.operators.deliveries import STATEMENT_SERVICE_ID
+from loanbook.rules import MINUTES_PER_DAY, POLL_SECONDS
 from loanbook.sources.schemas import FLAG, LONG, MOMENT, REAL, TEXT, columns
 from loanbook.sources.tables import Table, one_row
 
@@ -42,6 +45,11 @@ class Run:
     seconds: float = 0.0
 
 
+def run_log(spark: SparkSession, folder: str) -> Table:
+    """The table of runs. Each adds one small file, so a day's worth is merged at a time."""
+    return Table(spark, folder, RUN_LOG, compact_after=MINUTES_PER_DAY * 60 // POLL_SECONDS)
+
+
 @contextmanager
 def logged_run(runs: Table, job: str, clock: Clock) -> Iterator[Run]:
     """A new run for the block to fill in, which is logged whether the block succeeds or fails."""

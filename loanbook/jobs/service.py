@@ -22,10 +22,10 @@ from loanbook.delivery.outbox import Outbox
 from loanbook.delivery.sender import ATTEMPTS, Sender
 from loanbook.functions.dates import Clock
 from loanbook.jobs.audit import audit_table, forward_audit
-from loanbook.jobs.increments import next_increment
-from loanbook.jobs.run_log import RUN_LOG, Run, logged_run
+from loanbook.jobs.increments import Increment
+from loanbook.jobs.run_log import Run, logged_run, run_log
 from loanbook.operators import deliveries
-from loanbook.operators.scope import LoanTables, restrict_to_scope, scope_open
+from loanbook.operators.scope import LoanTables, restrict_to_scope, scope_by_loan, scope_open
 from loanbook.operators.statement import loan_statement
 from loanbook.rules import STANDARD_HOURS, STANDARD_RULES, ServiceHours, StatementRules
 from loanbook.sources.control import ControlStore, RunContext
@@ -60,7 +60,7 @@ class ServiceState:
             undelivered=Table(spark, f"{folder}/undelivered"),
             audit=audit_table(spark, f"{folder}/audit"),
             audit_outbox=Outbox.at(spark, f"{folder}/audit_outbox"),
-            runs=Table(spark, f"{folder}/runs", RUN_LOG),
+            runs=run_log(spark, f"{folder}/runs"),
         )
 
 
@@ -88,32 +88,32 @@ class StatementService:
         """The business date, the gate and the service's cursor as they are now."""
         return self.state.control.context(self.ledger["control_values"])
 
-    def refresh(self) -> Run:
-        """One cycle: deliver the statement of each loan that moved, and advance the cursor last."""
+    def refresh(self, any_day: bool = False) -> Run:
+        """One cycle: deliver the statement of each loan that moved, and advance the cursor last.
+
+        With ``any_day`` it also takes movements of other days, as is needed after a long stop.
+        """
         with logged_run(self.state.runs, "refresh", self.clock) as run:
             if not self.hours.holds(run.run_ts):
                 run.note = OUTSIDE_HOURS
             elif context := self._open_context(run):
-                increment = next_increment(self.ledger, context, self.state.outbox.requests)
-                if increment.has_work:
-                    statements = increment.statements(self.ledger, self.rules)
-                    self._deliver(run, statements, increment.name, version=str(increment.hi))
-                    self.state.control.advance_cursor(self.ledger["control_values"], increment.hi)
-                else:
-                    run.note = NOTHING_NEW
+                unfinished = Increment.unfinished(context, self.state.outbox.requests)
+                self._finish(run, unfinished or Increment.up_to_now(self.ledger, context, any_day))
         return run
 
-    def deliver_portfolio(self, label: str) -> DataFrame:
-        """Deliver every open loan's statement, and return the stored attempts.
+    def deliver_portfolio(self, label: str, loan_ids: DataFrame | None = None) -> DataFrame:
+        """Deliver the statements of all open loans, or of those listed; return the stored attempts.
 
         Calling again with the same ``label`` finishes that delivery rather than repeating it.
         """
         batch = f"portfolio_{label}"
         with logged_run(self.state.runs, "portfolio", self.clock) as run:
             if context := self._open_context(run):
-                tables = scope_open(LoanTables.of(self.ledger))
+                tables = LoanTables.of(self.ledger)
+                tables = scope_open(tables) if loan_ids is None else scope_by_loan(tables, loan_ids)
                 statements = loan_statement(tables, context.business_date, self.rules)
-                self._deliver(run, statements, batch, version=batch)
+                self._enqueue(run, statements, batch, version=batch)
+                self._send(run, batch)
         return self.state.outbox.attempts_of(batch)
 
     def replay_failures(self, earlier_log: DataFrame | None = None) -> DataFrame:
@@ -132,7 +132,8 @@ class StatementService:
                 scope = failed.select(F.col("object_key").alias("loan_id"))
                 tables = restrict_to_scope(LoanTables.of(self.ledger), scope)
                 statements = loan_statement(tables, context.business_date, self.rules)
-                self._deliver(run, statements, batch, version=batch)
+                self._enqueue(run, statements, batch, version=batch)
+                self._send(run, batch)
             replayed = _with_new_outcomes(failed, self.state.outbox.attempts_of(batch))
             self.state.undelivered.replace(replayed.where(~F.col("ok").eqNullSafe(True)))
         return replayed
@@ -145,9 +146,18 @@ class StatementService:
             return None
         return context
 
-    def _deliver(self, run: Run, statements: DataFrame, batch: str, version: str) -> None:
-        """Send statements under the idempotency key ``<loan id>:<version>``, and record all."""
-        state = self.state
+    def _finish(self, run: Run, increment: Increment) -> None:
+        if not increment.has_work:
+            run.note = NOTHING_NEW
+            return
+        if increment.name not in self.state.outbox.requests.batch_names():
+            statements = increment.statements(self.ledger, self.rules)
+            self._enqueue(run, statements, increment.name, version=str(increment.hi))
+        self._send(run, increment.name)
+        self.state.control.advance_cursor(self.ledger["control_values"], increment.hi)
+
+    def _enqueue(self, run: Run, statements: DataFrame, batch: str, version: str) -> None:
+        """Store the statements as requests with the idempotency key ``<loan id>:<version>``."""
         idempotency_key = F.concat_ws(":", "message_key", F.lit(version))
         requests = json_messages(statement_layout(statements, run.run_ts, self.layout)).select(
             F.xxhash64(idempotency_key).alias("delivery_id"),
@@ -156,7 +166,11 @@ class StatementService:
             idempotency_key.alias("idempotency_key"),
             F.col("payload").alias("original_request"),
         )
-        state.outbox.put(batch, requests)
+        self.state.outbox.put(batch, requests)
+
+    def _send(self, run: Run, batch: str) -> None:
+        """Send a stored batch, list its rejections, audit it and give the run its totals."""
+        state = self.state
         attempts = state.outbox.send(batch, self.sender, self.clock)
         state.rejected.append(deliveries.rejected_deliveries(attempts), batch)
         if self.audit:

@@ -1,4 +1,4 @@
-"""Learning the chance of a yes-or-no outcome, storing the model and measuring it on held-out rows."""
+"""Learning the chance of an outcome, storing the model and measuring it on held-out rows."""
 
 from collections.abc import Sequence
 

@@ -29,7 +29,7 @@ def default_examples(loans: DataFrame, as_of: date, test_from: date) -> DataFram
     split = F.when(~observed, NEW).when(started < day(test_from), TRAIN).otherwise(TEST)
     early = F.col("first_default_date").between(started, F.date_add(started, HORIZON_DAYS))
     defaulted = F.when(observed, early.eqNullSafe(True))
-    described = loans.where(started.isNotNull()).transform(customer_features).transform(term_features)
+    described = term_features(customer_features(loans.where(started.isNotNull())))
     return described.select("loan_id", split.alias(SPLIT), defaulted.alias("defaulted"), *FEATURES)
 
 

@@ -40,18 +40,19 @@ CAUTIOUS_FACTORS = {"usual_chance": 0.5, "exposure_share": 1.0, "loss_given_defa
 def expected_loss_forecast(ledger: Ledger, first: date, as_of: date, folder: str) -> DataFrame:
     """Learn from the month ends since ``first``, and give one row per open loan.
 
-    A loan without a schedule to judge it by gets its product's usual chance of default. The model,
+    A loan without a repayment history gets its product's usual chance of default. The model,
     its quality on held-out loans and the ``factors`` per product are stored under ``folder``.
     """
     history = learn_and_score(loss_examples(ledger, first, as_of), "defaults", FEATURES, folder)
-    open_loans = open_portfolio(ledger["loans"]).select("loan_id", "product_id", "principal_balance")
+    open_loans = open_portfolio(ledger["loans"])
     factors = Table(ledger.spark, f"{folder}/factors").replace(loss_factors(history, open_loans))
     today = history.where(F.col("month_end") == day(as_of)).drop("product_id")
 
     in_default = F.col("in_default")
     balance = F.greatest(F.coalesce("principal_balance", "balance"), F.lit(0))
+    owed_later = (balance * F.col("exposure_share")).cast(TOTAL)
     chance = F.when(in_default, 1.0).otherwise(F.coalesce("score", "usual_chance"))
-    exposure = F.when(in_default, balance).otherwise((balance * F.col("exposure_share")).cast(TOTAL))
+    exposure = F.when(in_default, balance).otherwise(owed_later)
     return (
         null_safe_join(open_loans, factors, ["product_id"], "inner")
         .join(today, "loan_id", "left")

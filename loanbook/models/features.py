@@ -76,7 +76,8 @@ def behaviour_features(snapshots: DataFrame) -> DataFrame:
     def previous(name: str) -> Column:
         return F.lag(name).over(by_month)
 
-    band, was_late = F.col("band_id"), F.col("previous_band") > 0
+    band = F.col("band_id")
+    cured = F.when(F.col("previous_band") > 0, (band == 0).cast("int"))
     return snapshots.withColumn("previous_band", previous("band_id")).withColumns(
         {
             "lateness": F.log1p("days_late"),
@@ -85,7 +86,8 @@ def behaviour_features(snapshots: DataFrame) -> DataFrame:
             "arrears_trend": F.signum(F.col("arrears") - previous("arrears")).cast("string"),
             "paid_this_month": F.col("balance") < previous("balance"),
             "late_month_share": F.avg((band > 0).cast("int")).over(by_month),
-            "earlier_cure_share": F.avg(F.when(was_late, (band == 0).cast("int") - 0.5)).over(by_month),
+            # Centred, so that a loan that was never late before reads as neutral.
+            "earlier_cure_share": F.avg(cured).over(by_month) - 0.5,
             "worst_lateness": F.log1p(F.max("days_late").over(by_month)),
             "age": F.log(F.count("*").over(by_month)),
         }

@@ -63,7 +63,7 @@ def repayment_segments(
 
 
 def _find_centres(habits: DataFrame, segments: int) -> list[list[float]]:
-    """Very many customers share the same habits, so each distinct point is fitted once, weighted."""
+    """Many customers share the same habits, so each distinct point is fitted once, weighted."""
     points = habits.groupBy(F.array(*HABITS).alias("point")).count()
     centres = [row["point"] for row in points.take(segments + 1)]
     if len(centres) > segments:

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import day
-from loanbook.functions.money import PRINCIPAL_PARTS, TOTAL, from_cents, or_zero, strict_sum, to_cents
+from loanbook.functions.money import (
+    PRINCIPAL_PARTS,
+    TOTAL,
+    from_cents,
+    or_zero,
+    strict_sum,
+    to_cents,
+)
 from loanbook.rules import AGING_BANDS, STANDARD_RULES, AgingBand, StatementRules
 
 NOT_LATE = 0

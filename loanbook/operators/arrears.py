@@ -27,7 +27,7 @@ _PAYMENT, _SNAPSHOT, _INSTALLMENT = range(3)
 
 
 def payment_allocation(installments: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
-    """How much of each installment's principal is covered, and when it was first covered in full."""
+    """How much of each installment's principal is covered, and since when in full."""
     schedule = installments.where(F.col("scheduled_principal") > 0).select(
         "loan_id",
         "installment_no",
@@ -139,7 +139,7 @@ def _cash_events(installments: DataFrame, payments: DataFrame, last: date) -> Da
 
 def _snapshot_events(loans: DataFrame, first: date, last: date) -> DataFrame:
     start = F.greatest("start_date", day(first))
-    started = loans.where(is_not_cancelled() & F.col("start_date").isNotNull() & (start <= day(last)))
+    started = loans.dropna(subset="start_date").where(is_not_cancelled() & (start <= day(last)))
     month_no = F.explode(F.sequence(F.lit(0), months_apart(start, day(last))))
     snapshot_day = F.least(F.last_day(F.add_months(start, "month_no")), day(last))
     return started.withColumn("month_no", month_no).select(

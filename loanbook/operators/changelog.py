@@ -10,15 +10,13 @@ from loanbook.functions.money import from_cents, or_zero, to_cents
 from loanbook.scaling.slices import running_min, running_sum, slice_hot_keys
 
 
-def high_water_mark(movements: DataFrame, business_date: date | None) -> DataFrame:
-    """One row with ``hi``, the highest movement id of the day; null if the day has none."""
-    today = movements.where(F.col("op_date") == day(business_date))
-    return today.select(F.max("movement_id").alias("hi"))
+def booked_to(movements: DataFrame, business_date: date | None) -> DataFrame:
+    return movements.where(F.col("op_date") == day(business_date))
 
 
-def between_cursors(movements: DataFrame, lo: int, hi: int | None) -> DataFrame:
-    """The movements with an id above ``lo`` and up to ``hi``; none if ``hi`` is unknown."""
-    return movements.where((F.col("movement_id") > lo) & (F.col("movement_id") <= F.lit(hi)))
+def high_water_mark(movements: DataFrame) -> DataFrame:
+    """One row with ``hi``, the highest movement id; null if there are no movements."""
+    return movements.select(F.max("movement_id").alias("hi"))
 
 
 def moved_loans(movements: DataFrame, business_date: date | None) -> DataFrame:
@@ -34,14 +32,6 @@ def moved_loans(movements: DataFrame, business_date: date | None) -> DataFrame:
     )
 
 
-def changed_loans(
-    movements: DataFrame, business_date: date | None, lo: int, hi: int | None
-) -> DataFrame:
-    """The loans, of any status, with a movement of the business date between two cursors."""
-    new = between_cursors(movements, lo, hi).where(F.col("op_date") == day(business_date))
-    return moved_loans(new, business_date).drop("moved_today")
-
-
 def late_movements(movements: DataFrame, business_date: date | None, lo: int) -> DataFrame:
     """The movements past the cursor that an increment skips for not being of the business date.
 

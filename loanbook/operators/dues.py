@@ -16,7 +16,6 @@ from loanbook.functions.money import (
     PRINCIPAL_PARTS,
     TOTAL,
     from_cents,
-    or_zero,
     strict_sum,
     to_cents,
 )
@@ -53,19 +52,28 @@ def assign_due_month(
     )
 
 
-def monthly_pivot(rules: StatementRules) -> list[Column]:
-    """Aggregates over the result of ``assign_due_month``: principal plus taxed interest per month.
+def monthly_pivot(rules: StatementRules) -> Column:
+    """Aggregate over the result of ``assign_due_month``: ``dues``, an array of one total per month.
 
-    A month whose principal or interest is unknown reports 0.
+    The months are taxed in a loop over the array. Spelled out month by month, the generated method
+    would be too large for the JVM to compile.
     """
 
-    def month_total(month_no: int) -> Column:
-        in_month = F.col("month_no") == month_no
-        principal = from_cents(F.sum(F.when(in_month, F.col("principal_cents"))))
-        interest = from_cents(F.sum(F.when(in_month, F.col("interest_cents"))), rules.tax_factor)
-        return or_zero(principal + interest).cast(TOTAL)
+    def by_month(cents: str) -> Column:
+        sums = (f"sum(if(month_no = {month}, {cents}, NULL))" for month in range(rules.months))
+        return F.expr(f"array({', '.join(sums)})")
 
-    return [month_total(month_no).alias(name) for month_no, name in enumerate(rules.due_columns)]
+    def with_tax(principal: Column, interest: Column) -> Column:
+        return (from_cents(principal) + from_cents(interest, rules.tax_factor)).cast(TOTAL)
+
+    dues = F.zip_with(by_month("principal_cents"), by_month("interest_cents"), with_tax)
+    return dues.alias("dues")
+
+
+def due_columns(rules: StatementRules) -> dict[str, Column]:
+    """``dues`` as one column per month; 0 where the principal or the interest is unknown."""
+    months = enumerate(rules.due_columns)
+    return {name: F.expr(f"coalesce(dues[{month}], 0)") for month, name in months}
 
 
 def monthly_dues(
@@ -85,4 +93,5 @@ def monthly_dues_wide(
 ) -> DataFrame:
     """One row per loan with dues, and one column per month."""
     by_month = assign_due_month(installments.where(is_coming_due(as_of, rules)), as_of, rules)
-    return by_month.groupBy("loan_id").agg(*monthly_pivot(rules))
+    per_loan = by_month.groupBy("loan_id").agg(monthly_pivot(rules))
+    return per_loan.withColumns(due_columns(rules)).drop("dues")

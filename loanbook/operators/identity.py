@@ -40,7 +40,8 @@ def customer_identity_groups(customers: DataFrame, loans: DataFrame) -> DataFram
     members = customers.join(components, "customer_id", "left").select(
         "customer_id", F.coalesce("component", "customer_id").alias("person")
     )
-    debts = open_portfolio(loans).groupBy("customer_id").agg(total("principal_balance").alias("debt"))
+    debt = total("principal_balance").alias("debt")
+    debts = open_portfolio(loans).groupBy("customer_id").agg(debt)
     people = (
         members.join(debts, "customer_id", "left")
         .groupBy("person")

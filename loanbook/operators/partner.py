@@ -1,4 +1,4 @@
-"""What the partner holds, rebuilt from the documents it was sent, and how it differs from the ledger."""
+"""What the partner holds, going by the documents sent, and how that differs from the ledger."""
 
 from functools import reduce
 from operator import or_
@@ -18,6 +18,12 @@ from loanbook.scaling.slices import running_max, running_min, running_sum, slice
 
 VALID = "valid"
 FIGURES = ("account_status", "principal_balance", "past_due_principal", "days_past_due")
+NEVER_NULL = (
+    layout.LOAN_ID,
+    layout.ACCOUNT_STATUS,
+    layout.PAST_DUE_PRINCIPAL,
+    layout.DAYS_PAST_DUE,
+)
 
 PLAIN_AMOUNT = r"\A-?\d{1,10}(\.\d{1,2})?\z"
 PLAIN_COUNT = r"\A-?\d{1,9}\z"
@@ -53,7 +59,7 @@ def validate_documents(deliveries: DataFrame) -> DataFrame:
 
 
 def sent_statement_history(deliveries: DataFrame) -> DataFrame:
-    """The successive versions of each loan's figures at the partner, and how often each was sent."""
+    """The successive versions of each loan's figures at the partner, with their repeats."""
     received = _received(deliveries.where(F.col("finished_at").isNotNull())).distinct()
     figures = F.struct(*FIGURES)
     previous = running_max(F.struct(*DELIVERY_ORDER, figures.alias("figures"))).before_current_row()
@@ -172,8 +178,7 @@ def _received(deliveries: DataFrame) -> DataFrame:
 
 def _verdict(document: Column, fields: Column) -> Column:
     """The first fault of a document, or ``valid``. Only the principal balance may be null."""
-    filled = (layout.LOAN_ID, layout.ACCOUNT_STATUS, layout.PAST_DUE_PRINCIPAL, layout.DAYS_PAST_DUE)
-    unfilled = reduce(or_, (fields[name].isNull() for name in filled))
+    unfilled = reduce(or_, (fields[name].isNull() for name in NEVER_NULL))
     plain_numbers = (
         fields[layout.PRINCIPAL_BALANCE].rlike(PLAIN_AMOUNT)
         & fields[layout.PAST_DUE_PRINCIPAL].rlike(PLAIN_AMOUNT)

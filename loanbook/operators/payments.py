@@ -50,10 +50,11 @@ def with_last_payment_dates(
     interest_date = F.col("interest_date")
     if rules.interest_needs_principal:
         interest_date = F.when(F.col("has_principal"), interest_date)
-    return loans.join(activity, "loan_id", "left").select(
-        *loans.columns,
-        F.coalesce("principal_date", "start_date").alias("last_principal_date"),
-        F.coalesce(interest_date, "start_date").alias("last_interest_date"),
+    return loans.join(activity, "loan_id", "left").withColumns(
+        {
+            "last_principal_date": F.coalesce("principal_date", "start_date"),
+            "last_interest_date": F.coalesce(interest_date, "start_date"),
+        }
     )
 
 

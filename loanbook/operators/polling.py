@@ -57,7 +57,7 @@ def polled_loans(
     business_date: date | None,
     interval: int = POLL_SECONDS,
 ) -> DataFrame:
-    """The movements each poll of ``schedule`` takes, counted per loan; null is a loan of its own."""
+    """The movements each poll of ``schedule`` takes, counted per loan id, null included."""
     from_here = Window.orderBy(F.desc("poll_second"))
     taker = F.min(F.when(F.col("active"), F.struct("poll_ts", "cursor_before"))).over(from_here)
     takers = schedule.select("poll_second", taker.alias("taker")).select("poll_second", "taker.*")

@@ -67,7 +67,7 @@ def portfolio_at_risk(
 def cash_flow_projection(
     loans: DataFrame, installments: DataFrame, as_of: date, rules: StatementRules = STANDARD_RULES
 ) -> DataFrame:
-    """Per product with open loans: what falls due in every statement month, and up to that month."""
+    """Per product with open loans: what falls due in each statement month, and by then."""
     open_loans = loans.where(is_open()).select("loan_id", "product_id")
     dues = (
         monthly_dues(installments, as_of, rules)
@@ -172,7 +172,8 @@ def collections_worklist(
 def vintage_default_curves(loans: DataFrame, as_of: date) -> DataFrame:
     """The cumulative default rate of each monthly cohort, for every month it has been on book."""
     today, started, first_default = day(as_of), F.col("start_date"), F.col("first_default_date")
-    default_month = F.when(first_default.between(started, today), months_apart(started, first_default))
+    has_defaulted = first_default.between(started, today)
+    default_month = F.when(has_defaulted, months_apart(started, first_default))
     cohorts = (
         loans.where(is_not_cancelled() & (started <= today))
         .groupBy(F.trunc(started, "month").alias("cohort"), default_month.alias("month"))

@@ -62,7 +62,8 @@ def loan_terms(loans: DataFrame, products: DataFrame, frequencies: DataFrame) ->
         "term_days": term_days(),
         "rate": F.col("fixed_rate").cast(MONEY),
     }
-    return loans.withColumns(terms).join(products, "product_id", "semi").join(labels, "frequency_id")
+    of_known_product = loans.join(products, "product_id", "semi")
+    return of_known_product.withColumns(terms).join(labels, "frequency_id")
 
 
 def credit_limits(loans: DataFrame, credit_lines: DataFrame) -> DataFrame:
@@ -119,10 +120,10 @@ def legacy_crosswalk(loans: DataFrame, migration_xref: DataFrame) -> DataFrame:
         rows = migration_xref.where(F.col("kind") == kind)
         return rows.withColumn("legacy_id", F.upper("legacy_loan_id")).select(*columns).dropna()
 
-    mappings = slice_hot_keys(listed("loan_xref", "legacy_id", "loan_id"), ["legacy_id"], ["loan_id"])
+    mappings = listed("loan_xref", "legacy_id", "loan_id").distinct()
     matches = (
-        mappings.join(listed("legacy_loan", "legacy_id").distinct())
-        .distinct()
+        slice_hot_keys(mappings, ["legacy_id"], ["loan_id"])
+        .join(listed("legacy_loan", "legacy_id").distinct())
         .groupBy("loan_id")
         .agg(F.count("*").alias("matches"), F.min("legacy_id").alias("legacy_id"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import is_in_arrears, is_open
-from loanbook.functions.dates import day
 from loanbook.functions.documents import json_document
 from loanbook.functions.money import (
     INTEREST_PARTS,
@@ -23,6 +22,7 @@ from loanbook.functions.money import (
     total,
 )
 from loanbook.operators import aging
+from loanbook.operators.changelog import booked_to
 from loanbook.operators.delinquency import days_past_due, oldest_due_date
 from loanbook.operators.scope import LoanTables
 from loanbook.rules import STANDARD_RULES, AgingBand, StatementRules
@@ -183,7 +183,7 @@ def silently_aged_loans(
         .agg(oldest_due_date(), *(amount.alias(name) for name, amount in changes.items()))
         .where(differs)
     )
-    moved = movements.where(F.col("op_date") == day(as_of))
+    moved = booked_to(movements, as_of)
     return (
         _flag_known(aged, moved.select("loan_id").distinct(), "loan_id", "moved")
         .where(~F.col("moved"))

@@ -22,7 +22,10 @@ def active_loans(movements: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     daily = (
         movements.where(F.col("loan_id").isNotNull() & F.col("op_date").isNotNull())
         .groupBy("op_date")
-        .agg(F.count("*").alias("movements"), F.hll_sketch_agg("loan_id", SKETCH_BITS).alias("loans"))
+        .agg(
+            F.count("*").alias("movements"),
+            F.hll_sketch_agg("loan_id", SKETCH_BITS).alias("loans"),
+        )
     )
     own_day = F.col("days_on") == 0
     return (
@@ -60,9 +63,10 @@ def delivery_latency(deliveries: DataFrame) -> DataFrame:
     """Median and tail response times of the answered deliveries, per endpoint and day."""
     timed = was_answered() & F.col("elapsed_ms").isNotNull() & F.col("finished_at").isNotNull()
     finished_date = F.col("finished_at").cast("date").alias("finished_date")
-    responses = deliveries.where(timed).select("delivery_id", "end_point", finished_date, "elapsed_ms")
     return (
-        responses.distinct()
+        deliveries.where(timed)
+        .select("delivery_id", "end_point", finished_date, "elapsed_ms")
+        .distinct()
         .groupBy("end_point", "finished_date")
         .agg(
             F.count("*").alias("responses"),

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from loanbook.functions.codes import is_in_arrears
 from loanbook.functions.money import PRINCIPAL_PARTS, or_zero, strict_sum
 from loanbook.operators.aging import aging_pivot, assign_aging_band, is_overdue
 from loanbook.operators.delinquency import days_past_due, oldest_due_date
-from loanbook.operators.dues import assign_due_month, is_coming_due, monthly_pivot
+from loanbook.operators.dues import assign_due_month, due_columns, is_coming_due, monthly_pivot
 from loanbook.operators.payments import payment_activity, with_last_payment_dates
 from loanbook.operators.profile import with_balances, with_profile
 from loanbook.operators.scope import LoanTables
@@ -63,12 +62,14 @@ def with_schedule_figures(
         .transform(assign_aging_band, as_of, rules)
         .transform(assign_due_month, as_of, rules)
         .groupBy("loan_id")
-        .agg(oldest_due_date(), *aging_pivot(rules), *monthly_pivot(rules))
+        .agg(oldest_due_date(), *aging_pivot(rules), monthly_pivot(rules))
     )
-    return loans.join(figures, "loan_id", "left").select(
-        *loans.columns,
-        days_past_due(as_of).alias("days_past_due"),
-        *(or_zero(F.col(name)).alias(name) for name in rules.aged_columns + rules.due_columns),
+    return loans.join(figures, "loan_id", "left").withColumns(
+        {
+            "days_past_due": days_past_due(as_of),
+            **{name: or_zero(name) for name in rules.aged_columns},
+            **due_columns(rules),
+        }
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from loanbook.functions.money import or_zero
+from loanbook.functions.money import or_zero, to_cents
 from loanbook.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +22,7 @@ def loan_effective_yield(loans: DataFrame, installments: DataFrame) -> DataFrame
 
     Flows are added up per due date first, so a loan's list is bounded by the calendar.
     """
-    flow = F.col("scheduled_principal") + F.col("scheduled_interest")
+    flow = to_cents(F.col("scheduled_principal") + F.col("scheduled_interest"))
     schedules = (
         installments.groupBy("loan_id", "due_date")
         .agg(
@@ -36,12 +36,10 @@ def loan_effective_yield(loans: DataFrame, installments: DataFrame) -> DataFrame
             F.sum("usable").alias("usable"),
             F.sum("flow").alias("repaid"),
             F.min("due_date").alias("first_due"),
-            F.collect_list(
-                F.struct(F.unix_date("due_date").alias("day"), F.col("flow").cast("double").alias("flow"))
-            ).alias("flows"),
+            F.collect_list(F.struct(F.unix_date("due_date").alias("day"), "flow")).alias("flows"),
         )
     )
-    amount, repaid = F.col("amount"), F.col("repaid")
+    amount, repaid = to_cents(F.col("amount")), F.col("repaid")
     solvable = (
         (amount > 0)
         & (repaid > 0)
@@ -50,7 +48,7 @@ def loan_effective_yield(loans: DataFrame, installments: DataFrame) -> DataFrame
     )
     flows = F.when(solvable, F.sort_array("flows"))
     solve = F.arrow_udf(_annual_factors, DoubleType())
-    factor = solve(flows, F.unix_date("start_date"), amount.cast("double"))
+    factor = solve(flows, F.unix_date("start_date"), amount)
     return loans.join(schedules, "loan_id", "left").select(
         "loan_id",
         or_zero("installments").alias("installments"),

@@ -15,7 +15,8 @@ def run_context(spark: SparkSession, data: str) -> DataFrame:
     """The business date, the day-close gate, the cursor and the day's highest movement id."""
     ledger = ParquetLedger(spark, data)
     context = read_context(ledger["control_values"])
-    return changelog.high_water_mark(ledger["movements"], context.business_date).select(
+    today = changelog.booked_to(ledger["movements"], context.business_date)
+    return changelog.high_water_mark(today).select(
         day(context.business_date).alias("business_date"),
         F.lit(context.day_close).cast("string").alias("day_close"),
         F.lit(context.gate_open).alias("gate_open"),
@@ -27,7 +28,8 @@ def run_context(spark: SparkSession, data: str) -> DataFrame:
 def changed_loans(spark: SparkSession, data: str) -> DataFrame:
     """The loans with movements on the business date since the cursor."""
     ledger = ParquetLedger(spark, data)
-    return Increment.of_today(ledger, read_context(ledger["control_values"])).changed_loans(ledger)
+    increment = Increment.up_to_now(ledger, read_context(ledger["control_values"]))
+    return increment.moved_loans(ledger).drop("moved_today")
 
 
 def cursor_advance(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,11 @@
-SELECT delivery_id, object_key, status_code, reason, response_text AS message, accepted AS ok, elapsed_ms
+SELECT
+    delivery_id,
+    object_key,
+    status_code,
+    reason,
+    response_text AS message,
+    accepted AS ok,
+    elapsed_ms
 FROM ${distinct_deliveries}
 WHERE error_kind IS NULL
 UNION

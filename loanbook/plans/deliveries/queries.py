@@ -113,7 +113,9 @@ def approx_delivery_latency(spark: SparkSession, data: str) -> DataFrame:
     return sketches.delivery_latency(ParquetLedger(spark, data)["deliveries"])
 
 
-def sent_document_validation(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def sent_document_validation(
+    spark: SparkSession, data: str, output: str | None = None
+) -> DataFrame:
     """The sent documents as typed figures; the unusable ones go to a quarantine."""
     log = ParquetLedger(spark, data)["deliveries"]
     return check_sent_documents(log, output or new_work_folder(spark, "documents"))

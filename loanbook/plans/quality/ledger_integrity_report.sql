@@ -8,7 +8,8 @@ checks (rule_name, broken) AS (
     UNION ALL
     SELECT
         'loan_credit_line',
-        credit_line_id IS NOT NULL AND credit_line_id NOT IN (SELECT credit_line_id FROM credit_lines)
+        credit_line_id IS NOT NULL
+            AND credit_line_id NOT IN (SELECT credit_line_id FROM credit_lines)
     FROM loans
     UNION ALL
     SELECT 'loan_dates', (maturity_date >= start_date) IS NOT TRUE FROM loans
@@ -22,7 +23,8 @@ checks (rule_name, broken) AS (
     UNION ALL
     SELECT 'loan_schedule', loan_id NOT IN (SELECT loan_id FROM installments) FROM loans
     UNION ALL
-    SELECT 'installment_loan', (loan_id IN (SELECT loan_id FROM loans)) IS NOT TRUE FROM installments
+    SELECT 'installment_loan', (loan_id IN (SELECT loan_id FROM loans)) IS NOT TRUE
+    FROM installments
     UNION ALL
     SELECT 'payment_loan', (loan_id IN (SELECT loan_id FROM loans)) IS NOT TRUE FROM payments
     UNION ALL

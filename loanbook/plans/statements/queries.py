@@ -22,7 +22,9 @@ def portfolio_statements(spark: SparkSession, data: str, output: str | None = No
     return statements.snapshot_portfolio(ParquetLedger(spark, data), folder)
 
 
-def customer_statements(spark: SparkSession, data: str, customer_id: int | None = None) -> DataFrame:
+def customer_statements(
+    spark: SparkSession, data: str, customer_id: int | None = None
+) -> DataFrame:
     """The statements of one customer's open loans; by default the customer with the most loans."""
     ledger = ParquetLedger(spark, data)
     if customer_id is None:
@@ -46,7 +48,8 @@ def loan_statement_lookup(
 def incremental_statements(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The statements of the loans that moved today since the cursor, which is then advanced."""
     folder = output or new_work_folder(spark, "increments")
-    control, stored = ControlStore.at(spark, f"{folder}/control"), Table(spark, f"{folder}/statements")
+    control = ControlStore.at(spark, f"{folder}/control")
+    stored = Table(spark, f"{folder}/statements")
     return increments.run_increment(ParquetLedger(spark, data), control, stored)
 
 
@@ -55,7 +58,8 @@ def backlog_catch_up(
 ) -> DataFrame:
     """The statements of all loans that moved since a lagging cursor, on whatever day."""
     folder = output or new_work_folder(spark, "backlog")
-    control, stored = ControlStore.at(spark, f"{folder}/control"), Table(spark, f"{folder}/backlog")
+    control = ControlStore.at(spark, f"{folder}/control")
+    stored = Table(spark, f"{folder}/backlog")
     return increments.catch_up(ParquetLedger(spark, data), control, stored, cursor)
 
 

@@ -8,7 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # One refresh cycle generates more classes than the default cache holds, so every cycle would
+    # compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -56,10 +56,10 @@ class CommitLog:
         start = max((at for at, commit in enumerate(history) if commit.kind == FULL), default=0)
         return history[start:]
 
-    def superseded(self) -> list[str]:
-        """The subfolders that no new reader needs, for a retention policy to expire."""
+    def superseded(self) -> list[Commit]:
+        """The commits that no new reader needs; a retention policy may expire their files."""
         live = self.live()
-        return [self.path(commit) for commit in self.history() if live and commit < live[0]]
+        return [commit for commit in self.history() if live and commit < live[0]]
 
     def next_number(self) -> int:
         history = self.history()

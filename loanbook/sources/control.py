@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.sources.schemas import SCHEMAS
@@ -38,16 +38,18 @@ def day_close_gate(rows: DataFrame, context: RunContext) -> DataFrame:
 
 def read_context(control_values: DataFrame, cursor: str = STATEMENT_CURSOR) -> RunContext:
     """Look up the three settings of a run. A missing or null cursor reads as 0."""
-
-    def value_of(setting: str, column: str) -> Column:
-        return F.max(F.when(F.col("setting") == setting, F.col(column)))
-
-    business_date, day_close, position = control_values.select(
-        value_of(BUSINESS_DATE, "date_value"),
-        value_of(DAY_CLOSE, "text_value"),
-        value_of(cursor, "id_value"),
-    ).first()
-    return RunContext(business_date, day_close and day_close.upper(), position or 0)
+    rows = control_values.where(F.col("setting").isin(BUSINESS_DATE, DAY_CLOSE, cursor)).collect()
+
+    def highest(setting: str, column: str) -> Any:
+        found = (row[column] for row in rows if row["setting"] == setting)
+        return max((value for value in found if value is not None), default=None)
+
+    day_close = highest(DAY_CLOSE, "text_value")
+    return RunContext(
+        business_date=highest(BUSINESS_DATE, "date_value"),
+        day_close=day_close and day_close.upper(),
+        cursor=highest(cursor, "id_value") or 0,
+    )
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Stored tables that a job can replace, append to or upsert, and safely do so again after a stop."""
+"""Stored tables that a job can replace, append to or upsert, and do so again after a stop."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -15,16 +15,18 @@ from loanbook.sources.commits import COMMIT_COLUMN, FULL, PART, Commit, CommitLo
 class Table:
     """Rows in a folder, written in batches that each appear whole or not at all.
 
-    Without a ``schema`` it is taken from the files, so the table must have been written before
-    it is read. With one, a table that was never written reads as empty.
+    Attributes:
+        schema: with one, a table that was never written reads as empty. Without one it is taken
+            from the files, so the table must be written before it is read.
+        compact_after: rewrite the table as one batch once it consists of more than this many.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | None = None
-    partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int | None = None
 
     @property
     def log(self) -> CommitLog:
@@ -46,7 +48,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, FULL, uuid4().hex)
+        return self._read_back(self._write(rows, FULL, uuid4().hex), rows)
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a batch of rows, and return it as read back.
@@ -54,28 +56,31 @@ class Table:
         If a batch of that ``name`` is already stored, it is returned and ``rows`` is never
         computed. That makes a repeated step harmless, even one whose rows have side effects.
         """
-        return self._write(rows, PART, name or uuid4().hex)
+        stored = next((commit for commit in self.log.history() if commit.name == name), None)
+        commit = stored or self._write(rows, PART, name or uuid4().hex)
+        if self.compact_after and len(self.log.live()) > self.compact_after:
+            self.replace(self.read())
+        return self._read_back(commit, rows)
+
+    def _write(self, rows: DataFrame, kind: str, name: str) -> Commit:
+        with self.log.writing(kind, name) as commit:
+            rows.write.save(self.log.path(commit), self.file_format, **self.options)
+        return commit
 
-    def _write(self, rows: DataFrame, kind: str, name: str) -> DataFrame:
-        commit = next((commit for commit in self.log.history() if commit.name == name), None)
-        if commit is None:
-            with self.log.writing(kind, name) as commit:
-                writer = rows.write.format(self.file_format).options(**self.options)
-                writer.partitionBy(*self.partition_by).save(self.log.path(commit))
-        return self._scan([commit], self.schema or rows.schema).drop(COMMIT_COLUMN)
+    def _read_back(self, commit: Commit, written: DataFrame) -> DataFrame:
+        return self._scan([commit], self.schema or written.schema).drop(COMMIT_COLUMN)
 
     def _scan(self, commits: list[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        reader = reader.option("basePath", self.folder)
+        """The rows of some commits, with each row's commit as a further column."""
         paths = [self.log.path(commit) for commit in commits]
+        if schema is not None:
+            schema = StructType([*schema, StructField(COMMIT_COLUMN, StringType())])
+        if paths:
+            reader = self.spark.read.options(basePath=self.folder, **self.options)
+            return reader.load(paths, self.file_format, schema)
         if schema is None:
-            if not paths:
-                raise FileNotFoundError(f"no table has been written to {self.folder}")
-            return reader.load(paths)
-        schema = StructType([*schema, StructField(COMMIT_COLUMN, StringType())])
-        if not paths:
-            return no_rows(self.spark, schema)
-        return reader.schema(schema).load(paths).select(*schema.names)
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        return no_rows(self.spark, schema)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -83,11 +88,11 @@ class KeyedTable(Table):
     """A table in which a batch replaces all earlier rows that share a ``key`` with it.
 
     An upsert writes only its own rows, so its cost follows the change and not the table. Readers
-    skip the replaced rows, and after ``compact_after`` upserts the table is rewritten without them.
+    skip the replaced rows until compaction drops them.
     """
 
     key: tuple[str, ...]
-    compact_after: int = 32
+    compact_after: int | None = 64
 
     def read(self) -> DataFrame:
         commits = self.log.live()
@@ -101,16 +106,13 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Store ``rows`` in place of those with the same keys, and return them as read back."""
-        stored = self.append(rows, name)
-        if len(self.log.live()) > self.compact_after:
-            self.replace(self.read())
-        return stored
+        return self.append(rows, name)
 
 
 def one_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
     """A single row of literals; columns without a value are null."""
-    cells = (F.lit(values.get(c.name)).cast(c.dataType).alias(c.name) for c in schema)
-    return spark.range(1, numPartitions=1).select(*cells)
+    cells = (F.lit(value).alias(name) for name, value in values.items() if value is not None)
+    return spark.range(1, numPartitions=1).select(*cells).to(schema.toNullable())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

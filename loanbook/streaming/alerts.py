@@ -7,7 +7,7 @@ from loanbook.operators.runs import count_failures, raises_alert
 from loanbook.rules import STANDARD_ALERTS, AlertRules
 from loanbook.sources.schemas import LONG, MOMENT, columns
 from loanbook.sources.tables import KeyedTable, Table
-from loanbook.streaming.job import StreamJob
+from loanbook.streaming.job import StreamJob, cached
 
 STREAKS = columns(
     run_id=LONG, service_id=LONG, fail_count=LONG, first_failed_run_id=LONG, failing_since=MOMENT
@@ -24,7 +24,9 @@ class FailureAlerts(StreamJob):
 
     inputs = ("service_runs",)
 
-    def __init__(self, spark: SparkSession, folder: str, rules: AlertRules = STANDARD_ALERTS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: AlertRules = STANDARD_ALERTS
+    ) -> None:
         super().__init__(spark, folder)
         self.rules = rules
         self.alerts = Table(spark, f"{folder}/alerts", STREAKS)
@@ -35,10 +37,10 @@ class FailureAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch_{batch_id}"
-        counted = count_failures(batch, earlier=self.counters.read())
-        self.alerts.append(counted.where(raises_alert(self.rules)).select(*STREAKS.names), name)
-        last_runs = counted.groupBy("service_id").agg(F.max(F.struct(*STREAKS.names)).alias("last"))
-        self.counters.upsert(last_runs.select("last.*"), name)
+        with cached(count_failures(batch, earlier=self.counters.read())) as counted:
+            self.alerts.append(counted.where(raises_alert(self.rules)).select(*STREAKS.names), name)
+            last_run = F.max(F.struct(*STREAKS.names)).alias("last")
+            self.counters.upsert(counted.groupBy("service_id").agg(last_run).select("last.*"), name)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -18,7 +18,8 @@ class PerLoanJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.loans = KeyedTable(spark, f"{folder}/loans", self.empty_batch().schema, key=(self.key,))
+        schema = self.empty_batch().schema
+        self.loans = KeyedTable(spark, f"{folder}/loans", schema, key=(self.key,))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.loans.upsert(batch)

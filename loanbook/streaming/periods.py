@@ -157,7 +157,8 @@ class DeliveryConfirmation(PeriodJob):
                 F.min(F.when(~in_own_slot, finished)).alias("first_in_next"),
             )
         )
-        in_time = (F.col("last_in_slot") >= posted) | (F.col("first_in_next") <= posted + _allowance())
+        deadline = posted + _allowance()
+        in_time = (F.col("last_in_slot") >= posted) | (F.col("first_in_next") <= deadline)
         confirmed = or_zero(F.sum(F.when(in_time, F.col("count"))))
         return (
             slice_hot_keys(facts.where(posted.isNotNull()), keys, ["posted_at"])

@@ -15,7 +15,7 @@ from loanbook.sources.control import read_context
 from loanbook.sources.folders import new_work_folder
 from loanbook.sources.ledger import Ledger
 from loanbook.sources.tables import KeyedTable, Table
-from loanbook.streaming.job import StreamJob
+from loanbook.streaming.job import StreamJob, cached
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class StatementStream(StreamJob):
         return movements.select("loan_id", "op_date").dropna().withColumn("due", F.lit(False))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._admit(batch, anyone_waiting=not self.waiting.read().isEmpty())
+        self._admit(batch)
 
     def result(self) -> DataFrame:
         return self.statements.read()
@@ -53,31 +53,34 @@ class StatementStream(StreamJob):
         if every is not None:
             movements = movements.unionByName(_heartbeat(self.spark), allowMissingColumns=True)
         elif not self.waiting.read().isEmpty():
-            self._admit(self.empty_batch(), anyone_waiting=True)
+            self._admit(self.empty_batch())
         return super().start(movements, every=every)
 
-    def _admit(self, arrivals: DataFrame, anyone_waiting: bool) -> None:
+    def _admit(self, arrivals: DataFrame) -> None:
         """Build the statements that are due, or let their loans wait.
 
         A loan stays due once it has been, even though the day close moves the business date on.
         """
         context = read_context(self.ledger["control_values"])
         today, booked = day(context.business_date), F.col("op_date")
-        loans = arrivals.unionByName(self.waiting.read())
+        waiting = self.waiting.read()
+        loans = arrivals.unionByName(waiting)
         loans = loans.withColumn("due", F.col("due") | booked.eqNullSafe(today))
         if not context.gate_open:
             may_fall_due = today.isNull() | (booked > today)
             self.waiting.replace(loans.where(F.col("due") | may_fall_due).distinct())
             return
-        due = loans.where("due")
-        if not due.isEmpty():
-            tables = restrict_to_scope(LoanTables.of(self.ledger), due)
-            self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
-        if anyone_waiting:
+        with cached(loans.where("due").select("loan_id")) as due:
+            if not due.isEmpty():
+                tables = restrict_to_scope(LoanTables.of(self.ledger), due)
+                self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
+        if not waiting.isEmpty():
             self.waiting.replace(self.empty_batch())
 
 
-def start_polling(service: StatementService, every: int = POLL_SECONDS) -> StreamingQuery:
+def start_polling(
+    service: StatementService, every: int = POLL_SECONDS, any_day: bool = False
+) -> StreamingQuery:
     """Run the service's refresh cycle on a Spark trigger until the query is stopped.
 
     A cycle that fails is recorded in the run log, and the next one takes up its work.
@@ -85,7 +88,7 @@ def start_polling(service: StatementService, every: int = POLL_SECONDS) -> Strea
 
     def poll(beats: DataFrame, batch_id: int) -> None:
         try:
-            logger.info("%s", service.refresh())
+            logger.info("%s", service.refresh(any_day))
         except Exception:
             logger.exception("the refresh cycle failed")
 

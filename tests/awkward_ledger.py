@@ -20,10 +20,14 @@ from tests.worked_ledger import TODAY, TOMORROW, YESTERDAY, control
 
 LOAN_IDS = range(-3, 90)
 HOT_LOAN = 5
-AMOUNTS = ("0", "0", "0.01", "0.25", "0.50", "49.50", "100", "100", "100", "-0.50", "-100", "999.99")
-DAYS = [TODAY - timedelta(days=days) for days in (-1, 0, 1, 2, 30, 31, 32, 60, 61, 90, 91, 92, 181)]
-DAYS += [date(2024, 5, 31), date(2024, 6, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 2, 29)]
-DAYS += [date(2025, 12, 31), date(2026, 1, 1), date(2021, 12, 5), date(2022, 1, 31), date(2023, 6, 30)]
+AMOUNTS = "0 0 0.01 0.25 0.50 49.50 100 100 100 -0.50 -100 999.99".split()
+DAYS = [
+    *(TODAY - timedelta(days=days) for days in (-1, 0, 1, 2, 30, 31, 32, 60, 61, 90, 91, 92, 181)),
+    *map(date.fromisoformat, "2024-05-31 2024-06-01 2024-06-30 2024-07-01 2024-02-29".split()),
+    *map(date.fromisoformat, "2025-12-31 2026-01-01 2021-12-05 2022-01-31 2023-06-30".split()),
+]
+MOVEMENT_KINDS = ("principal_payment", "interest_payment", "Interest_Payment", "write_off")
+MIGRATION_KINDS = ("loan_xref", "loan_xref", "legacy_loan", "customer_xref", "LOAN_XREF")
 
 # Around the ends of the service hours, midnight, and an hour that daylight saving skips.
 MOMENTS = [
@@ -67,7 +71,8 @@ def awkward_tables(seed):
         "movements": [_movement(draw, number) for number in draw.sample(range(-9, 1500), 600)],
         "customers": [_customer(draw, customer_id) for customer_id in range(40)],
         "credit_lines": [
-            {"credit_line_id": line, **draw.amounts(["authorized", "available"])} for line in range(20)
+            {"credit_line_id": line, **draw.amounts(["authorized", "available"])}
+            for line in range(20)
         ],
         "products": [{"product_id": product_id} for product_id in (1001, 1002, 1007, 1008)],
         "frequencies": [
@@ -120,7 +125,7 @@ def _movement(draw, movement_id):
         "loan_id": draw.maybe(draw.loan_id()),
         "op_date": draw.maybe(TODAY, TODAY, YESTERDAY, TOMORROW, draw.choice(DAYS)),
         "posted_at": draw.maybe(*MOMENTS),
-        "kind": draw.maybe("principal_payment", "interest_payment", "Interest_Payment", "write_off"),
+        "kind": draw.maybe(*MOVEMENT_KINDS),
         **draw.amounts(["amount"]),
     }
 
@@ -140,7 +145,7 @@ def _customer(draw, customer_id):
 def _migration(draw):
     code = f"ñl-{draw.choice([0, draw.randrange(25)])}"
     return {
-        "kind": draw.choice(["loan_xref", "loan_xref", "legacy_loan", "customer_xref", "LOAN_XREF"]),
+        "kind": draw.choice(MIGRATION_KINDS),
         "legacy_loan_id": draw.maybe(code, code.upper(), f"{code} "),
         "loan_id": draw.maybe(draw.loan_id()),
         "customer_id": draw.maybe(*range(42)),

@@ -130,7 +130,8 @@ def test_forwarded_audit_records_parse_back_whole(spark, awkward_data):
             "audit_date": record.audit_date and record.audit_date.isoformat(),
         }
         assert json.loads(acknowledgement.audit_document) == record.asDict() | as_text
-        assert acknowledgement[1:4] == (record.run_id, record.object_key, record.object_key % 9 != 0)
+        assert acknowledgement[1:3] == (record.run_id, record.object_key)
+        assert acknowledgement.recorded == (record.object_key % 9 != 0)
 
 
 def test_nothing_is_forwarded_without_an_audit_service(spark, awkward_data, output):

@@ -1,4 +1,4 @@
-"""Verdicts on sent documents. The documents are made up, and corrupted on purpose, for the tests."""
+"""Verdicts on sent documents, which are made up, and corrupted on purpose, for the tests."""
 
 from decimal import Decimal
 

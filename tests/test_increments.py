@@ -41,7 +41,7 @@ def test_an_increment_reports_moved_loans_once(worked, store, stored):
     assert values(stored.read(), "loan_id") == [101, 102, 103, 104]
 
 
-def test_an_increment_whose_cursor_was_lost_is_finished_not_repeated(worked, store, stored, tmp_path):
+def test_an_increment_whose_cursor_was_lost_is_not_repeated(worked, store, stored, tmp_path):
     lost = ControlStore.at(worked.spark, str(tmp_path / "lost"))
     increments.run_increment(worked, lost, stored)
     write_tables(worked.folder, movements=[*worked_tables()["movements"], movement(17, 104)])
@@ -105,5 +105,6 @@ def test_polls_miss_a_movement_that_a_higher_id_overtook(worked, output):
         (at(22, 0), 1, 2),
         (at(22, 3), 2, 4),
     ]
-    assert values(Table(worked.spark, f"{output}/changed_loans").read(), "loan_id") == [101, 102, 104]
+    changed = Table(worked.spark, f"{output}/changed_loans").read()
+    assert values(changed, "loan_id") == [101, 102, 104]
     assert tuples(Table(worked.spark, f"{output}/cursor").read()) == [("cursor_1_1", 4)]

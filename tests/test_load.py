@@ -28,12 +28,13 @@ def normalised(table, row):
 
 
 def increment_of(ledger):
-    increment = Increment.of_today(ledger, read_context(ledger["control_values"]))
+    increment = Increment.up_to_now(ledger, read_context(ledger["control_values"]))
     return tuples(increment.statements(ledger))
 
 
 def test_a_load_changes_only_the_case_of_codes(spark, awkward_data, output):
-    report = keyed(load_ledger(ParquetLedger(spark, awkward_data, verify=True), output), "table_name")
+    ledger = ParquetLedger(spark, awkward_data, verify=True)
+    report = keyed(load_ledger(ledger, output), "table_name")
     assert report.keys() == LEDGER_SCHEMAS.keys()
     for table in LEDGER_SCHEMAS:
         source = read_table(awkward_data, table)
@@ -99,7 +100,11 @@ def database(spark, source):
     tables = {table: source[table] for table in LEDGER_SCHEMAS}
     tables["catalogue"] = tables.pop("products").toDF("code", "title")
     for table, rows in tables.items():
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", table)
+        writer = rows.toDF(*map(str.upper, rows.columns)).write
+        if table == "control_values":
+            # Spark would make this key a CLOB, which a database cannot search by.
+            writer = writer.option("createTableColumnTypes", "SETTING VARCHAR(100)")
+        writer.jdbc(f"{url};create=true", table)
     renamed = {"products": "(SELECT code AS product_id, title AS product_name FROM catalogue)"}
     return DatabaseLedger(spark, url, relations=renamed, connections=3)
 

@@ -113,7 +113,8 @@ def test_default_features_know_only_what_came_before_the_start(spark):
         loan(4, start_date=second + timedelta(days=1)),
     ]
     examples = default_risk.default_examples(frame(spark, "loans", loans), TODAY, date(2023, 7, 1))
-    assert tuples(examples, "loan_id", "defaulted", "defaulted_before", "earlier_default_share") == [
+    history = ("defaulted_before", "earlier_default_share")
+    assert tuples(examples, "loan_id", "defaulted", *history) == [
         (1, True, False, None),
         (2, False, False, None),
         (3, False, False, 0.0),
@@ -187,7 +188,8 @@ def test_loss_examples_follow_a_loan_into_default_and_recovery(worked):
 def test_every_open_loan_has_an_expected_loss(spark, request, output, ledger):
     data = request.getfixturevalue(ledger)
     forecast = queries.expected_loss_forecast(spark, data, output)
-    assert_matches_sql(forecast.select("loan_id"), data, expand_sql("SELECT loan_id FROM ${open_loans}"))
+    open_loans = expand_sql("SELECT loan_id FROM ${open_loans}")
+    assert_matches_sql(forecast.select("loan_id"), data, open_loans)
     for row in keyed(forecast, "loan_id").values():
         assert 0 <= row.default_chance <= 1
         assert 0 <= row.expected_loss <= row.exposure_at_default <= row.balance

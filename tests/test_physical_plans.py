@@ -1,6 +1,7 @@
 """Properties of the physical plans that large ledgers depend on."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -22,7 +23,7 @@ def whole_plan_text(spark):
 
 
 def scans(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 def test_the_statement_reads_each_table_once_and_stays_in_the_jvm(spark, as_if_huge, sample_data):
@@ -47,12 +48,10 @@ def test_changed_loans_filter_the_change_log_in_its_scan(worked):
 
 
 def test_a_huge_customer_and_loans_without_a_line_are_split_in_the_joins(worked):
-    def owner(number):
-        return {"customer_id": 1} if number % 3 == 0 else {"customer_id": number, "credit_line_id": number}
-
-    write_tables(worked.folder, loans=[loan(number, **owner(number)) for number in range(30_000)])
-    tables = LoanTables.of(worked)
-    tables = LoanTables(**vars(tables) | {"loans": tables.loans.repartition(8)})
+    hot = [loan(number) for number in range(10_000)]
+    others = [loan(n, customer_id=n, credit_line_id=n) for n in range(10_000, 30_000)]
+    write_tables(worked.folder, loans=hot + others)
+    tables = replace(LoanTables.of(worked), loans=worked["loans"].repartition(8))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40",

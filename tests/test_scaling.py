@@ -90,8 +90,9 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
         *pairwise(pair + pair),
         *pairwise(loop + loop),
     ]
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = defaultdict(list)
-    for node, component in tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    for node, component in tuples(components):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring, pair, loop)))
     assert all(component in group for component, group in members.items())

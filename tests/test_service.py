@@ -62,6 +62,14 @@ def test_a_cycle_sends_records_and_advances(service, partner, tmp_path):
     assert tuples(summary) == [(run.run_id, 3, 2, 1, 0.0)]
 
 
+def test_a_backlog_is_delivered_and_resumed_like_any_increment(service, partner):
+    with pytest.raises(DrillStop):
+        replace(service, state=stopping_before_audit(service.state)).refresh(any_day=True)
+    assert service.refresh().processed == 4
+    assert partner.keys() == [*FIRST_INCREMENT, "104:16"]
+    assert service.context().cursor == 16
+
+
 def test_with_auditing_off_nothing_is_audited_or_forwarded(service, tmp_path):
     auditor = Recorder(tmp_path / "auditor")
     assert replace(service, audit=False, audit_sender=Sender(auditor)).refresh().processed == 3
@@ -123,6 +131,12 @@ def test_a_portfolio_delivery_is_sent_once_per_label(service, partner):
     assert service.context().cursor == 10
 
 
+def test_a_delivery_can_be_limited_to_listed_loans(service, partner):
+    write_tables(service.ledger.folder, loans=[loan(101), loan(102, status="P"), loan(103)])
+    service.deliver_portfolio("aged", service.ledger.spark.range(102, 104).toDF("loan_id"))
+    assert partner.keys() == ["103:portfolio_aged"]
+
+
 def test_a_replay_sends_the_current_statement_until_it_is_accepted(service, tmp_path):
     service.refresh()
     write_tables(service.ledger.folder, loans=[loan(101, principal_current="12.34")])
@@ -161,5 +175,5 @@ def test_a_portfolio_delivery_has_one_outcome_per_message(spark, awkward_data):
             if(status_code IN (500, 504), NULL, true) AS timed
         FROM ${portfolio_statements} JOIN ${stand_in_outcomes} USING (loan_id)
     """
-    timed = outcomes.selectExpr("object_key", "status_code", "reason", "ok", "elapsed_ms >= 0 timed")
+    timed = outcomes.selectExpr("* EXCEPT (original_request, elapsed_ms)", "elapsed_ms >= 0 timed")
     assert_matches_sql(timed, awkward_data, expand_sql(expected))

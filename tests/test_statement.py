@@ -91,7 +91,8 @@ def test_other_rules_change_the_statement(worked):
 
 def test_the_largest_amounts_do_not_overflow(worked):
     largest = "9999999999.99"
-    write_tables(worked.folder, loans=[loan(101, principal_late=largest, principal_overdue=largest)])
+    huge = loan(101, principal_late=largest, principal_overdue=largest)
+    write_tables(worked.folder, loans=[huge])
     assert values(all_statements(worked), "principal_balance") == [2 * Decimal(largest)]
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -16,7 +17,8 @@ def about(factor):
 
 
 def by_bisection(loan, installments):
-    parts = [(i["due_date"], i["scheduled_principal"], i["scheduled_interest"]) for i in installments]
+    terms = itemgetter("due_date", "scheduled_principal", "scheduled_interest")
+    parts = [terms(row) for row in installments]
     start, amount = loan["start_date"], loan["amount"]
     if not parts or None in (start, amount) or any(None in part for part in parts) or amount <= 0:
         return None
@@ -51,7 +53,7 @@ def test_yields_equal_bisection(spark, request, ledger):
 
 
 def test_yields_at_the_edges(spark):
-    """Each case is the flows of a loan of 100, as days after its start and amount, and its factor."""
+    """Each case is a loan of 100: its flows, as days after the start and amount, and its factor."""
     cases = [
         ([(365, "110")], 1.1),
         ([(365, "50"), (365, "60"), (400, "0")], 1.1),
