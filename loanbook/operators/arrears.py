@@ -20,6 +20,7 @@ from loanbook.functions.money import (
     to_cents,
 )
 from loanbook.operators.aging import aging_band
+from loanbook.operators.schedules import bounded_schedule
 from loanbook.scaling.slices import running_sum, slice_hot_keys
 
 # The order of events on one day: a snapshot sees that day's payments but not that day's dues.
@@ -74,8 +75,10 @@ def month_end_arrears(
     The month ends run from the month of ``first`` to ``last``. If ``last`` falls within a month,
     the final snapshot is taken on that day.
     """
-    events = _cash_events(installments, payments, last).unionByName(
-        _snapshot_events(loans, first, last), allowMissingColumns=True
+    events = (
+        _payment_events(payments, last)
+        .unionByName(_installment_events(installments))
+        .unionByName(_snapshot_events(loans, first, last), allowMissingColumns=True)
     )
     kind, cents = F.col("kind"), F.col("cents")
     scheduled = F.sum(F.when(kind == _INSTALLMENT, cents).otherwise(0))
@@ -121,22 +124,22 @@ def _principal_payments(payments: DataFrame, until: date) -> DataFrame:
     return lines.select("loan_id", "paid_date", paid.alias("paid"))
 
 
-def _cash_events(installments: DataFrame, payments: DataFrame, last: date) -> DataFrame:
-    """Cents paid per loan and month, and scheduled per loan and day; all after ``last`` as one."""
-    paid = _principal_payments(payments, last).select(
-        "loan_id", F.last_day("paid_date").alias("day"), F.lit(_PAYMENT).alias("kind"), "paid"
-    )
-    scheduled = installments.where(
-        (F.col("scheduled_principal") > 0) & F.col("payable_date").isNotNull()
-    ).select("loan_id", "payable_date", F.lit(_INSTALLMENT), to_cents(F.col("scheduled_principal")))
+def _payment_events(payments: DataFrame, last: date) -> DataFrame:
+    """Cents paid per loan and month, dated at the month's snapshot."""
     return (
-        paid.union(scheduled)
-        .toDF("loan_id", "day", "kind", "cents")
-        .groupBy("loan_id", F.least("day", day(last)).alias("day"), "kind")
-        .agg(F.sum("cents").alias("cents"))
+        _principal_payments(payments, last)
+        .groupBy("loan_id", F.least(F.last_day("paid_date"), day(last)).alias("day"))
+        .agg(F.sum("paid").alias("cents"), F.lit(_PAYMENT).alias("kind"))
     )
 
 
+def _installment_events(installments: DataFrame) -> DataFrame:
+    principal, payable = F.col("scheduled_principal"), F.col("payable_date")
+    counted = installments.where((principal > 0) & payable.isNotNull())
+    schedule = bounded_schedule(counted, payable, cents=to_cents(principal))
+    return schedule.withColumn("kind", F.lit(_INSTALLMENT))
+
+
 def _snapshot_events(loans: DataFrame, first: date, last: date) -> DataFrame:
     start = F.greatest("start_date", day(first))
     started = loans.dropna(subset="start_date").where(is_not_cancelled() & (start <= day(last)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanbook.functions.money import or_zero, to_cents
+from loanbook.operators.schedules import bounded_schedule
 from loanbook.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -18,25 +19,18 @@ MAX_STEPS = 100
 
 
 def loan_effective_yield(loans: DataFrame, installments: DataFrame) -> DataFrame:
-    """Each loan's ``annual_factor``, one plus its yield; null if its schedule defines none.
-
-    Flows are added up per due date first, so a loan's list is bounded by the calendar.
-    """
+    """Each loan's ``annual_factor``, one plus its yield; null if its schedule defines none."""
     flow = to_cents(F.col("scheduled_principal") + F.col("scheduled_interest"))
+    usable = ((flow >= 0) & F.col("due_date").isNotNull()).cast("int")
     schedules = (
-        installments.groupBy("loan_id", "due_date")
-        .agg(
-            F.count("*").alias("installments"),
-            F.count_if((flow >= 0) & F.col("due_date").isNotNull()).alias("usable"),
-            F.sum(flow).alias("flow"),
-        )
+        bounded_schedule(installments, F.col("due_date"), flow=flow, usable=usable, rows=F.lit(1))
         .groupBy("loan_id")
         .agg(
-            F.sum("installments").alias("installments"),
+            F.sum("rows").alias("installments"),
             F.sum("usable").alias("usable"),
             F.sum("flow").alias("repaid"),
-            F.min("due_date").alias("first_due"),
-            F.collect_list(F.struct(F.unix_date("due_date").alias("day"), "flow")).alias("flows"),
+            F.min("day").alias("first_due"),
+            F.collect_list(F.struct(F.unix_date("day").alias("day"), "flow")).alias("flows"),
         )
     )
     amount, repaid = to_cents(F.col("amount")), F.col("repaid")

@@ -66,7 +66,7 @@ def awkward_tables(seed):
     return {
         "control_values": control(day_close="n", cursor=600),
         "loans": [_loan(draw, loan_id) for loan_id in LOAN_IDS],
-        "installments": [_installment(draw, number) for number in range(500)],
+        "installments": [_installment(draw, number) for number in range(-500, 3000, 7)],
         "payments": draw.with_copies([_payment(draw) for _ in range(200)]),
         "movements": [_movement(draw, number) for number in draw.sample(range(-9, 1500), 600)],
         "customers": [_customer(draw, customer_id) for customer_id in range(40)],

@@ -54,10 +54,12 @@ def test_yields_equal_bisection(spark, request, ledger):
 
 def test_yields_at_the_edges(spark):
     """Each case is a loan of 100: its flows, as days after the start and amount, and its factor."""
+    free_of_interest = ([(10, "33.33"), (99, "66.67")], 1.0)
     cases = [
         ([(365, "110")], 1.1),
         ([(365, "50"), (365, "60"), (400, "0")], 1.1),
-        ([(10, "33.33"), (99, "66.67")], 1.0),
+        ([(365, "20")] * 6, 1.2),
+        free_of_interest,
         ([(365, "10000")], 100.0),
         ([(365, "10000.01")], None),
         ([(365, "1")], 0.01),
@@ -72,11 +74,11 @@ def test_yields_at_the_edges(spark):
     ]
     loans = frame(spark, "loans", [loan(number, amount="100") for number in range(len(cases))])
     schedule = [
-        installment(loan_id, number, START + timedelta(days=days), scheduled_principal=amount)
+        installment(loan_id, n * 1500, START + timedelta(days=days), scheduled_principal=amount)
         for loan_id, (flows, _) in enumerate(cases)
-        for number, (days, amount) in enumerate(flows)
+        for n, (days, amount) in enumerate(flows)
     ]
     solved = keyed(loan_effective_yield(loans, frame(spark, "installments", schedule)), "loan_id")
     factors = [solved[loan_id].annual_factor for loan_id in range(len(cases))]
     assert factors == [about(factor) for _, factor in cases]
-    assert factors[2] == 1.0
+    assert factors[cases.index(free_of_interest)] == 1.0
