@@ -19,7 +19,7 @@ from loanbook.delivery.transport import HttpTransport
 from loanbook.jobs import increments, statements
 from loanbook.jobs.load import extract_ledger, load_ledger
 from loanbook.jobs.service import ServiceState, StatementService
-from loanbook.operators.deliveries import classify_outcomes, outcome_totals
+from loanbook.operators.deliveries import delivery_totals
 from loanbook.plans.catalog import named_queries
 from loanbook.rules import STANDARD_HOURS, ServiceHours
 from loanbook.session import build_session
@@ -121,8 +121,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 def deliver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Deliver the statements of all open loans, or of those in a table."""
     loan_ids = spark.read.parquet(options.loans) if options.loans else None
-    attempts = _service(spark, options).deliver_portfolio(options.label, loan_ids)
-    return classify_outcomes(attempts).select(*outcome_totals())
+    return delivery_totals(_service(spark, options).deliver_portfolio(options.label, loan_ids))
 
 
 def replay(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -26,7 +26,7 @@ def append_audit(deliveries: DataFrame, audit: Table) -> DataFrame:
     delivery_id = F.col("delivery_id")
     lowest, highest = deliveries.select(F.min(delivery_id), F.max(delivery_id)).first()
     stored = audit.read().where(delivery_id.between(F.lit(lowest), F.lit(highest)))
-    audit.append(audit_records(deliveries.join(stored, "delivery_id", "anti")))
+    audit.append(audit_records(deliveries).join(stored, "delivery_id", "anti"))
     return audit.read()
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.dates import day, month_start
 from loanbook.operators.aging import aging_by_band
 from loanbook.operators.arrears import month_end_arrears
 from loanbook.operators.dues import monthly_dues
@@ -14,7 +15,7 @@ from loanbook.operators.scope import LoanTables
 from loanbook.rules import STANDARD_RULES, StatementRules
 from loanbook.scaling.numbering import number_rows
 from loanbook.sources.ledger import Ledger
-from loanbook.sources.tables import KeyedTable, Table
+from loanbook.sources.tables import Table
 
 
 def export_schedule(
@@ -40,11 +41,18 @@ def export_schedule(
 
 
 def store_month_ends(ledger: Ledger, first: date, last: date, folder: str) -> DataFrame:
-    """Store the arrears snapshots of a span of month ends in place of those stored for them."""
+    """Store and return the arrears snapshots of a span of months, replacing any stored for them.
+
+    New months are only appended. Restating stored ones rewrites the table.
+    """
     snapshots = month_end_arrears(
         ledger["loans"], ledger["installments"], ledger["payments"], first, last
     )
-    return KeyedTable(ledger.spark, folder, snapshots.schema, key=("month_end",)).upsert(snapshots)
+    table = Table(ledger.spark, folder, snapshots.schema)
+    in_span = F.col("month_end").between(month_start(first), F.last_day(day(last)))
+    if table.read().where(in_span).isEmpty():
+        return table.append(snapshots)
+    return table.replace(table.read().where(~in_span).union(snapshots)).where(in_span)
 
 
 def check_ledger(ledger: Ledger, folder: str) -> DataFrame:

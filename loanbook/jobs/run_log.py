@@ -44,6 +44,12 @@ class Run:
     failed: int = 0
     seconds: float = 0.0
 
+    def count(self, processed: int, succeeded: int, failed: int) -> None:
+        """Add one batch's deliveries to the run's totals."""
+        self.processed += processed
+        self.succeeded += succeeded
+        self.failed += failed
+
 
 def run_log(spark: SparkSession, folder: str) -> Table:
     """The table of runs. Each adds one small file, so a day's worth is merged at a time."""

@@ -1,7 +1,8 @@
 """The statement service: keeps the partner's copy of every loan's statement up to date.
 
 Every step stores its result under the name of the batch, and a step whose result is there is
-skipped. A run that was stopped at any point is therefore resumed by simply running again.
+skipped. Each run first finishes any batch that an earlier one left, so nothing is lost by a stop,
+and an older statement never reaches the partner after a newer one.
 """
 
 from dataclasses import dataclass
@@ -96,24 +97,22 @@ class StatementService:
         with logged_run(self.state.runs, "refresh", self.clock) as run:
             if not self.hours.holds(run.run_ts):
                 run.note = OUTSIDE_HOURS
-            elif context := self._open_context(run):
-                unfinished = Increment.unfinished(context, self.state.outbox.requests)
-                self._finish(run, unfinished or Increment.up_to_now(self.ledger, context, any_day))
+            elif context := self._begin(run):
+                self._deliver_increment(run, context, any_day)
         return run
 
     def deliver_portfolio(self, label: str, loan_ids: DataFrame | None = None) -> DataFrame:
         """Deliver the statements of all open loans, or of those listed; return the stored attempts.
 
-        Calling again with the same ``label`` finishes that delivery rather than repeating it.
+        Calling again with the same ``label`` does not repeat the delivery.
         """
         batch = f"portfolio_{label}"
         with logged_run(self.state.runs, "portfolio", self.clock) as run:
-            if context := self._open_context(run):
+            if context := self._begin(run):
                 tables = LoanTables.of(self.ledger)
                 tables = scope_open(tables) if loan_ids is None else scope_by_loan(tables, loan_ids)
                 statements = loan_statement(tables, context.business_date, self.rules)
-                self._enqueue(run, statements, batch, version=batch)
-                self._send(run, batch)
+                self._deliver(run, statements, batch, version=batch)
         return self.state.outbox.attempts_of(batch)
 
     def replay_failures(self, earlier_log: DataFrame | None = None) -> DataFrame:
@@ -122,42 +121,45 @@ class StatementService:
         Failures are taken from the service's own attempts and from ``earlier_log``. Returns one
         row per such loan with its new outcome, and stores those that are still undelivered.
         """
-        log = self.state.outbox.attempts.read()
-        if earlier_log is not None:
-            log = log.unionByName(earlier_log, allowMissingColumns=True)
+        outbox = self.state.outbox
+        batch = f"replay_{outbox.requests.log.next_number()}"
         with logged_run(self.state.runs, "replay", self.clock) as run:
-            batch = f"replay_{run.run_id}"
+            context = self._begin(run)
+            log = outbox.attempts.read()
+            if earlier_log is not None:
+                log = log.unionByName(earlier_log, allowMissingColumns=True)
             failed = materialize(deliveries.undelivered_loans(log))
-            if context := self._open_context(run):
+            if context:
                 scope = failed.select(F.col("object_key").alias("loan_id"))
                 tables = restrict_to_scope(LoanTables.of(self.ledger), scope)
                 statements = loan_statement(tables, context.business_date, self.rules)
-                self._enqueue(run, statements, batch, version=batch)
-                self._send(run, batch)
-            replayed = _with_new_outcomes(failed, self.state.outbox.attempts_of(batch))
+                self._deliver(run, statements, batch, version=batch)
+            replayed = _with_new_outcomes(failed, outbox.attempts_of(batch))
             self.state.undelivered.replace(replayed.where(~F.col("ok").eqNullSafe(True)))
         return replayed
 
-    def _open_context(self, run: Run) -> RunContext | None:
-        """The context if the gate is open; otherwise nothing, and the run is told why."""
+    def _begin(self, run: Run) -> RunContext | None:
+        """Finish what earlier runs left and return the context; nothing if the gate is closed."""
         context = self.context()
         if not context.gate_open:
             run.note = GATE_CLOSED
             return None
+        self._empty_outbox(run)
         return context
 
-    def _finish(self, run: Run, increment: Increment) -> None:
-        if not increment.has_work:
-            run.note = NOTHING_NEW
-            return
-        if increment.name not in self.state.outbox.requests.batch_names():
+    def _deliver_increment(self, run: Run, context: RunContext, any_day: bool) -> None:
+        increment = Increment.unfinished(context, self.state.outbox.requests)
+        if increment is None:
+            increment = Increment.up_to_now(self.ledger, context, any_day)
+            if not increment.has_work:
+                run.note = NOTHING_NEW
+                return
             statements = increment.statements(self.ledger, self.rules)
-            self._enqueue(run, statements, increment.name, version=str(increment.hi))
-        self._send(run, increment.name)
+            self._deliver(run, statements, increment.name, version=str(increment.hi))
         self.state.control.advance_cursor(self.ledger["control_values"], increment.hi)
 
-    def _enqueue(self, run: Run, statements: DataFrame, batch: str, version: str) -> None:
-        """Store the statements as requests with the idempotency key ``<loan id>:<version>``."""
+    def _deliver(self, run: Run, statements: DataFrame, batch: str, version: str) -> None:
+        """Store and send the statements, each with the idempotency key ``<loan id>:<version>``."""
         idempotency_key = F.concat_ws(":", "message_key", F.lit(version))
         requests = json_messages(statement_layout(statements, run.run_ts, self.layout)).select(
             F.xxhash64(idempotency_key).alias("delivery_id"),
@@ -167,17 +169,21 @@ class StatementService:
             F.col("payload").alias("original_request"),
         )
         self.state.outbox.put(batch, requests)
+        self._empty_outbox(run)
 
-    def _send(self, run: Run, batch: str) -> None:
-        """Send a stored batch, list its rejections, audit it and give the run its totals."""
+    def _empty_outbox(self, run: Run) -> None:
+        """Send and audit the unfinished batches. Listing a batch's rejections marks it finished."""
         state = self.state
-        attempts = state.outbox.send(batch, self.sender, self.clock)
-        state.rejected.append(deliveries.rejected_deliveries(attempts), batch)
-        if self.audit:
-            records = state.audit.append(deliveries.audit_records(attempts), batch)
-            forward_audit(records, batch, state.audit_outbox, self.audit_sender, self.clock)
-        totals = deliveries.classify_outcomes(attempts).select(*deliveries.outcome_totals())
-        run.processed, run.succeeded, run.failed = totals.first()
+        finished = set(state.rejected.batch_names())
+        for batch in state.outbox.requests.batch_names():
+            if batch in finished:
+                continue
+            attempts = state.outbox.send(batch, self.sender, self.clock)
+            if self.audit:
+                records = state.audit.append(deliveries.audit_records(attempts), batch)
+                forward_audit(records, batch, state.audit_outbox, self.audit_sender, self.clock)
+            state.rejected.append(deliveries.rejected_deliveries(attempts), batch)
+            run.count(*deliveries.delivery_totals(attempts).first())
 
 
 def _with_new_outcomes(failed: DataFrame, attempts: DataFrame) -> DataFrame:

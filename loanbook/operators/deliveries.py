@@ -64,20 +64,16 @@ def audit_records(deliveries: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def outcome_totals() -> list[Column]:
-    """Aggregates over rows with an ``ok`` column: processed, succeeded and failed."""
-    return [
-        F.count("*").alias("processed"),
-        F.count_if("ok").alias("succeeded"),
-        F.count_if(~F.col("ok")).alias("failed"),
-    ]
+def delivery_totals(attempts: DataFrame) -> DataFrame:
+    """One row with how many attempts, which must be distinct, succeeded and failed."""
+    return attempts.select(was_accepted().alias("ok")).select(*_outcome_counts())
 
 
 def delivery_summary(deliveries: DataFrame, service_runs: DataFrame) -> DataFrame:
     """Per run: how many deliveries succeeded and failed, and seconds until the last one ended."""
     attempts = deliveries.select("delivery_id", "run_id", "finished_at", was_accepted().alias("ok"))
     last_finish = F.max("finished_at").alias("finished_at")
-    totals = attempts.distinct().groupBy("run_id").agg(*outcome_totals(), last_finish)
+    totals = attempts.distinct().groupBy("run_id").agg(*_outcome_counts(), last_finish)
     seconds = seconds_between(F.col("run_ts"), F.col("finished_at")).cast("double")
     return totals.join(service_runs.select("run_id", "run_ts"), "run_id", "left").select(
         "run_id", "processed", "succeeded", "failed", seconds.alias("seconds")
@@ -109,3 +105,11 @@ def undelivered_loans(deliveries: DataFrame) -> DataFrame:
             F.count("*").alias("failures"),
         )
     )
+
+
+def _outcome_counts() -> list[Column]:
+    return [
+        F.count("*").alias("processed"),
+        F.count_if("ok").alias("succeeded"),
+        F.count_if(~F.col("ok")).alias("failed"),
+    ]

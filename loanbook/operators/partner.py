@@ -150,12 +150,11 @@ def delivery_lag(movements: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     log_start = deliveries.select(F.min("finished_at")).scalar()
     posted = movements.where(F.col("loan_id").isNotNull() & (F.col("posted_at") >= log_start))
-    accepted = deliveries.where(was_accepted() & F.col("finished_at").isNotNull())
+    accepted = deliveries.where(was_accepted() & F.col("finished_at").isNotNull()).select(
+        F.col("object_key").alias("loan_id"), F.col("finished_at").alias("at"), "delivery_id"
+    )
     timeline = posted.select("loan_id", F.col("posted_at").alias("at"), "movement_id").unionByName(
-        accepted.select(
-            F.col("object_key").alias("loan_id"), F.col("finished_at").alias("at"), "delivery_id"
-        ),
-        allowMissingColumns=True,
+        accepted.distinct(), allowMissingColumns=True
     )
     # A movement has no delivery id, so it sorts before a delivery of the same instant.
     delivery = F.when(F.col("delivery_id").isNotNull(), F.struct("at", "delivery_id"))

@@ -7,8 +7,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.sources.folders import materialize
+
+# Session settings and their defaults.
 MAX_LISTED_IDS = ("spark.loanbook.maxListedIds", "1000")
-MAX_BROADCAST_IDS = ("spark.loanbook.maxBroadcastIds", "4000000")
+MAX_BROADCAST_IDS = ("spark.loanbook.maxBroadcastIds", "2000000")
 
 
 @dataclass(frozen=True)
@@ -16,7 +19,8 @@ class IdSet:
     """A counted set of integer ids, for picking their rows out of much larger tables.
 
     A short set becomes an ``IN`` list, which reaches the scan and skips most of a sorted table.
-    A medium one is broadcast, so the large table is not shuffled. Any other is an ordinary join.
+    A medium one is broadcast, so the large table is not shuffled. A large one is stored and joined
+    like any table, which lets Spark split the join around a hot id.
     """
 
     ids: DataFrame
@@ -29,8 +33,10 @@ class IdSet:
         settings = rows.sparkSession.conf
         ids = rows.select(column).where(F.col(column).isNotNull()).distinct()
         size = ids.count()
+        if size > int(settings.get(*MAX_BROADCAST_IDS)):
+            return cls(materialize(ids), is_small=False)
         if size > int(settings.get(*MAX_LISTED_IDS)):
-            return cls(ids, is_small=size <= int(settings.get(*MAX_BROADCAST_IDS)))
+            return cls(ids, is_small=True)
         listed = ", ".join(f"{value:d}L" for (value,) in ids.collect())
         return cls(ids, is_small=True, in_list=F.expr(f"`{column}` IN ({listed or 'NULL'})"))
 

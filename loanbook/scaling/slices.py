@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from loanbook.scaling.joins import null_safe_join, pinned
 from loanbook.sources.folders import materialize
 
+# The session setting for the average size of a slice, and its default.
 ROWS_PER_SLICE = ("spark.loanbook.rowsPerSlice", "50000")
+
+# Slices grow beyond that size rather than exceed these numbers, which bound all that is broadcast.
 CUTS_PER_SHUFFLE_PARTITION = 16
 MAX_CUTS = 16_383
 

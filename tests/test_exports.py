@@ -8,8 +8,8 @@ from pathlib import Path
 
 from loanbook.jobs.exports import check_ledger, export_schedule, store_month_ends
 from loanbook.sources.ledger import ParquetLedger
-from loanbook.sources.tables import KeyedTable, Table
-from tests.helpers import tuples, write_tables
+from loanbook.sources.tables import Table
+from tests.helpers import tuples, values, write_tables
 from tests.worked_ledger import TODAY, payment
 
 
@@ -25,7 +25,7 @@ def test_schedule_files_hold_the_lines_in_order(spark, as_if_huge, awkward_data,
 
 def test_month_end_snapshots_replace_only_their_own_months(worked, output):
     march, april, may = date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31)
-    stored = KeyedTable(worked.spark, output, key=("month_end",))
+    stored = Table(worked.spark, output)
     store_month_ends(worked, march, april, output)
     assert tuples(stored.read()) == [(101, march, 1510, 650, 15, 1), (101, april, 1510, 650, 45, 2)]
 
@@ -37,6 +37,10 @@ def test_month_end_snapshots_replace_only_their_own_months(worked, output):
         (may, 400, 75),
     ]
 
+    write_tables(worked.folder, payments=[payment(101, may, principal_late="1610")])
+    assert store_month_ends(worked, may, may, output).isEmpty()
+    assert values(stored.read(), "month_end") == [march, april]
+
 
 def test_offending_rows_are_quarantined_whole_with_their_rule(worked, output):
     stray = payment(999, TODAY, interest_late="1.50")

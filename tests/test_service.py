@@ -131,6 +131,16 @@ def test_a_portfolio_delivery_is_sent_once_per_label(service, partner):
     assert service.context().cursor == 10
 
 
+def test_any_run_first_finishes_the_batch_that_another_left(service, partner):
+    with pytest.raises(DrillStop):
+        replace(service, state=stopping_after_sending(service.state)).deliver_portfolio("first")
+    assert service.refresh().processed == 4
+    in_order = sorted(partner.received(), key=lambda request: request["began"])
+    about_101 = [request["idempotency_key"] for request in in_order if request["object_key"] == 101]
+    assert about_101 == ["101:portfolio_first", "101:portfolio_first", "101:16"]
+    assert values(service.state.audit.read(), "object_key") == [101, 101, 102, 103]
+
+
 def test_a_delivery_can_be_limited_to_listed_loans(service, partner):
     write_tables(service.ledger.folder, loans=[loan(101), loan(102, status="P"), loan(103)])
     service.deliver_portfolio("aged", service.ledger.spark.range(102, 104).toDF("loan_id"))
