@@ -1,4 +1,4 @@
-"""The command line. Arguments can also be read from a file, one per line, given as ``@FILE``."""
+"""The command line: one command per job, and one for the named queries."""
 
 import inspect
 import json
@@ -171,7 +171,12 @@ def _json_file(path: str) -> dict:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="loanbook", description=__doc__, fromfile_prefix_chars="@")
+    parser = ArgumentParser(
+        prog="loanbook",
+        description="Loan statements, their delivery to a partner, and portfolio analytics.",
+        epilog="Arguments can also be read from a file, one per line, given as @FILE.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:

@@ -36,6 +36,10 @@ class Sender:
     concurrency: int = 10
     timeout: float = 30.0
 
+    def __post_init__(self) -> None:
+        if self.concurrency < 1 or self.timeout <= 0:
+            raise ValueError("concurrency and timeout must be above 0")
+
     def deliver(self, requests: DataFrame, clock: Clock) -> DataFrame:
         """Rows for the delivery log. Every action on them sends, so write them exactly once."""
         schema = to_arrow_schema(ATTEMPTS)

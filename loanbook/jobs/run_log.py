@@ -44,6 +44,10 @@ class Run:
     failed: int = 0
     seconds: float = 0.0
 
+    def __str__(self) -> str:
+        totals = f"{self.processed} sent, {self.succeeded} accepted, {self.failed} failed"
+        return f"{self.job} run {self.run_id} took {self.seconds:.1f} s: {self.note or totals}"
+
     def count(self, processed: int, succeeded: int, failed: int) -> None:
         """Add one batch's deliveries to the run's totals."""
         self.processed += processed

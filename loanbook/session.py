@@ -11,6 +11,8 @@ SETTINGS = {
     # One refresh cycle generates more classes than the default cache holds, so every cycle would
     # compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader per session, each streaming query would compile its own copies too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,6 +20,10 @@ COMMIT_COLUMN = "commit"
 FULL, PART = "full", "part"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed to the folder while this one was writing to it."""
+
+
 class Commit(NamedTuple):
     """One finished write. A ``full`` one replaces all before it; a ``part`` adds to them."""
 
@@ -78,6 +82,9 @@ class CommitLog:
     @contextmanager
     def writing(self, kind: str, name: str) -> Iterator[Commit]:
         """A new commit to write under, which takes effect if the block ends without an error."""
-        commit = Commit(f"{self.next_number():010d}", kind, uuid4().hex[:12], name)
+        number = self.next_number()
+        commit = Commit(f"{number:010d}", kind, uuid4().hex[:12], name)
         yield commit
+        if self.next_number() != number:
+            raise ConcurrentWriteError(f"{self.folder} takes one writer at a time")
         make_empty_file(self.spark, f"{self.folder}/_commits/{commit.label}")

@@ -25,7 +25,8 @@ AS_IF_HUGE = {
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that anything that depends on the zone shows.

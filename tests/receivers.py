@@ -1,6 +1,7 @@
 """A receiver that remembers what it was sent, across the processes that Spark tasks run in."""
 
 import json
+import os
 import time
 from dataclasses import dataclass
 from pathlib import Path
@@ -35,3 +36,15 @@ class Recorder:
 
     def keys(self):
         return sorted(request["idempotency_key"] for request in self.received())
+
+
+@dataclass(frozen=True)
+class DiesOnce(Recorder):
+    """Ends its worker process right after the fifth request, as a lost executor would."""
+
+    def send(self, request, timeout):
+        try:
+            return super().send(request, timeout)
+        finally:
+            if len(self.received()) == 5:
+                os._exit(1)

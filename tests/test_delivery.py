@@ -17,7 +17,7 @@ from loanbook.plans.deliveries.queries import audit_forwarding
 from loanbook.sources.ledger import ParquetLedger
 from loanbook.sources.tables import Table
 from tests.helpers import keyed, tuples, values
-from tests.receivers import Recorder
+from tests.receivers import DiesOnce, Recorder
 
 # The address and the token are made up for the tests.
 TRANSPORT = HttpTransport("https://partner.invalid:8443/v1/in?x=1", {"Authorization": "made-up"})
@@ -85,6 +85,20 @@ def test_a_large_batch_resumes_after_its_last_stored_wave(spark, tmp_path):
     assert partner.keys() == sorted(map(str, range(32)))
 
 
+def test_a_lost_task_sends_again_under_the_same_keys_but_is_recorded_once(spark, tmp_path, output):
+    partner, outbox = DiesOnce(tmp_path / "partner"), Outbox.at(spark, output)
+    outbox.put("all", requests(spark, 8))
+    attempts = outbox.send("all", Sender(partner, concurrency=1), datetime.now)
+    assert values(attempts, "object_key") == list(range(8))
+    assert (len(partner.keys()), len(set(partner.keys()))) == (13, 8)
+
+
+@pytest.mark.parametrize("limits", [{"concurrency": 0}, {"concurrency": -1}, {"timeout": 0}])
+def test_limits_that_would_send_nothing_are_refused(limits):
+    with pytest.raises(ValueError, match="above 0"):
+        Sender(TRANSPORT, **limits)
+
+
 def test_http_posts_utf8_json_and_returns_a_refusal_as_an_answer(connect):
     connection = connect.return_value
     connection.getresponse.return_value = MagicMock(status=409, reason="Conflict", read="sí".encode)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loanbook.sources.commits import PART, ConcurrentWriteError
 from loanbook.sources.folders import materialize, new_work_folder, temporary_work_folder
 from loanbook.sources.schemas import LONG, TEXT, columns
 from loanbook.sources.tables import KeyedTable, Table
@@ -44,6 +45,13 @@ def test_a_failed_write_leaves_the_earlier_contents(spark, output, rows):
     assert tuples(table.replace(rows((2, "new")))) == tuples(table.read()) == [(2, "new")]
 
 
+def test_of_two_overlapping_writers_the_later_fails(spark, output, rows):
+    table = Table(spark, output)
+    with pytest.raises(ConcurrentWriteError), table.log.writing(PART, "slow"):
+        table.append(rows((1, "a")), "quick")
+    assert table.batch_names() == ["quick"]
+
+
 def test_a_named_batch_is_computed_and_stored_once(spark, output, rows):
     table = Table(spark, output)
     table.append(rows((1, "a")), "first")
