@@ -30,8 +30,9 @@ from loanbook.sources.tables import Table
 from loanbook.streaming.alerts import FailureAlerts
 from loanbook.streaming.per_loan import LastPayments, PartnerView
 from loanbook.streaming.periods import ChangeWindows, DeliveryConfirmation, EndpointHealth
+from loanbook.streaming.polling import start_polling
 from loanbook.streaming.routing import MovementRouting
-from loanbook.streaming.statements import StatementStream, start_polling
+from loanbook.streaming.statements import StatementStream
 
 STREAM_JOBS = {
     "change-windows": ChangeWindows,

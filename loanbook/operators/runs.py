@@ -27,12 +27,8 @@ def has_failed() -> Column:
     return F.col("ok").eqNullSafe(False)
 
 
-def is_reminder(alerts: AlertRules) -> Column:
-    return has_failed() & (F.col("fail_count") % alerts.remind_every == 0)
-
-
 def raises_alert(alerts: AlertRules) -> Column:
-    return is_reminder(alerts) | (has_failed() & (F.col("fail_count") < alerts.quiet_from))
+    return has_failed() & alerts.alerts_at(F.col("fail_count"))
 
 
 def count_failures(runs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -75,12 +71,13 @@ def count_failures(runs: DataFrame, earlier: DataFrame | None = None) -> DataFra
 def failure_streaks(runs: DataFrame, alerts: AlertRules = STANDARD_ALERTS) -> DataFrame:
     """Each run's failure count, whether it alerts, and for a reminder how long the streak is."""
     failing = seconds_between(F.col("failing_since"), F.col("run_ts")).cast("double")
+    is_reminder = has_failed() & alerts.reminds_at(F.col("fail_count"))
     return count_failures(runs).select(
         "run_id",
         "service_id",
         "fail_count",
         raises_alert(alerts).alias("alert"),
-        F.when(is_reminder(alerts), failing).alias("failing_seconds"),
+        F.when(is_reminder, failing).alias("failing_seconds"),
     )
 
 

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from loanbook.functions.codes import is_open
 from loanbook.scaling.joins import IdSet
 from loanbook.sources.ledger import Ledger
+from loanbook.sources.schemas import LEDGER_SCHEMAS
 
 
 @dataclass(frozen=True)
 class LoanTables:
-    """The tables a statement draws on. ``loans`` decides which statements there are."""
+    """The tables a statement draws on. ``loans`` decides which statements there are.
+
+    Give ``payment_activity``, as the ``LastPayments`` stream keeps it, to spare reading payments.
+    """
 
     loans: DataFrame
     installments: DataFrame
@@ -22,10 +26,11 @@ class LoanTables:
     credit_lines: DataFrame
     products: DataFrame
     frequencies: DataFrame
+    payment_activity: DataFrame | None = None
 
     @classmethod
     def of(cls, ledger: Ledger) -> Self:
-        return cls(*(ledger[table.name] for table in fields(cls)))
+        return cls(*(ledger[table.name] for table in fields(cls) if table.name in LEDGER_SCHEMAS))
 
 
 def scope_open(tables: LoanTables) -> LoanTables:
@@ -67,6 +72,7 @@ def restrict_to_scope(tables: LoanTables, scope: DataFrame) -> LoanTables:
         loans=loans,
         installments=ids.pick(tables.installments),
         payments=ids.pick(tables.payments),
+        payment_activity=tables.payment_activity and ids.pick(tables.payment_activity),
         customers=used_by_loans(tables.customers, "customer_id"),
         credit_lines=used_by_loans(tables.credit_lines, "credit_line_id"),
     )

@@ -81,11 +81,12 @@ def loan_statement(
     The lookups by credit line and customer come first. They join plain tables, so Spark can split
     them around a customer with very many loans; everything after them is keyed by the unique loan.
     """
+    activity = tables.payment_activity or payment_activity(tables.payments)
     return (
         with_balances(tables.loans)
         .transform(with_profile, tables.products, tables.frequencies, tables.credit_lines, rules)
         .join(tables.customers, "customer_id")
         .transform(with_schedule_figures, tables.installments, as_of, rules)
-        .transform(with_last_payment_dates, payment_activity(tables.payments), rules)
+        .transform(with_last_payment_dates, activity, rules)
         .select(*statement_schema(rules).names)
     )

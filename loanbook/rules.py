@@ -95,6 +95,13 @@ class AlertRules:
     quiet_from: int = 10
     remind_every: int = 20
 
+    def reminds_at(self, fail_count: int | Column) -> bool | Column:
+        return fail_count % self.remind_every == 0
+
+    def alerts_at(self, fail_count: int | Column) -> bool | Column:
+        """Whether the failure that brings a streak to ``fail_count`` raises an alert."""
+        return (fail_count < self.quiet_from) | self.reminds_at(fail_count)
+
 
 STANDARD_RULES = StatementRules()
 STANDARD_HOURS = ServiceHours.between("06:00", "23:01")

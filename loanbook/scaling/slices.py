@@ -157,7 +157,10 @@ def slice_hot_keys(
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut at the rows with the lowest hashes, which gives a key cuts in proportion to its size."""
+    """Cut at the rows with the lowest hashes, which gives a key cuts in proportion to its size.
+
+    The candidates are first packed into full partitions, so that each passes on only its lowest.
+    """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     highest_draw = 2**64 // int(settings.get(*ROWS_PER_SLICE)) - 2**63 - 1
@@ -165,6 +168,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts = (
         rows.where(draw <= highest_draw)
         .select(*keys, *order)
+        .hint("rebalance")
         .orderBy(draw)
         .limit(min(partitions * CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS))
         .groupBy(*keys)

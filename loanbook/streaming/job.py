@@ -23,6 +23,11 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}")
 
 
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger, since an idle source starts no batch."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses several times; Spark computes lost parts again."""

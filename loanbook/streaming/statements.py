@@ -1,23 +1,17 @@
-"""Statements kept current without an outside scheduler: from a stream, or by polling."""
+"""A table of statements kept current from the stream of movements."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.dates import day
-from loanbook.jobs.service import StatementService
 from loanbook.operators.scope import LoanTables, restrict_to_scope
 from loanbook.operators.statement import loan_statement, statement_schema
-from loanbook.rules import POLL_SECONDS, STANDARD_RULES, StatementRules
+from loanbook.rules import STANDARD_RULES, StatementRules
 from loanbook.sources.control import read_context
-from loanbook.sources.folders import new_work_folder
 from loanbook.sources.ledger import Ledger
 from loanbook.sources.tables import KeyedTable, Table
-from loanbook.streaming.job import StreamJob, cached
-
-logger = logging.getLogger(__name__)
+from loanbook.streaming.job import StreamJob, cached, heartbeat
 
 
 class StatementStream(StreamJob):
@@ -51,7 +45,7 @@ class StatementStream(StreamJob):
     def start(self, movements: DataFrame, every: int | None = None) -> StreamingQuery:
         """As for any job, but waiting loans are released even if no further movement arrives."""
         if every is not None:
-            movements = movements.unionByName(_heartbeat(self.spark), allowMissingColumns=True)
+            movements = movements.unionByName(heartbeat(self.spark), allowMissingColumns=True)
         elif not self.waiting.read().isEmpty():
             self._admit(self.empty_batch())
         return super().start(movements, every=every)
@@ -76,32 +70,3 @@ class StatementStream(StreamJob):
                 self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
         if not waiting.isEmpty():
             self.waiting.replace(self.empty_batch())
-
-
-def start_polling(
-    service: StatementService, every: int = POLL_SECONDS, any_day: bool = False
-) -> StreamingQuery:
-    """Run the service's refresh cycle on a Spark trigger until the query is stopped.
-
-    A cycle that fails is recorded in the run log, and the next one takes up its work.
-    """
-
-    def poll(beats: DataFrame, batch_id: int) -> None:
-        try:
-            logger.info("%s", service.refresh(any_day))
-        except Exception:
-            logger.exception("the refresh cycle failed")
-
-    spark = service.ledger.spark
-    return (
-        _heartbeat(spark)
-        .writeStream.foreachBatch(poll)
-        .option("checkpointLocation", new_work_folder(spark, "polling"))
-        .trigger(processingTime=f"{every} seconds")
-        .start()
-    )
-
-
-def _heartbeat(spark: SparkSession) -> DataFrame:
-    """A stream with one row for every trigger, since an idle source starts no batch."""
-    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -10,12 +10,15 @@ from pyspark.errors import StreamingQueryException
 from loanbook.delivery.sender import Sender
 from loanbook.delivery.standins import StandInPartner
 from loanbook.jobs.service import ServiceState, StatementService
+from loanbook.operators.scope import LoanTables, scope_by_loan
+from loanbook.operators.statement import loan_statement
 from loanbook.plans.catalog import plain_sql
 from loanbook.streaming.alerts import FailureAlerts
 from loanbook.streaming.per_loan import LastPayments
 from loanbook.streaming.periods import ChangeWindows
+from loanbook.streaming.polling import start_polling
 from loanbook.streaming.routing import MovementRouting
-from loanbook.streaming.statements import StatementStream, start_polling
+from loanbook.streaming.statements import StatementStream
 from tests.helpers import assert_matches_sql, read_table, tuples, values, write_table, write_tables
 from tests.worked_ledger import EVENING, TOMORROW, YESTERDAY, control, loan, movement, worked_tables
 
@@ -79,6 +82,15 @@ def test_a_late_row_rewrites_only_its_own_period(spark, inbox, output):
     assert tuples(job.summaries.read_batches(job.summaries.batch_names()[-1:])) == [(old, 2, 1, 3)]
 
 
+def test_statements_can_take_their_payment_dates_from_the_stream(worked, inbox, output):
+    job, tables = LastPayments(worked.spark, output), LoanTables.of(worked)
+    arrive(inbox, "payments", worked_tables()["payments"])
+    catch_up(job, inbox)
+    streamed = replace(tables, payments=tables.payments.limit(0), payment_activity=job.result())
+    built = [tuples(loan_statement(scope_by_loan(t, 101), TOMORROW)) for t in (tables, streamed)]
+    assert built[0] == built[1] != []
+
+
 def test_each_batch_of_statements_reads_the_ledger_anew(worked, inbox, output):
     job = StatementStream(worked, output)
     arrive(inbox, "movements", [movement(1, 101), movement(2, 102), movement(3, 104, YESTERDAY)])
