@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from decimal import Decimal
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def lenient_sum(parts: Iterable[str]) -> Column:
     return reduce(add, map(or_zero, parts)).cast(TOTAL)
 
 
+def has_any(parts: Iterable[str]) -> Column:
+    """Whether some part is not 0. Unlike a test of their sum, file statistics can answer this."""
+    return reduce(or_, (F.col(part) != F.lit(0).cast(MONEY) for part in parts))
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the known amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(TOTAL)

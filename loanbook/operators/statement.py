@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructType
 
 from loanbook.functions.codes import is_in_arrears
-from loanbook.functions.money import PRINCIPAL_PARTS, or_zero, strict_sum
+from loanbook.functions.money import PRINCIPAL_PARTS, has_any, or_zero
 from loanbook.operators.aging import aging_pivot, assign_aging_band, is_overdue
 from loanbook.operators.delinquency import days_past_due, oldest_due_date
 from loanbook.operators.dues import assign_due_month, due_columns, is_coming_due, monthly_pivot
@@ -54,9 +54,9 @@ def with_schedule_figures(
     """Add aging, days past due and monthly dues; zeros for a loan without installments.
 
     Installments are read once and shuffled as one row per loan. The settled ones, which are most
-    of a mature ledger, are dropped before the aggregation since they add to no figure.
+    of a mature ledger, add to no figure and are dropped by a filter that reaches the scan.
     """
-    ages = is_overdue(as_of) & (strict_sum(PRINCIPAL_PARTS) != 0)
+    ages = is_overdue(as_of) & has_any(PRINCIPAL_PARTS)
     figures = (
         installments.where(is_coming_due(as_of, rules) | is_in_arrears() | ages)
         .transform(assign_aging_band, as_of, rules)

@@ -33,6 +33,11 @@ def test_the_statement_reads_each_table_once_and_stays_in_the_jvm(spark, as_if_h
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window|SinglePartition|Broadcast", plan)
 
 
+def test_settled_installments_are_filtered_in_the_scan(worked):
+    (scan,) = scans(final_plan(statements.portfolio_statements(worked)), "installments")
+    assert "Not(EqualTo(principal_late,0.00))" in scan.partition("PushedFilters")[2]
+
+
 def test_a_lookup_filters_the_large_tables_in_their_scans(worked):
     plan = final_plan(statements.lookup_statements(worked, 101))
     for table in ("loans", "installments", "payments"):
