@@ -31,7 +31,7 @@ class IdSet:
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The distinct non-null values of a column."""
         settings = rows.sparkSession.conf
-        ids = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        ids = rows.select(F.col(column).cast("long")).where(F.col(column).isNotNull()).distinct()
         size = ids.count()
         if size > int(settings.get(*MAX_BROADCAST_IDS)):
             return cls(materialize(ids), is_small=False)

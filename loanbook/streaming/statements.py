@@ -36,21 +36,12 @@ class StatementStream(StreamJob):
     def transform(self, movements: DataFrame) -> DataFrame:
         return movements.select("loan_id", "op_date").dropna().withColumn("due", F.lit(False))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._admit(batch)
-
-    def result(self) -> DataFrame:
-        return self.statements.read()
-
     def start(self, movements: DataFrame, every: int | None = None) -> StreamingQuery:
         """As for any job, but waiting loans are released even if no further movement arrives."""
-        if every is not None:
-            movements = movements.unionByName(heartbeat(self.spark), allowMissingColumns=True)
-        elif not self.waiting.read().isEmpty():
-            self._admit(self.empty_batch())
-        return super().start(movements, every=every)
+        never_idle = movements.unionByName(heartbeat(self.spark), allowMissingColumns=True)
+        return super().start(never_idle, every=every)
 
-    def _admit(self, arrivals: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Build the statements that are due, or let their loans wait.
 
         A loan stays due once it has been, even though the day close moves the business date on.
@@ -58,7 +49,7 @@ class StatementStream(StreamJob):
         context = read_context(self.ledger["control_values"])
         today, booked = day(context.business_date), F.col("op_date")
         waiting = self.waiting.read()
-        loans = arrivals.unionByName(waiting)
+        loans = batch.unionByName(waiting)
         loans = loans.withColumn("due", F.col("due") | booked.eqNullSafe(today))
         if not context.gate_open:
             may_fall_due = today.isNull() | (booked > today)
@@ -70,3 +61,6 @@ class StatementStream(StreamJob):
                 self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
         if not waiting.isEmpty():
             self.waiting.replace(self.empty_batch())
+
+    def result(self) -> DataFrame:
+        return self.statements.read()

@@ -128,6 +128,20 @@ def test_a_running_stream_releases_waiting_loans_without_new_movements(worked, i
         query.stop()
     assert values(job.result(), "loan_id") == [101]
 
+    arrive(inbox, "movements", [movement(2, 102)])
+    catch_up(job, inbox)
+    assert values(job.result(), "loan_id") == [101, 102]
+
+
+def test_statements_catch_up_after_a_batch_that_failed(worked, inbox, output, tmp_path):
+    unreachable = replace(worked, folder=str(tmp_path / "missing"))
+    arrive(inbox, "movements", [movement(1, 101)])
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        catch_up(StatementStream(unreachable, output), inbox)
+    arrive(inbox, "movements", [movement(2, 102)])
+    catch_up(StatementStream(worked, output), inbox)
+    assert values(StatementStream(worked, output).result(), "loan_id") == [101, 102]
+
 
 def test_polling_goes_on_after_a_failed_cycle(worked, output, tmp_path):
     ledger = replace(worked, folder=str(tmp_path / "appears later"))
