@@ -16,7 +16,7 @@ from loanbook.sources.control import read_context
 from loanbook.sources.database import DatabaseLedger
 from loanbook.sources.ledger import LoadedLedger, ParquetLedger
 from loanbook.sources.schemas import LEDGER_SCHEMAS, SchemaError
-from tests.helpers import frame, keyed, read_table, tuples, values, write_tables
+from tests.helpers import final_plan, frame, keyed, read_table, tuples, values, write_tables
 from tests.worked_ledger import loan, movement, worked_tables
 
 
@@ -100,11 +100,7 @@ def database(spark, source):
     tables = {table: source[table] for table in LEDGER_SCHEMAS}
     tables["catalogue"] = tables.pop("products").toDF("code", "title")
     for table, rows in tables.items():
-        writer = rows.toDF(*map(str.upper, rows.columns)).write
-        if table == "control_values":
-            # Spark would make this key a CLOB, which a database cannot search by.
-            writer = writer.option("createTableColumnTypes", "SETTING VARCHAR(100)")
-        writer.jdbc(f"{url};create=true", table)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", table)
     renamed = {"products": "(SELECT code AS product_id, title AS product_name FROM catalogue)"}
     return DatabaseLedger(spark, url, relations=renamed, connections=3)
 
@@ -126,6 +122,13 @@ def test_an_extract_past_the_cursor_holds_just_what_the_increment_needs(database
     assert increment_of(extracted) == increment_of(database) == increment_of(source) != []
 
 
+def test_the_database_filters_by_id_but_not_by_text(database):
+    plan = final_plan(database["loans"].where("loan_id = 101 AND status = 'V'"))
+    pushed = plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    assert "EqualTo(LOAN_ID,101)" in pushed
+    assert "STATUS" not in pushed
+
+
 def test_an_unreachable_database_fails_the_extract(database, output):
     with pytest.raises(Py4JJavaError, match="not found"):
         extract_ledger(DatabaseLedger(database.spark, "jdbc:derby:memory:absent"), output)
