@@ -140,9 +140,11 @@ def _deal_to_buckets(members: DataFrame, masks: list[int], max_distance: int) ->
         )
     )
     fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("still_free"))
-    return members.join(F.broadcast(choices), "free").select(
+    dealt = members.join(F.broadcast(choices), "free").select(
         F.col("still_free").alias("free"), fixed.alias("fixed"), "fingerprint"
     )
+    # Different masks can narrow to the same one, and a bucket must hold a member only once.
+    return dealt.distinct() if len(masks) > 1 else dealt
 
 
 def _narrower_masks(mask: int, max_distance: int) -> list[int]:
