@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.sources.folders import materialize
@@ -13,39 +14,81 @@ from loanbook.sources.folders import materialize
 MAX_LISTED_IDS = ("spark.loanbook.maxListedIds", "1000")
 MAX_BROADCAST_IDS = ("spark.loanbook.maxBroadcastIds", "2000000")
 
+_SCAN_RANGES = 32
+_TERMS_PER_CONDITION = 500
+
 
 @dataclass(frozen=True)
 class IdSet:
-    """A counted set of integer ids, for picking their rows out of much larger tables.
+    """A fixed and counted set of integer ids, for picking their rows out of much larger tables.
 
     A short set becomes an ``IN`` list, which reaches the scan and skips most of a sorted table.
-    A medium one is broadcast, so the large table is not shuffled. A large one is stored and joined
-    like any table, which lets Spark split the join around a hot id.
+    A longer one is stored, and the scan gets the ranges that its ids fall in. It is broadcast if it
+    ``is_small``, and else joined like any table, which lets Spark split the join around a hot id.
     """
 
     ids: DataFrame
     is_small: bool
-    in_list: Column | None = None
+    listed: tuple[int, ...] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
-        """The distinct non-null values of a column."""
-        settings = rows.sparkSession.conf
+        """The distinct non-null values that a column holds now, whatever it holds later."""
+        spark = rows.sparkSession
         ids = rows.select(F.col(column).cast("long")).where(F.col(column).isNotNull()).distinct()
-        size = ids.count()
-        if size > int(settings.get(*MAX_BROADCAST_IDS)):
-            return cls(materialize(ids), is_small=False)
-        if size > int(settings.get(*MAX_LISTED_IDS)):
-            return cls(ids, is_small=True)
-        listed = ", ".join(f"{value:d}L" for (value,) in ids.collect())
-        return cls(ids, is_small=True, in_list=F.expr(f"`{column}` IN ({listed or 'NULL'})"))
+        max_listed = int(spark.conf.get(*MAX_LISTED_IDS))
+        listed = tuple(sorted(value for (value,) in ids.take(max_listed + 1)))
+        if len(listed) <= max_listed:
+            values = F.expr(f"array({', '.join(map(str, listed))})").cast("array<long>")
+            ids = spark.range(1, numPartitions=1).select(F.explode(values).alias(column))
+            return cls(ids, is_small=True, listed=listed)
+        ids = materialize(ids)
+        return cls(ids, is_small=ids.count() <= int(spark.conf.get(*MAX_BROADCAST_IDS)))
+
+    @property
+    def column(self) -> str:
+        return self.ids.columns[0]
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose column of the same name holds one of the ids."""
-        if self.in_list is not None:
-            return rows.where(self.in_list)
+        if self.listed is not None:
+            return self.prune(rows)
         ids = F.broadcast(self.ids) if self.is_small else self.ids
-        return rows.join(ids, self.ids.columns, "semi")
+        return self.prune(rows).join(ids, self.column, "semi")
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of ``pick``, by a filter that file statistics can answer."""
+        return rows.where(self._scan_filter)
+
+    def sql_conditions(self) -> list[str]:
+        """Conditions for a database, no two of which match the same row, that cover all the ids.
+
+        They name each id of a small set, and a bounded number of ranges for a larger one.
+        """
+        if self.is_small:
+            values = self.listed or sorted(value for (value,) in self.ids.collect())
+            terms, template, joint = list(map(str, values)), f"{self.column} IN ({{}})", ", "
+        else:
+            at_most = int(self.ids.sparkSession.conf.get(*MAX_BROADCAST_IDS))
+            terms, template, joint = self._ranges(max(at_most, _SCAN_RANGES)), "({})", " OR "
+        starts = range(0, len(terms), _TERMS_PER_CONDITION)
+        groups = (joint.join(terms[start : start + _TERMS_PER_CONDITION]) for start in starts)
+        return list(map(template.format, groups)) or ["1 = 0"]
+
+    @cached_property
+    def _scan_filter(self) -> str:
+        if self.listed is None:
+            return " OR ".join(self._ranges(_SCAN_RANGES)) or "false"
+        return f"{self.column} IN ({', '.join(f'{value}L' for value in self.listed) or 'NULL'})"
+
+    def _ranges(self, at_most: int) -> list[str]:
+        extremes = F.min(self.column), F.max(self.column)
+        lowest, highest = self.ids.select(*extremes).first()
+        if lowest is None:
+            return []
+        block = F.floor(F.col(self.column) / ((highest - lowest + 1) / (at_most - 1)))
+        blocks = sorted(self.ids.groupBy(block).agg(*extremes).collect())
+        return [f"{self.column} BETWEEN {low} AND {high}" for _, low, high in blocks]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

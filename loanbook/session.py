@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh cycle generates more classes than the default cache holds, so every cycle would
     # compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/loanbook/{purpose}-{uuid4().hex}"
+    parent = _RUN_FOLDER.get() or f"{_shared_folder(spark).rstrip('/')}/loanbook"
+    return f"{parent}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -27,6 +31,20 @@ def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def run_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather all work folders that the block makes under one, which goes when the block ends.
+
+    Whatever is needed afterwards must have been stored elsewhere.
+    """
+    with temporary_work_folder(spark, "run") as folder:
+        token = _RUN_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RUN_FOLDER.reset(token)
+
+
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """The rows, computed once and read back from a new folder in shared storage.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.scaling.components import connected_components
+from loanbook.scaling.joins import IdSet
 from loanbook.scaling.numbering import number_rows
 from loanbook.scaling.slices import running_max, running_min, running_sum, slice_hot_keys
 from tests.helpers import settings, tuples, values
@@ -96,3 +97,16 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring, pair, loop)))
     assert all(component in group for component, group in members.items())
+
+
+@pytest.mark.parametrize(("listed", "broadcast"), [(1000, 1000), (10, 1000), (10, 10)])
+def test_an_id_set_never_reads_its_source_again(spark, tmp_path, listed, broadcast):
+    ids = [-(2**63), *range(-50, 300, 7), 2**63 - 1]
+    source = tmp_path / "ids.csv"
+    source.write_text("\n".join(map(str, ids * 2)))
+    limits = {"spark.loanbook.maxListedIds": listed, "spark.loanbook.maxBroadcastIds": broadcast}
+    with settings(spark, limits):
+        id_set = IdSet.of(spark.read.csv(str(source), "id long"), "id")
+    source.write_text("1\n2")
+    rows = spark.createDataFrame([(value,) for value in {*ids, *range(400)}], "id long")
+    assert values(id_set.pick(rows), "id") == values(id_set.ids, "id") == ids
