@@ -44,11 +44,13 @@ class Outbox:
         """
         files = sorted(map(unquote, self.requests.read_batches([batch]).inputFiles()))
         sent = max(self._waves(batch).values(), default=0)
-        for start in range(sent, len(files), sender.concurrency):
-            wave = files[start : start + sender.concurrency]
-            requests = self.requests.spark.read.schema(REQUESTS).parquet(*wave)
-            attempts = sender.deliver(requests, clock)
-            self.attempts.append(attempts, f"{batch}.files_{start + len(wave)}")
+
+        def wave(start: int) -> tuple[str, DataFrame]:
+            paths = files[start : start + sender.concurrency]
+            requests = self.requests.spark.read.schema(REQUESTS).parquet(*paths)
+            return f"{batch}.files_{start + len(paths)}", sender.deliver(requests, clock)
+
+        self.attempts.append_each(map(wave, range(sent, len(files), sender.concurrency)))
         return self.attempts_of(batch)
 
     def attempts_of(self, batch: str) -> DataFrame:

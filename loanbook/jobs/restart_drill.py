@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.money import or_zero
 from loanbook.jobs.service import ServiceState, StatementService
 from loanbook.operators.deliveries import classify_outcomes
+from loanbook.sources.commits import Commit
 from loanbook.sources.tables import Table
 
 
@@ -19,9 +20,9 @@ class DrillStop(Exception):
 class _StoppingTable(Table):
     """Computes the rows it is given, side effects and all, but stops instead of storing them."""
 
-    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
         rows.write.format("noop").mode("append").save()
-        raise DrillStop(f"stopped before storing {name} in {self.folder}")
+        raise DrillStop(f"stopped before storing {commit.name} in {self.folder}")
 
 
 def stopping_after_sending(state: ServiceState) -> ServiceState:

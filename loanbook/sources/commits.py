@@ -5,7 +5,7 @@ A job that stops halfway therefore leaves the earlier contents readable, even on
 without atomic renames. Nothing is overwritten or deleted. A folder has one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -32,6 +32,10 @@ class Commit(NamedTuple):
     attempt: str
     name: str
 
+    @classmethod
+    def new(cls, number: int, kind: str, name: str) -> Self:
+        return cls(f"{number:010d}", kind, uuid4().hex[:12], name)
+
     @classmethod
     def from_label(cls, label: str) -> Self:
         return cls(*map(unquote, label.split(".", 3)))
@@ -83,8 +87,25 @@ class CommitLog:
     def writing(self, kind: str, name: str) -> Iterator[Commit]:
         """A new commit to write under, which takes effect if the block ends without an error."""
         number = self.next_number()
-        commit = Commit(f"{number:010d}", kind, uuid4().hex[:12], name)
+        commit = Commit.new(number, kind, name)
         yield commit
         if self.next_number() != number:
             raise ConcurrentWriteError(f"{self.folder} takes one writer at a time")
+        self._mark(commit)
+
+    def write_series(self, writes: Iterable[tuple[str, Callable[[Commit], None]]]) -> None:
+        """Make named writes take effect one after another, as parts.
+
+        The log is listed only before the first and after the last, however many there are.
+        """
+        before = self.history()
+        first, own = int(before[-1].number) + 1 if before else 1, []
+        for number, (name, write) in enumerate(writes, start=first):
+            own.append(Commit.new(number, PART, name))
+            write(own[-1])
+            self._mark(own[-1])
+        if [commit for commit in self.history() if int(commit.number) >= first] != own:
+            raise ConcurrentWriteError(f"{self.folder} takes one writer at a time")
+
+    def _mark(self, commit: Commit) -> None:
         make_empty_file(self.spark, f"{self.folder}/_commits/{commit.label}")

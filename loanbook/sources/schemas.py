@@ -14,7 +14,7 @@ from loanbook.functions.money import (
 
 INT, LONG, TEXT, FLAG = T.IntegerType(), T.LongType(), T.StringType(), T.BooleanType()
 DATE, MOMENT = T.DateType(), T.TimestampNTZType()
-AMOUNT, REAL = T.DecimalType(12, 2), T.DoubleType()
+AMOUNT, SUM, REAL = T.DecimalType(12, 2), T.DecimalType(18, 2), T.DoubleType()
 
 
 class SchemaError(ValueError):
@@ -92,7 +92,12 @@ LOG_SCHEMAS = {
     ),
 }
 
-SCHEMAS = LEDGER_SCHEMAS | LOG_SCHEMAS
+# Money received after a write-off, which is booked outside the ledger.
+RECOVERIES = columns(
+    recovery_id=LONG, loan_id=LONG, received_date=DATE, amount=AMOUNT, channel=TEXT
+)
+
+SCHEMAS = LEDGER_SCHEMAS | LOG_SCHEMAS | {"recoveries": RECOVERIES}
 
 _INTEGERS = [T.ByteType(), T.ShortType(), INT, LONG]
 

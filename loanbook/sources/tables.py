@@ -1,7 +1,9 @@
 """Stored tables that a job can replace, append to or upsert, and do so again after a stop."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loanbook.sources.commits import COMMIT_COLUMN, FULL, PART, Commit, CommitLog
+from loanbook.sources.folders import list_names
+
+# The kind of a commit that replaces the dates in its name.
+_SPAN = "span"
 
 
 @dataclass(frozen=True)
@@ -62,11 +68,18 @@ class Table:
             self.replace(self.read())
         return self._read_back(commit, rows)
 
+    def append_each(self, batches: Iterable[tuple[str, DataFrame]]) -> None:
+        """Add batches under new names, each stored before the next is computed."""
+        self.log.write_series((name, partial(self._save, rows)) for name, rows in batches)
+
     def _write(self, rows: DataFrame, kind: str, name: str) -> Commit:
         with self.log.writing(kind, name) as commit:
-            rows.write.save(self.log.path(commit), self.file_format, **self.options)
+            self._save(rows, commit)
         return commit
 
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
+        rows.write.save(self.log.path(commit), self.file_format, **self.options)
+
     def _read_back(self, commit: Commit, written: DataFrame) -> DataFrame:
         return self._scan([commit], self.schema or written.schema).drop(COMMIT_COLUMN)
 
@@ -109,6 +122,64 @@ class KeyedTable(Table):
         return self.append(rows, name)
 
 
+@dataclass(frozen=True)
+class DatedTable:
+    """A table with one subfolder per value of a date ``column``, which must not be null.
+
+    Reading or replacing some dates neither opens nor lists the files of any other.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    column: str
+
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The current rows of some dates, or of all."""
+        prefix = f"{self.column}="
+        folders = {name for name in list_names(self.spark, self.folder) if name.startswith(prefix)}
+        if days is not None:
+            folders &= {f"{prefix}{day}" for day in days}
+        history = self.log.history()
+        if not folders or not history:
+            return no_rows(self.spark, self.schema)
+
+        schema = StructType([*self.schema, StructField(COMMIT_COLUMN, StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in sorted(folders)))
+        finished = ", ".join(f"'{_version(commit)}'" for commit in history)
+        restated = {commit.name: _version(commit) for commit in history if commit.kind == _SPAN}
+        for span, version in restated.items():
+            in_span = F.col(self.column).between(*map(date.fromisoformat, span.split("_")))
+            rows = rows.where(~in_span | (F.col(COMMIT_COLUMN) >= version))
+        return rows.where(f"`{COMMIT_COLUMN}` IN ({finished})").select(*self.schema.names)
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add a batch of rows, unless one of that name is already stored."""
+        if all(commit.name != name for commit in self.log.history()):
+            self._write(rows, PART, name)
+
+    def replace_between(self, rows: DataFrame, first: date, last: date) -> None:
+        """Make ``rows`` all that the dates from ``first`` to ``last`` hold."""
+        self._write(rows, _SPAN, f"{first}_{last}")
+
+    def _write(self, rows: DataFrame, kind: str, name: str) -> None:
+        # Ranges keep the files per date few, and the hash lets a heavy date span several tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(tasks, self.column, F.hash(*rows.columns))
+        with self.log.writing(kind, name) as commit:
+            rows = rows.withColumn(COMMIT_COLUMN, F.lit(_version(commit)))
+            rows.write.parquet(self.folder, "append", [self.column, COMMIT_COLUMN])
+
+
+def _version(commit: Commit) -> str:
+    return f"{commit.number}-{commit.attempt}"
+
+
 def one_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
     """A single row of literals; columns without a value are null."""
     cells = (F.lit(value).alias(name) for name, value in values.items() if value is not None)

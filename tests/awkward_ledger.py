@@ -82,6 +82,12 @@ def awkward_tables(seed):
         "migration_xref": draw.with_copies([_migration(draw) for _ in range(120)]),
         "service_runs": [_run(draw, run_id) for run_id in draw.sample(range(500), 400)],
         "deliveries": draw.with_copies([_delivery(draw, number) for number in range(500)]),
+        "recoveries": [
+            {"recovery_id": number, "loan_id": draw.maybe(draw.loan_id())}
+            | draw.days("received_date")
+            | draw.amounts(["amount"])
+            for number in range(30)
+        ],
     }
 
 

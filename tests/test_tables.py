@@ -1,5 +1,6 @@
 """Stored tables and shared work folders."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loanbook.sources.commits import PART, ConcurrentWriteError
+from loanbook.sources.commits import PART, CommitLog, ConcurrentWriteError
 from loanbook.sources.folders import materialize, new_work_folder, temporary_work_folder
-from loanbook.sources.schemas import LONG, TEXT, columns
-from loanbook.sources.tables import KeyedTable, Table
+from loanbook.sources.schemas import DATE, LONG, TEXT, columns
+from loanbook.sources.tables import DatedTable, KeyedTable, Table
 from tests.helpers import tuples
 
 SCHEMA = columns(key=LONG, value=TEXT)
@@ -89,3 +90,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors"):
         new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_a_dated_table_ignores_a_write_that_was_never_committed(spark, output, monkeypatch):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    table = DatedTable(spark, output, columns(day=DATE, key=LONG), "day")
+    rows = spark.createDataFrame([(first, 1), (second, 2)], table.schema)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(CommitLog, "_mark", lambda log, commit: 1 / 0)
+        table.append(rows, "batch")
+    assert tuples(table.read()) == []
+    table.append(rows, "batch")
+    table.append(rows, "batch")
+    assert tuples(table.read()) == [(first, 1), (second, 2)]
+    assert tuples(table.read([second, date(2030, 1, 1)])) == [(second, 2)]
+
+
+def test_a_series_of_batches_lists_the_log_only_twice(spark, output, monkeypatch):
+    table, listings, history = Table(spark, output), [], CommitLog.history
+    monkeypatch.setattr(CommitLog, "history", lambda log: listings.append(log) or history(log))
+    table.append_each((f"wave_{number}", spark.range(1)) for number in range(5))
+    assert len(listings) == 2
+    assert table.read().count() == 5
