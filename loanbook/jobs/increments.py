@@ -68,7 +68,9 @@ class Increment:
 
     def statements(self, ledger: Ledger, rules: StatementRules = STANDARD_RULES) -> DataFrame:
         """The statement of each loan that moved, closed ones included."""
-        tables = restrict_to_scope(LoanTables.of(ledger), self.moved_loans(ledger))
+        booked_to = None if self.any_day else self.context.business_date
+        changed = ledger.for_movements(self.context.cursor, self.hi, booked_to)
+        tables = restrict_to_scope(LoanTables.of(changed), self.moved_loans(ledger))
         return loan_statement(tables, self.context.business_date, rules)
 
     def _past_cursor(self, ledger: Ledger) -> DataFrame:

@@ -37,7 +37,9 @@ def lookup_statements(
     ledger: Ledger, loan_ids: int | DataFrame, rules: StatementRules = STANDARD_RULES
 ) -> DataFrame:
     """The statements of one open loan, or of all open loans in a table's ``loan_id`` column."""
-    return _current_statements(ledger, scope_by_loan(LoanTables.of(ledger), loan_ids), rules)
+    if isinstance(loan_ids, int):
+        return _current_statements(ledger, scope_by_loan(LoanTables.of(ledger), loan_ids), rules)
+    return _current_statements(ledger, scope_open(LoanTables.scoped(ledger, loan_ids)), rules)
 
 
 def snapshot_portfolio(

@@ -16,7 +16,7 @@ from loanbook.sources.schemas import LEDGER_SCHEMAS
 class LoanTables:
     """The tables a statement draws on. ``loans`` decides which statements there are.
 
-    Give ``payment_activity``, as the ``LastPayments`` stream keeps it, to spare reading payments.
+    With ``payment_activity``, which a ``FollowedLedger`` provides, payments are not read.
     """
 
     loans: DataFrame
@@ -30,7 +30,14 @@ class LoanTables:
 
     @classmethod
     def of(cls, ledger: Ledger) -> Self:
-        return cls(*(ledger[table.name] for table in fields(cls) if table.name in LEDGER_SCHEMAS))
+        tables = [ledger[table.name] for table in fields(cls) if table.name in LEDGER_SCHEMAS]
+        return cls(*tables, ledger.payment_activity())
+
+    @classmethod
+    def scoped(cls, ledger: Ledger, scope: DataFrame) -> "LoanTables":
+        """As ``restrict_to_scope``, but a database is asked for the scope's rows only."""
+        ids = IdSet.of(scope, "loan_id")
+        return _restrict(cls.of(ledger.for_loans(ids)), ids)
 
 
 def scope_open(tables: LoanTables) -> LoanTables:
@@ -55,13 +62,23 @@ def restrict_to_scope(tables: LoanTables, scope: DataFrame) -> LoanTables:
     """The loans whose id is in ``scope``, whatever their status.
 
     For a small scope every large table is narrowed where it is read, so none is shuffled. For a
-    large one it is cheaper, and safe from hot loans, to aggregate the other tables whole and let
-    the final joins drop what is not needed.
+    large one it is cheaper, and safe from hot loans, to aggregate whatever lies in its ranges of
+    ids and let the final joins drop what is not needed.
     """
-    ids = IdSet.of(scope, "loan_id")
-    loans = ids.pick(tables.loans)
+    return _restrict(tables, IdSet.of(scope, "loan_id"))
+
+
+def _restrict(tables: LoanTables, ids: IdSet) -> LoanTables:
+    loans, narrow = ids.pick(tables.loans), ids.pick if ids.is_small else ids.prune
+    tables = replace(
+        tables,
+        loans=loans,
+        installments=narrow(tables.installments),
+        payments=narrow(tables.payments),
+        payment_activity=tables.payment_activity and narrow(tables.payment_activity),
+    )
     if not ids.is_small:
-        return replace(tables, loans=loans)
+        return tables
 
     def used_by_loans(table: DataFrame, key: str) -> DataFrame:
         # There is at most one loan per counted id, which bounds this broadcast too.
@@ -69,10 +86,6 @@ def restrict_to_scope(tables: LoanTables, scope: DataFrame) -> LoanTables:
 
     return replace(
         tables,
-        loans=loans,
-        installments=ids.pick(tables.installments),
-        payments=ids.pick(tables.payments),
-        payment_activity=tables.payment_activity and ids.pick(tables.payment_activity),
         customers=used_by_loans(tables.customers, "customer_id"),
         credit_lines=used_by_loans(tables.credit_lines, "credit_line_id"),
     )

@@ -1,24 +1,54 @@
 """The ledger as jobs see it: tables by name, each with its declared schema."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanbook.scaling.joins import IdSet
 from loanbook.sources.commits import CommitLog
 from loanbook.sources.schemas import SCHEMAS, conform
 
+# What belongs to a set of movements: for each table, its key and the table that names those keys.
+DRAWN_IN_BY = {
+    "loans": ("loan_id", "movements"),
+    "installments": ("loan_id", "movements"),
+    "payments": ("loan_id", "movements"),
+    "customers": ("customer_id", "loans"),
+    "credit_lines": ("credit_line_id", "loans"),
+}
 
-class Ledger(Protocol):
+
+class Ledger(ABC):
     """Any source of ledger tables. Each lookup sees the source as it is at that moment."""
 
     spark: SparkSession
 
-    def __getitem__(self, table: str) -> DataFrame: ...
+    @abstractmethod
+    def __getitem__(self, table: str) -> DataFrame:
+        """A table with its declared columns."""
+
+    def for_movements(self, after: int, up_to: int | None, booked_to: date | None) -> "Ledger":
+        """At least what the statements of the loans with such movements draw on.
+
+        A source that would have to send whole tables leaves the other rows out. Files need not,
+        since Spark skips them by their statistics.
+        """
+        return self
+
+    def for_loans(self, loan_ids: IdSet) -> "Ledger":
+        """As ``for_movements``, for any set of loans."""
+        return self
+
+    def payment_activity(self) -> DataFrame | None:
+        """Each loan's current payment dates, if the source has them without reading payments."""
+        return None
 
 
 @dataclass(frozen=True)
-class ParquetLedger:
+class ParquetLedger(Ledger):
     """A folder that holds each table as ``<table>.parquet``.
 
     With ``verify``, the files' own schema is checked against the declared one on every lookup.
@@ -35,15 +65,36 @@ class ParquetLedger:
     def __getitem__(self, table: str) -> DataFrame:
         if self.verify:
             return conform(self.spark.read.parquet(self.path(table)), table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        # A column that the files are partitioned by is read last.
+        return rows.selectExpr(*SCHEMAS[table].names)
 
 
 @dataclass(frozen=True)
-class LoadedLedger:
-    """The latest complete copy that the load job has stored in a folder."""
+class LoadedLedger(Ledger):
+    """The whole ledger as the load job has stored it in a folder.
+
+    That is the last full copy, overlaid with the changes extracted since. Each of those is named
+    after its cursor, and replaces the movements past it and all rows that they draw in.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return ParquetLedger(self.spark, CommitLog(self.spark, self.folder).latest_path())[table]
+        log = CommitLog(self.spark, self.folder)
+        commits = log.live()
+        if not commits:
+            raise FileNotFoundError(f"no full copy of the ledger has been stored in {self.folder}")
+        rows = ParquetLedger(self.spark, log.path(commits[0]))[table]
+        for commit in commits[1:]:
+            changes = ParquetLedger(self.spark, log.path(commit))
+            if table == "movements":
+                rows = rows.where(F.col("movement_id") <= int(commit.name))
+            elif table in DRAWN_IN_BY:
+                key, naming = DRAWN_IN_BY[table]
+                rows = rows.join(changes[naming].select(key).distinct(), key, "anti")
+            else:
+                rows = rows.limit(0)
+            rows = changes[table].unionByName(rows)
+        return rows

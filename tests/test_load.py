@@ -12,12 +12,24 @@ from pyspark.errors import AnalysisException
 
 from loanbook.jobs.increments import Increment
 from loanbook.jobs.load import extract_ledger, load_ledger
+from loanbook.jobs.statements import portfolio_statements
+from loanbook.scaling.joins import IdSet
+from loanbook.sources.commits import CommitLog
 from loanbook.sources.control import read_context
 from loanbook.sources.database import DatabaseLedger
 from loanbook.sources.ledger import LoadedLedger, ParquetLedger
 from loanbook.sources.schemas import LEDGER_SCHEMAS, SchemaError
-from tests.helpers import final_plan, frame, keyed, read_table, tuples, values, write_tables
-from tests.worked_ledger import loan, movement, worked_tables
+from tests.helpers import (
+    final_plan,
+    frame,
+    keyed,
+    read_table,
+    settings,
+    tuples,
+    values,
+    write_tables,
+)
+from tests.worked_ledger import TODAY, loan, movement, worked_tables
 
 
 def normalised(table, row):
@@ -113,8 +125,9 @@ def test_a_full_extract_is_an_exact_copy_read_over_several_connections(database,
 
 
 def test_an_extract_past_the_cursor_holds_just_what_the_increment_needs(database, source, output):
+    extract_ledger(database, output)
     extract_ledger(database, output, past_cursor=10)
-    extracted = LoadedLedger(source.spark, output)
+    extracted = ParquetLedger(source.spark, CommitLog(source.spark, output).latest_path())
     assert values(extracted["movements"], "movement_id") == [11, 12, 13, 14, 15, 16]
     assert values(extracted["loans"], "loan_id") == [101, 102, 103, 104, 105]
     assert values(extracted["customers"], "customer_id") == [1]
@@ -122,6 +135,57 @@ def test_an_extract_past_the_cursor_holds_just_what_the_increment_needs(database
     assert increment_of(extracted) == increment_of(database) == increment_of(source) != []
 
 
+def test_changes_are_laid_over_the_full_copy_without_a_gap(database, source, tmp_path, output):
+    older = {table: read_table(source.folder, table) for table in LEDGER_SCHEMAS}
+    older["movements"] = [row for row in older["movements"] if row["movement_id"] <= 11]
+    older["loans"] = [loan(101, amount="1"), *older["loans"][3:]]
+    older["installments"].append(older["installments"][0] | {"installment_no": 99})
+    older["products"].append({"product_id": 5})
+    load_ledger(ParquetLedger(source.spark, write_tables(tmp_path / "older", **older)), output)
+
+    extract_ledger(database, output, past_cursor=15)
+    loaded = LoadedLedger(source.spark, output)
+    for table in LEDGER_SCHEMAS:
+        assert tuples(loaded[table]) == tuples(source[table])
+    assert values(portfolio_statements(loaded), "loan_id") == [101, 106]
+
+
+def test_changes_alone_are_never_taken_for_the_ledger(database, output):
+    with pytest.raises(FileNotFoundError, match="no full copy"):
+        extract_ledger(database, output, past_cursor=10)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_the_database_sends_only_the_rows_of_a_large_scope(spark, database, max_broadcast):
+    scope = spark.range(106, 1400).union(spark.range(102, 103)).toDF("loan_id")
+    with settings(spark, {"spark.loanbook.maxBroadcastIds": max_broadcast}):
+        narrowed = database.for_loans(IdSet.of(scope, "loan_id"))
+    assert values(narrowed["payments"], "loan_id") == [102]
+    assert narrowed["installments"].isEmpty()
+    assert values(narrowed["credit_lines"], "credit_line_id") == [2]
+
+
+def test_the_database_sends_only_the_rows_of_an_increment(database):
+    narrowed = database.for_movements(10, 14, TODAY)
+    assert values(narrowed["loans"], "loan_id") == [101, 102]
+
+
+def test_a_day_and_a_loan_skip_most_of_a_copy_of_shuffled_tables(spark, awkward_data, output):
+    class Shuffled(ParquetLedger):
+        def __getitem__(self, table):
+            return super().__getitem__(table).repartition(4)
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_ledger(Shuffled(spark, awkward_data), output)
+    today = LoadedLedger(spark, output)["movements"].where(f"op_date = DATE '{TODAY}'")
+    assert "= 2024-06-15" in final_plan(today).partition("PartitionFilters")[2].partition("]")[0]
+    for table in ("loans", "installments", "payments"):
+        files = Path(CommitLog(spark, output).latest_path(), f"{table}.parquet").glob("*.parquet")
+        spans = [parquet.read_metadata(path).row_group(0).column(0).statistics for path in files]
+        assert len(spans) >= 6
+        assert sum(span.has_min_max and span.min <= 60 <= span.max for span in spans) <= 2
+
+
 def test_the_database_filters_by_id_but_not_by_text(database):
     plan = final_plan(database["loans"].where("loan_id = 101 AND status = 'V'"))
     pushed = plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
