@@ -25,10 +25,11 @@ from loanbook.rules import STANDARD_HOURS, ServiceHours
 from loanbook.session import build_session
 from loanbook.sources.control import STATEMENT_CURSOR, ControlStore
 from loanbook.sources.database import DatabaseLedger
+from loanbook.sources.folders import run_scope
 from loanbook.sources.ledger import Ledger, LoadedLedger, ParquetLedger
 from loanbook.sources.tables import Table
 from loanbook.streaming.alerts import FailureAlerts
-from loanbook.streaming.per_loan import LastPayments, PartnerView
+from loanbook.streaming.per_loan import LastPayments, PartnerView, following_payments
 from loanbook.streaming.periods import ChangeWindows, DeliveryConfirmation, EndpointHealth
 from loanbook.streaming.polling import start_polling
 from loanbook.streaming.routing import MovementRouting
@@ -54,13 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanbook").setLevel(logging.INFO)
-    result = options.command(build_session(), options)
-    if result is None:
-        return
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show()
+    spark = build_session()
+    with run_scope(spark):
+        result = options.command(spark, options)
+        if result is not None and options.result:
+            result.write.parquet(options.result)
+        elif result is not None:
+            result.show()
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,14 +101,15 @@ def increment(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the statements of the loans that moved today since the cursor, and advance it."""
     control = ControlStore.at(spark, f"{options.output}/control")
     output = Table(spark, f"{options.output}/statements")
-    return increments.run_increment(_ledger(spark, options), control, output)
+    return increments.run_increment(_followed(spark, options, options.output), control, output)
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the statements of the loans that moved since a cursor on any day, and advance it."""
     control = ControlStore.at(spark, f"{options.output}/control")
     output = Table(spark, f"{options.output}/backlog")
-    return increments.catch_up(_ledger(spark, options), control, output, options.cursor)
+    ledger = _followed(spark, options, options.output)
+    return increments.catch_up(ledger, control, output, options.cursor)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -138,7 +140,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def stream_statements(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of statements current from the files that arrive under INBOX/movements."""
-    job = StatementStream(_ledger(spark, options), options.state)
+    job = StatementStream(_followed(spark, options, options.state), options.state)
     job.follow(options.inbox, options.every).awaitTermination()
 
 
@@ -150,13 +152,17 @@ def _ledger(spark: SparkSession, options: Namespace) -> Ledger:
     return ParquetLedger(spark, options.data, verify=True)
 
 
+def _followed(spark: SparkSession, options: Namespace, state: str) -> Ledger:
+    return following_payments(_ledger(spark, options), options.payments_inbox, state)
+
+
 def _service(spark: SparkSession, options: Namespace) -> StatementService:
     def sender(end_point: str, headers: dict[str, str]) -> Sender:
         transport = STAND_INS.get(end_point) or HttpTransport(end_point, headers)
         return Sender(transport, options.concurrency, options.timeout)
 
     return StatementService(
-        _ledger(spark, options),
+        _followed(spark, options, options.state),
         ServiceState.at(spark, options.state),
         sender(options.end_point, options.headers),
         clock=partial(datetime.now, options.zone),
@@ -190,12 +196,12 @@ def _parser() -> ArgumentParser:
 
     add(query, _query_options, _result_option)
     add(load, _ledger_options, _output_option, _result_option).add_argument(
-        "--past-cursor", type=int, metavar="ID", help="extract only what moved after this id"
+        "--past-cursor", type=int, metavar="ID", help="add only what moved after this id"
     )
     add(snapshot, _ledger_options, _output_option, _result_option)
     add(lookup, _ledger_options, _lookup_options, _result_option)
-    add(increment, _ledger_options, _output_option, _result_option)
-    add(catch_up, _ledger_options, _output_option, _result_option).add_argument(
+    add(increment, _ledger_options, _payments_option, _output_option, _result_option)
+    add(catch_up, _ledger_options, _payments_option, _output_option, _result_option).add_argument(
         "--cursor", default=STATEMENT_CURSOR, help="the setting that holds the cursor"
     )
     add(refresh, _service_options, _every_option).add_argument(
@@ -206,7 +212,7 @@ def _parser() -> ArgumentParser:
     )
     add(replay, _service_options, _result_option)
     add(stream, _stream_options).add_argument("job", choices=STREAM_JOBS)
-    add(stream_statements, _ledger_options, _stream_options)
+    add(stream_statements, _ledger_options, _payments_option, _stream_options)
     return parser
 
 
@@ -230,6 +236,14 @@ def _loans_option(parser: ArgumentParser) -> None:
     parser.add_argument("--loans", metavar="PARQUET", help="a table with a loan_id column")
 
 
+def _payments_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--payments-inbox",
+        metavar="INBOX",
+        help="follow the files under INBOX/payments instead of reading all payments every time",
+    )
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     parser.add_argument("--data", required=True, metavar="FOLDER")
@@ -262,6 +276,7 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 def _service_options(parser: ArgumentParser) -> None:
     _ledger_options(parser)
+    _payments_option(parser)
     _state_option(parser)
     parser.add_argument(
         "--end-point", required=True, metavar="URL", help=f"or {StandInPartner.end_point}"

@@ -2,5 +2,6 @@
 
 There is one package per subject. Its ``queries`` module wires operators and jobs to the tables, and
 the ``.sql`` files beside it state the same results in plain SQL, which the tests compare them with.
-A query that stores something does so under ``output``, by default a new work folder.
+A query that stores something does so under ``output``, by default a new work folder. One that
+takes a ``payments_inbox`` reads only the payment lines that have arrived there since its last run.
 """

@@ -12,6 +12,7 @@ from loanbook.sources.control import ControlStore
 from loanbook.sources.folders import new_work_folder
 from loanbook.sources.ledger import ParquetLedger
 from loanbook.sources.tables import Table
+from loanbook.streaming.per_loan import following_payments
 
 LAGGING_CURSOR = "cursor_2_1"
 
@@ -45,12 +46,15 @@ def loan_statement_lookup(
     return statements.lookup_statements(ledger, loan_ids)
 
 
-def incremental_statements(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def incremental_statements(
+    spark: SparkSession, data: str, output: str | None = None, payments_inbox: str | None = None
+) -> DataFrame:
     """The statements of the loans that moved today since the cursor, which is then advanced."""
     folder = output or new_work_folder(spark, "increments")
     control = ControlStore.at(spark, f"{folder}/control")
     stored = Table(spark, f"{folder}/statements")
-    return increments.run_increment(ParquetLedger(spark, data), control, stored)
+    ledger = following_payments(ParquetLedger(spark, data), payments_inbox, folder)
+    return increments.run_increment(ledger, control, stored)
 
 
 def backlog_catch_up(

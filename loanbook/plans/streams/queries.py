@@ -1,6 +1,6 @@
 """Named queries that replay whole tables through the streaming jobs.
 
-``output`` must be a new folder: a job takes replayed rows as new arrivals.
+``output`` must be a new folder, since a job takes replayed rows as new arrivals.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.sources.folders import new_work_folder
 from loanbook.sources.ledger import ParquetLedger
 from loanbook.streaming.alerts import FailureAlerts
-from loanbook.streaming.per_loan import LastPayments, PartnerView
+from loanbook.streaming.per_loan import LastPayments, PartnerView, following_payments
 from loanbook.streaming.periods import ChangeWindows, DeliveryConfirmation, EndpointHealth
 from loanbook.streaming.replay import in_order_of, replay
 from loanbook.streaming.routing import MovementRouting
 from loanbook.streaming.statements import StatementStream
 
 
-def statement_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def statement_stream(
+    spark: SparkSession, data: str, output: str | None = None, payments_inbox: str | None = None
+) -> DataFrame:
     """The table of statements that the stream of movements keeps current."""
-    ledger = ParquetLedger(spark, data)
-    return replay(StatementStream(ledger, output or new_work_folder(spark, "statements")), ledger)
+    folder = output or new_work_folder(spark, "statements")
+    ledger = following_payments(ParquetLedger(spark, data), payments_inbox, folder)
+    return replay(StatementStream(ledger, folder), ledger)
 
 
 def stream_change_windows(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -14,8 +14,12 @@ STREAKS = columns(
 )
 
 
+class OutOfOrderError(ValueError):
+    """A run arrived after a later run of its service had been counted."""
+
+
 class FailureAlerts(StreamJob):
-    """Appends each alert once. A service's later batches must hold higher run ids.
+    """Appends each alert once. A service's later batches must hold higher run ids, or it stops.
 
     The counters are a stored table rather than group state, which would take all of a service's
     runs in a batch through one task. They are stored after the alerts, so a repeated batch either
@@ -23,6 +27,7 @@ class FailureAlerts(StreamJob):
     """
 
     inputs = ("service_runs",)
+    needs_order = True
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: AlertRules = STANDARD_ALERTS
@@ -37,10 +42,22 @@ class FailureAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch_{batch_id}"
-        with cached(count_failures(batch, earlier=self.counters.read())) as counted:
+        if name in self.counters.batch_names():
+            return
+        earlier = self.counters.read()
+        _check_order(batch, earlier)
+        with cached(count_failures(batch, earlier)) as counted:
             self.alerts.append(counted.where(raises_alert(self.rules)).select(*STREAKS.names), name)
             last_run = F.max(F.struct(*STREAKS.names)).alias("last")
             self.counters.upsert(counted.groupBy("service_id").agg(last_run).select("last.*"), name)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _check_order(batch: DataFrame, counters: DataFrame) -> None:
+    firsts = batch.groupBy("service_id").agg(F.min("run_id").alias("first_new"))
+    if late := firsts.join(counters, "service_id").where("first_new <= run_id").first():
+        raise OutOfOrderError(
+            f"run {late.first_new} of service {late.service_id} arrived after run {late.run_id}"
+        )

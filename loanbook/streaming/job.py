@@ -8,18 +8,25 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanbook.sources.folders import run_scope
 from loanbook.sources.schemas import SCHEMAS
 from loanbook.sources.tables import no_rows
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MAX_BYTES_PER_BATCH = 64 * 2**30
+# A session setting and its default.
+MAX_BYTES_PER_BATCH = ("spark.loanbook.maxBytesPerBatch", str(64 * 2**30))
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``<inbox>/<table>``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+def read_inbox(spark: SparkSession, inbox: str, table: str, whole: bool = False) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``<inbox>/<table>``, as a stream.
+
+    A large arrival is split into several batches, by file and so in no order of its rows, unless
+    it is to be taken ``whole``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(*MAX_BYTES_PER_BATCH))
     return reader.parquet(f"{inbox}/{table}")
 
 
@@ -42,10 +49,12 @@ class StreamJob(ABC):
 
     Its tables and its checkpoint live together under ``folder``. Spark repeats the last batch
     after a stop, so ``store`` must leave the same tables when it is called twice for a batch.
+    A job that ``needs_order`` takes all the files that have arrived as one batch.
     """
 
     inputs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    needs_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -72,7 +81,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         if every is None:
             writer = writer.trigger(availableNow=True)
@@ -90,9 +99,13 @@ class StreamJob(ABC):
 
     def follow(self, inbox: str, every: int | None = None) -> StreamingQuery:
         """Start the job on the files that arrive in an inbox folder."""
-        streams = (read_inbox(self.spark, inbox, table) for table in self.inputs)
+        streams = (read_inbox(self.spark, inbox, table, self.needs_order) for table in self.inputs)
         return self.start(*streams, every=every)
 
     def empty_batch(self) -> DataFrame:
         """A batch without rows, from which a job derives the schemas of its tables."""
         return self.transform(*(no_rows(self.spark, SCHEMAS[table]) for table in self.inputs))
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with run_scope(self.spark):
+            self.store(batch, batch_id)

@@ -1,11 +1,15 @@
 """Streaming aggregations with one row of state per loan, so state follows the portfolio's size."""
 
-from typing import ClassVar
+from dataclasses import dataclass, replace
+from datetime import date
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.partner import partner_view
 from loanbook.operators.payments import payment_activity
+from loanbook.scaling.joins import IdSet
+from loanbook.sources.ledger import Ledger
 from loanbook.sources.tables import KeyedTable
 from loanbook.streaming.job import StreamJob
 
@@ -22,7 +26,7 @@ class PerLoanJob(StreamJob):
         self.loans = KeyedTable(spark, f"{folder}/loans", schema, key=(self.key,))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.loans.upsert(batch)
+        self.loans.upsert(batch.sortWithinPartitions(self.key))
 
     def result(self) -> DataFrame:
         return self.loans.read()
@@ -38,6 +42,42 @@ class LastPayments(PerLoanJob):
         return payment_activity(payments)
 
 
+@dataclass(frozen=True)
+class FollowedLedger(Ledger):
+    """A ledger whose statements read only the payment lines that are new, not all there are.
+
+    Every payment line must arrive as a file under ``<inbox>/payments``, no later than its movement.
+    Before each use the ``LastPayments`` stream in ``folder`` catches up with that inbox.
+    """
+
+    source: Ledger
+    inbox: str
+    folder: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.source[table]
+
+    def for_movements(self, after: int, up_to: int | None, booked_to: date | None) -> Self:
+        return replace(self, source=self.source.for_movements(after, up_to, booked_to))
+
+    def for_loans(self, loan_ids: IdSet) -> Self:
+        return replace(self, source=self.source.for_loans(loan_ids))
+
+    def payment_activity(self) -> DataFrame:
+        job = LastPayments(self.spark, self.folder)
+        job.follow(self.inbox).awaitTermination()
+        return job.result()
+
+
+def following_payments(ledger: Ledger, inbox: str | None, state: str) -> Ledger:
+    """The ledger as a ``FollowedLedger`` that lives in a job's ``state``, if there is an inbox."""
+    return FollowedLedger(ledger, inbox, f"{state}/last_payments") if inbox else ledger
+
+
 class PartnerView(PerLoanJob):
     """The last document that the partner accepted for each loan."""
 

@@ -1,8 +1,8 @@
 """Exact figures per period of time, however late a row or its copy arrives.
 
 A watermark would drop late rows, and without one Spark's state would hold the whole history. So
-the history goes to storage instead: each batch is reduced to facts and appended, and only the
-periods it touches are worked out again, from just the batches that have facts about them.
+the history goes to storage instead: each batch is reduced to facts and stored by date, and only the
+periods it touches are worked out again, from just the facts of their dates.
 """
 
 from abc import abstractmethod
@@ -16,9 +16,10 @@ from loanbook.functions.money import or_zero
 from loanbook.functions.outcomes import outcome_columns, timed_out, was_accepted
 from loanbook.rules import POLL_SECONDS
 from loanbook.scaling.slices import slice_hot_keys
-from loanbook.sources.tables import KeyedTable, Table
-from loanbook.streaming.job import StreamJob
+from loanbook.sources.tables import DatedTable, KeyedTable
+from loanbook.streaming.job import StreamJob, cached
 
+PERIOD_DATE = "period_date"
 SECONDS_PER_HOUR = 3600
 CONFIRM_WITHIN_SECONDS = 900
 
@@ -30,11 +31,8 @@ class PeriodJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        facts = self.reduce(self.empty_batch())
-        self.facts = Table(spark, f"{folder}/facts", facts.schema)
-        self.index = KeyedTable(
-            spark, f"{folder}/index", self._periods(facts, "").schema, key=(self.period, "batch")
-        )
+        facts = self._dated_facts(self.empty_batch())
+        self.facts = DatedTable(spark, f"{folder}/facts", facts.schema, PERIOD_DATE)
         self.summaries = KeyedTable(
             spark, f"{folder}/summaries", self.summarise(facts).schema, key=(self.period,)
         )
@@ -49,17 +47,18 @@ class PeriodJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch_{batch_id}"
-        new_facts = self.facts.append(self.reduce(batch), name)
-        touched = self.index.upsert(self._periods(new_facts, name), name)
-        concerned = self.index.read().join(touched, self.period, "semi")
-        facts = self.facts.read_batches(concerned.select(F.collect_set("batch")).first()[0])
-        self.summaries.upsert(self.summarise(facts.join(touched, self.period, "semi")), name)
+        with cached(self._dated_facts(batch)) as new_facts:
+            self.facts.append(new_facts, name)
+            days = new_facts.select(F.collect_set(PERIOD_DATE)).first()[0]
+            touched = new_facts.select(self.period).distinct()
+            summaries = self.summarise(self.facts.read(days)).join(touched, self.period, "semi")
+            self.summaries.upsert(summaries, name)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
 
-    def _periods(self, facts: DataFrame, batch: str) -> DataFrame:
-        return facts.select(self.period).distinct().withColumn("batch", F.lit(batch))
+    def _dated_facts(self, batch: DataFrame) -> DataFrame:
+        return self.reduce(batch).withColumn(PERIOD_DATE, F.col(self.period).cast("date"))
 
 
 class ChangeWindows(PeriodJob):

@@ -35,9 +35,12 @@ def replay(
 ) -> DataFrame:
     """Feed all rows of the job's inputs to it in batches, and return its result.
 
-    The job is stopped after each batch and started again from its checkpoint.
+    The job is stopped after each batch and started again from its checkpoint. Its folder must be
+    new, since it would take rows that it has seen before for new arrivals.
     """
     spark = job.spark
+    if list_names(spark, job.folder):
+        raise FileExistsError(f"a replay needs a new folder, and {job.folder} is in use")
     with temporary_work_folder(spark, "replay") as folder:
         held, inbox = f"{folder}/held", f"{folder}/inbox"
         for table in job.inputs:

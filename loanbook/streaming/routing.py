@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.money import total
 from loanbook.sources.tables import Table
-from loanbook.streaming.job import StreamJob
+from loanbook.streaming.job import StreamJob, cached
 
 # The table that takes each route.
 DESTINATIONS = {
@@ -38,8 +38,10 @@ class MovementRouting(StreamJob):
         return movements.withColumn("route", route)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        for name, routes in DESTINATIONS.items():
-            self.tables[name].append(batch.where(F.col("route").isin(*routes)), f"batch_{batch_id}")
+        with cached(batch):
+            for name, routes in DESTINATIONS.items():
+                routed = batch.where(F.col("route").isin(*routes))
+                self.tables[name].append(routed, f"batch_{batch_id}")
 
     def result(self) -> DataFrame:
         """The stored movements and their amount, per day of posting and route."""

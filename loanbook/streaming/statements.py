@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.dates import day
-from loanbook.operators.scope import LoanTables, restrict_to_scope
+from loanbook.operators.scope import LoanTables
 from loanbook.operators.statement import loan_statement, statement_schema
 from loanbook.rules import STANDARD_RULES, StatementRules
 from loanbook.sources.control import read_context
@@ -55,9 +55,9 @@ class StatementStream(StreamJob):
             may_fall_due = today.isNull() | (booked > today)
             self.waiting.replace(loans.where(F.col("due") | may_fall_due).distinct())
             return
-        with cached(loans.where("due").select("loan_id")) as due:
+        with cached(loans.where("due").select("loan_id").distinct()) as due:
             if not due.isEmpty():
-                tables = restrict_to_scope(LoanTables.of(self.ledger), due)
+                tables = LoanTables.scoped(self.ledger, due)
                 self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
         if not waiting.isEmpty():
             self.waiting.replace(self.empty_batch())
