@@ -39,16 +39,50 @@ def forward_audit(
     that one record unrecorded.
     """
     if sender is not None:
-        requests = records.select(
-            "delivery_id",
-            "run_id",
-            "object_key",
-            F.col("delivery_id").cast("string").alias("idempotency_key"),
-            json_document(records.columns).alias("original_request"),
-        )
-        outbox.put(batch, requests)
+        outbox.put(batch, _audit_requests(records))
         outbox.send(batch, sender, clock)
-    return outbox.attempts_of(batch).select(
+    return _acknowledgements(outbox.attempts_of(batch))
+
+
+def forward_new_audit(
+    records: DataFrame, outbox: Outbox, sender: Sender | None, clock: Clock
+) -> DataFrame:
+    """Send each record that the outbox has never taken, and return all its acknowledgements.
+
+    A batch that an earlier run left half sent is finished first.
+    """
+    if sender is not None:
+        batches = outbox.requests.batch_names()
+        if batches:
+            outbox.send(batches[-1], sender, clock)
+        new = records.join(outbox.requests.read(), "delivery_id", "anti")
+        forward_audit(new, f"records_{outbox.requests.log.next_number()}", outbox, sender, clock)
+    return _acknowledgements(outbox.attempts.read())
+
+
+def with_audit_results(attempts: DataFrame, audit_attempts: DataFrame) -> DataFrame:
+    """Delivery attempts, with what became of sending their audit records filled in."""
+    results = audit_attempts.select(
+        "delivery_id",
+        F.col("error_message").alias("audit_error"),
+        F.col("status_code").alias("audit_status_code"),
+    )
+    unaudited = attempts.drop("audit_error", "audit_status_code")
+    return unaudited.join(results, "delivery_id", "left").select(*attempts.columns)
+
+
+def _audit_requests(records: DataFrame) -> DataFrame:
+    return records.select(
+        "delivery_id",
+        "run_id",
+        "object_key",
+        F.col("delivery_id").cast("string").alias("idempotency_key"),
+        json_document(records.columns).alias("original_request"),
+    )
+
+
+def _acknowledgements(attempts: DataFrame) -> DataFrame:
+    return attempts.select(
         "delivery_id",
         "run_id",
         "object_key",

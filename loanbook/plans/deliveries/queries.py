@@ -1,5 +1,6 @@
 """Named queries that deliver statements to the stand-in receivers, or report on past deliveries."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from loanbook.delivery.layout import headline_figures
 from loanbook.delivery.outbox import Outbox
 from loanbook.delivery.sender import Sender
 from loanbook.delivery.standins import StandInAuditService, StandInPartner
-from loanbook.jobs.audit import append_audit, audit_table, forward_audit
+from loanbook.jobs.audit import append_audit, audit_table, forward_new_audit
 from loanbook.jobs.exports import check_sent_documents
 from loanbook.jobs.restart_drill import restart_drill
 from loanbook.jobs.service import ServiceState, StatementService
@@ -19,15 +20,22 @@ from loanbook.rules import STANDARD_HOURS, ServiceHours
 from loanbook.sources.folders import new_work_folder
 from loanbook.sources.ledger import ParquetLedger
 from loanbook.sources.tables import Table
+from loanbook.streaming.per_loan import following_payments
 
 OVERNIGHT_HOURS = ServiceHours.between("22:00", "06:00")
 
 
 def refresh_cycle(
-    spark: SparkSession, data: str, output: str | None = None, now: datetime = NOW
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    now: datetime = NOW,
+    payments_inbox: str | None = None,
 ) -> DataFrame:
     """The audit records after one whole increment: build, send, audit and advance the cursor."""
-    service = _rehearsal(spark, data, output, now)
+    folder = output or new_work_folder(spark, "service")
+    service = _rehearsal(spark, data, folder, now)
+    service = replace(service, ledger=following_payments(service.ledger, payments_inbox, folder))
     service.refresh()
     return service.state.audit.read().select(
         "object_key",
@@ -78,12 +86,20 @@ def audit_log_write(spark: SparkSession, data: str, output: str | None = None) -
 
 
 def audit_forwarding(
-    spark: SparkSession, data: str, output: str | None = None, now: datetime = NOW
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    now: datetime = NOW,
+    concurrency: int | None = None,
 ) -> DataFrame:
-    """The audit service's stored acknowledgement of every audit record."""
+    """The audit service's stored acknowledgement of every audit record, each sent only once.
+
+    Unless ``concurrency`` limits it, every core of the cluster sends.
+    """
     records = deliveries.audit_records(ParquetLedger(spark, data)["deliveries"])
     outbox = Outbox.at(spark, output or new_work_folder(spark, "audit-outbox"))
-    return forward_audit(records, "log", outbox, Sender(StandInAuditService()), lambda: now)
+    sender = Sender(StandInAuditService(), concurrency or spark.sparkContext.defaultParallelism)
+    return forward_new_audit(records, outbox, sender, lambda: now)
 
 
 def delivery_outcomes(spark: SparkSession, data: str) -> DataFrame:

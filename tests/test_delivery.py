@@ -11,7 +11,7 @@ import pytest
 from loanbook.delivery.outbox import Outbox
 from loanbook.delivery.sender import Sender
 from loanbook.delivery.transport import Answer, HttpTransport, Request
-from loanbook.jobs.audit import append_audit, audit_table, forward_audit
+from loanbook.jobs.audit import append_audit, audit_table, forward_audit, forward_new_audit
 from loanbook.operators.deliveries import audit_records, classify_outcomes
 from loanbook.plans.deliveries.queries import audit_forwarding
 from loanbook.sources.ledger import ParquetLedger
@@ -25,10 +25,10 @@ REQUEST = Request(7, "7:16", '{"Rfc": "Ñ"}')
 
 
 class FailsAfterOneBatch(Table):
-    def append(self, rows, name=None):
+    def _save(self, rows, commit):
         if self.batch_names():
             raise OSError("the storage is full")
-        return super().append(rows, name)
+        super()._save(rows, commit)
 
 
 def requests(spark, count):
@@ -148,6 +148,16 @@ def test_forwarded_audit_records_parse_back_whole(spark, awkward_data):
         assert acknowledgement.recorded == (record.object_key % 9 != 0)
 
 
+def test_a_grown_log_has_exactly_its_new_records_forwarded(spark, awkward_data, tmp_path, output):
+    records = audit_records(ParquetLedger(spark, awkward_data)["deliveries"])
+    auditor = Recorder(tmp_path / "auditor")
+    for size in (20, 20, 50):
+        log, outbox = records.where(f"delivery_id < {size}"), Outbox.at(spark, output, per_file=4)
+        acknowledgements = forward_new_audit(log, outbox, Sender(auditor, 3), datetime.now)
+        assert values(acknowledgements, "delivery_id") == list(range(size))
+        assert sorted(map(int, auditor.keys())) == list(range(size))
+
+
 def test_nothing_is_forwarded_without_an_audit_service(spark, awkward_data, output):
     records = audit_records(ParquetLedger(spark, awkward_data)["deliveries"])
     outbox = Outbox.at(spark, output)
