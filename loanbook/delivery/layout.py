@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.documents import json_document
 from loanbook.functions.money import TOTAL
-from loanbook.rules import STANDARD_RULES
+from loanbook.rules import STANDARD_RULES, StatementRules
 
 # The fields that are read back from documents once they have been sent.
 LOAN_ID = "PrestamoId"
@@ -27,8 +27,13 @@ class PartnerLayout:
         source_system: the name under which the partner knows the ledger.
     """
 
-    lender: str = "Prestamista"
-    source_system: str = "CARTERA"
+    lender: str = "Lender"
+    source_system: str = "LEDGER"
+
+    def check(self, rules: StatementRules) -> None:
+        """Refuse rules whose figures the fields would leave out or put under a wrong name."""
+        if (rules.bands, rules.months) != (STANDARD_RULES.bands, STANDARD_RULES.months):
+            raise ValueError("the partner's layout carries only the standard bands and months")
 
     def fields(self, now: datetime) -> dict[str, Column]:
         """Field names, spelled as the partner expects and in its order, with their values."""
@@ -102,6 +107,9 @@ def statement_layout(
     statements: DataFrame, now: datetime, layout: PartnerLayout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The statements with the partner's field names, order and constants."""
+    figures = {name for name in statements.columns if name.startswith(("aged_", "due_m"))}
+    if figures != {*STANDARD_RULES.aged_columns, *STANDARD_RULES.due_columns}:
+        raise ValueError("the partner's layout carries only the standard bands and months")
     return statements.select(*(value.alias(name) for name, value in layout.fields(now).items()))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from loanbook.functions.dates import Clock, wall_time
 from loanbook.operators.deliveries import STATEMENT_SERVICE_ID
 from loanbook.rules import MINUTES_PER_DAY, POLL_SECONDS
+from loanbook.sources.folders import run_scope
 from loanbook.sources.schemas import FLAG, LONG, MOMENT, REAL, TEXT, columns
 from loanbook.sources.tables import Table, one_row
 
@@ -23,6 +24,8 @@ RUN_LOG = columns(
     processed=LONG,
     succeeded=LONG,
     failed=LONG,
+    unrecorded=LONG,
+    cursor_after=LONG,
     seconds=REAL,
 )
 
@@ -31,7 +34,9 @@ RUN_LOG = columns(
 class Run:
     """One run of a job. It is ``ok`` if it came to its end, even if the partner refused documents.
 
-    ``note`` says why it sent nothing, or what error stopped it.
+    ``note`` says why it built nothing new, or what error stopped it. ``unrecorded`` counts the
+    audit records that the audit service did not take. ``cursor_after`` is unknown to a run that
+    never reached the ledger.
     """
 
     run_id: int
@@ -42,11 +47,16 @@ class Run:
     processed: int = 0
     succeeded: int = 0
     failed: int = 0
+    unrecorded: int = 0
+    cursor_after: int | None = None
     seconds: float = 0.0
 
     def __str__(self) -> str:
         totals = f"{self.processed} sent, {self.succeeded} accepted, {self.failed} failed"
-        return f"{self.job} run {self.run_id} took {self.seconds:.1f} s: {self.note or totals}"
+        if self.unrecorded:
+            totals += f", {self.unrecorded} not recorded by the audit service"
+        outcome = "; ".join(filter(None, [self.processed and totals, self.note])) or totals
+        return f"{self.job} run {self.run_id} took {self.seconds:.1f} s: {outcome}"
 
     def count(self, processed: int, succeeded: int, failed: int) -> None:
         """Add one batch's deliveries to the run's totals."""
@@ -62,10 +72,14 @@ def run_log(spark: SparkSession, folder: str) -> Table:
 
 @contextmanager
 def logged_run(runs: Table, job: str, clock: Clock) -> Iterator[Run]:
-    """A new run for the block to fill in, which is logged whether the block succeeds or fails."""
+    """A new run for the block to fill in, which is logged whether the block succeeds or fails.
+
+    The run's working copies are removed when it ends.
+    """
     run = Run(runs.log.next_number(), clock(), job)
     try:
-        yield run
+        with run_scope(runs.spark):
+            yield run
         run.ok = True
     except Exception as error:
         run.note = f"{type(error).__name__}: {error}"

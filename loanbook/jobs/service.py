@@ -22,11 +22,11 @@ from loanbook.delivery.layout import (
 from loanbook.delivery.outbox import Outbox
 from loanbook.delivery.sender import ATTEMPTS, Sender
 from loanbook.functions.dates import Clock
-from loanbook.jobs.audit import audit_table, forward_audit
+from loanbook.jobs.audit import audit_table, forward_audit, with_audit_results
 from loanbook.jobs.increments import Increment
 from loanbook.jobs.run_log import Run, logged_run, run_log
 from loanbook.operators import deliveries
-from loanbook.operators.scope import LoanTables, restrict_to_scope, scope_by_loan, scope_open
+from loanbook.operators.scope import LoanTables, scope_open
 from loanbook.operators.statement import loan_statement
 from loanbook.rules import STANDARD_HOURS, STANDARD_RULES, ServiceHours, StatementRules
 from loanbook.sources.control import ControlStore, RunContext
@@ -46,6 +46,7 @@ class ServiceState:
     control: ControlStore
     outbox: Outbox
     rejected: Table
+    replayed: Table
     undelivered: Table
     audit: Table
     audit_outbox: Outbox
@@ -58,12 +59,17 @@ class ServiceState:
             control=ControlStore.at(spark, f"{folder}/control"),
             outbox=Outbox.at(spark, f"{folder}/outbox"),
             rejected=Table(spark, f"{folder}/rejected", rejections),
+            replayed=Table(spark, f"{folder}/replayed"),
             undelivered=Table(spark, f"{folder}/undelivered"),
             audit=audit_table(spark, f"{folder}/audit"),
             audit_outbox=Outbox.at(spark, f"{folder}/audit_outbox"),
             runs=run_log(spark, f"{folder}/runs"),
         )
 
+    def deliveries(self) -> DataFrame:
+        """The service's delivery log, audit results included, as the monitoring reports read it."""
+        return with_audit_results(self.outbox.attempts.read(), self.audit_outbox.attempts.read())
+
 
 @dataclass(frozen=True)
 class StatementService:
@@ -85,6 +91,9 @@ class StatementService:
     rules: StatementRules = STANDARD_RULES
     layout: PartnerLayout = STANDARD_LAYOUT
 
+    def __post_init__(self) -> None:
+        self.layout.check(self.rules)
+
     def context(self) -> RunContext:
         """The business date, the gate and the service's cursor as they are now."""
         return self.state.control.context(self.ledger["control_values"])
@@ -95,9 +104,7 @@ class StatementService:
         With ``any_day`` it also takes movements of other days, as is needed after a long stop.
         """
         with logged_run(self.state.runs, "refresh", self.clock) as run:
-            if not self.hours.holds(run.run_ts):
-                run.note = OUTSIDE_HOURS
-            elif context := self._begin(run):
+            if context := self._begin(run, self.hours):
                 self._deliver_increment(run, context, any_day)
         return run
 
@@ -109,9 +116,11 @@ class StatementService:
         batch = f"portfolio_{label}"
         with logged_run(self.state.runs, "portfolio", self.clock) as run:
             if context := self._begin(run):
-                tables = LoanTables.of(self.ledger)
-                tables = scope_open(tables) if loan_ids is None else scope_by_loan(tables, loan_ids)
-                statements = loan_statement(tables, context.business_date, self.rules)
+                if loan_ids is None:
+                    tables = LoanTables.of(self.ledger)
+                else:
+                    tables = LoanTables.scoped(self.ledger, loan_ids)
+                statements = loan_statement(scope_open(tables), context.business_date, self.rules)
                 self._deliver(run, statements, batch, version=batch)
         return self.state.outbox.attempts_of(batch)
 
@@ -131,20 +140,33 @@ class StatementService:
             failed = materialize(deliveries.undelivered_loans(log))
             if context:
                 scope = failed.select(F.col("object_key").alias("loan_id"))
-                tables = restrict_to_scope(LoanTables.of(self.ledger), scope)
+                tables = LoanTables.scoped(self.ledger, scope)
                 statements = loan_statement(tables, context.business_date, self.rules)
                 self._deliver(run, statements, batch, version=batch)
-            replayed = _with_new_outcomes(failed, outbox.attempts_of(batch))
+            outcomes = _with_new_outcomes(failed, outbox.attempts_of(batch))
+            replayed = self.state.replayed.replace(outcomes)
             self.state.undelivered.replace(replayed.where(~F.col("ok").eqNullSafe(True)))
         return replayed
 
-    def _begin(self, run: Run) -> RunContext | None:
-        """Finish what earlier runs left and return the context; nothing if the gate is closed."""
+    def _begin(self, run: Run, hours: ServiceHours | None = None) -> RunContext | None:
+        """Finish what earlier runs left, and return the context if new work may start.
+
+        Finishing can take hours, so the clock, the gate and the date are read again afterwards.
+        """
+        context = self._may_work(run, hours)
+        if context and self._empty_outbox(run):
+            return self._may_work(run, hours)
+        return context
+
+    def _may_work(self, run: Run, hours: ServiceHours | None) -> RunContext | None:
+        if hours and not hours.holds(self.clock()):
+            run.note = OUTSIDE_HOURS
+            return None
         context = self.context()
+        run.cursor_after = context.cursor
         if not context.gate_open:
             run.note = GATE_CLOSED
             return None
-        self._empty_outbox(run)
         return context
 
     def _deliver_increment(self, run: Run, context: RunContext, any_day: bool) -> None:
@@ -157,11 +179,12 @@ class StatementService:
             statements = increment.statements(self.ledger, self.rules)
             self._deliver(run, statements, increment.name, version=str(increment.hi))
         self.state.control.advance_cursor(self.ledger["control_values"], increment.hi)
+        run.cursor_after = increment.hi
 
     def _deliver(self, run: Run, statements: DataFrame, batch: str, version: str) -> None:
         """Store and send the statements, each with the idempotency key ``<loan id>:<version>``."""
         idempotency_key = F.concat_ws(":", "message_key", F.lit(version))
-        requests = json_messages(statement_layout(statements, run.run_ts, self.layout)).select(
+        requests = json_messages(statement_layout(statements, self.clock(), self.layout)).select(
             F.xxhash64(idempotency_key).alias("delivery_id"),
             F.lit(run.run_id).cast("long").alias("run_id"),
             F.col("message_key").cast("long").alias("object_key"),
@@ -171,19 +194,27 @@ class StatementService:
         self.state.outbox.put(batch, requests)
         self._empty_outbox(run)
 
-    def _empty_outbox(self, run: Run) -> None:
-        """Send and audit the unfinished batches. Listing a batch's rejections marks it finished."""
+    def _empty_outbox(self, run: Run) -> list[str]:
+        """Send, audit and return the unfinished batches. Listing its rejections finishes one."""
         state = self.state
         finished = set(state.rejected.batch_names())
-        for batch in state.outbox.requests.batch_names():
-            if batch in finished:
-                continue
+        unfinished = [name for name in state.outbox.requests.batch_names() if name not in finished]
+        for batch in unfinished:
             attempts = state.outbox.send(batch, self.sender, self.clock)
             if self.audit:
                 records = state.audit.append(deliveries.audit_records(attempts), batch)
-                forward_audit(records, batch, state.audit_outbox, self.audit_sender, self.clock)
+                run.unrecorded += self._forward(records, batch)
             state.rejected.append(deliveries.rejected_deliveries(attempts), batch)
             run.count(*deliveries.delivery_totals(attempts).first())
+        return unfinished
+
+    def _forward(self, records: DataFrame, batch: str) -> int:
+        """Send records to the audit service, if there is one; return how many it did not take."""
+        if self.audit_sender is None:
+            return 0
+        outbox = self.state.audit_outbox
+        answers = forward_audit(records, batch, outbox, self.audit_sender, self.clock)
+        return answers.where(~F.col("recorded")).count()
 
 
 def _with_new_outcomes(failed: DataFrame, attempts: DataFrame) -> DataFrame:

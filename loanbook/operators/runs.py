@@ -81,6 +81,30 @@ def failure_streaks(runs: DataFrame, alerts: AlertRules = STANDARD_ALERTS) -> Da
     )
 
 
+def poll_report(runs: DataFrame, alerts: AlertRules = STANDARD_ALERTS) -> DataFrame:
+    """The statement service's own run log with its failure streaks and alerts.
+
+    A run that never reached the ledger leaves the cursor where the runs before it did.
+    """
+    by_service = slice_hot_keys(runs, ["service_id"], ["run_id"])
+    return (
+        by_service.running(cursor=running_max(F.col("cursor_after")))
+        .rows.join(failure_streaks(runs, alerts), ["service_id", "run_id"])
+        .select(
+            F.col("run_ts").alias("poll_ts"),
+            "ok",
+            "processed",
+            "succeeded",
+            "failed",
+            "unrecorded",
+            F.col("cursor").alias("cursor_after"),
+            "fail_count",
+            "alert",
+            "failing_seconds",
+        )
+    )
+
+
 def service_outages(runs: DataFrame, longer_than: int = OUTAGE_SECONDS) -> DataFrame:
     """The gaps of more than ``longer_than`` seconds between a service's successful runs."""
     success = F.when(F.col("ok"), F.struct("run_ts", "run_id"))

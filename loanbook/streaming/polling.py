@@ -1,8 +1,9 @@
 """The statement service polling on a Spark trigger, so that it needs no outside scheduler."""
 
 import logging
+from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.jobs.service import StatementService
@@ -13,33 +14,45 @@ from loanbook.streaming.job import heartbeat
 logger = logging.getLogger(__name__)
 
 
-def start_polling(
-    service: StatementService,
-    every: int = POLL_SECONDS,
-    any_day: bool = False,
-    alerts: AlertRules = STANDARD_ALERTS,
-) -> StreamingQuery:
-    """Run the refresh cycle ``every`` so many seconds until the query is stopped.
+@dataclass
+class Poller:
+    """Runs refresh cycles and outlives their failures.
 
     A cycle that fails is recorded in the run log, and the next one takes up its work. The errors
-    of a long streak are logged only as often as ``alerts`` allows.
+    of a long streak are logged only as often as ``alerts`` allows, with how long it has lasted.
     """
-    fail_count = 0
 
-    def poll(beats: DataFrame, batch_id: int) -> None:
-        nonlocal fail_count
+    service: StatementService
+    any_day: bool = False
+    alerts: AlertRules = STANDARD_ALERTS
+    fail_count: int = field(default=0, init=False)
+    failing_since: datetime | None = field(default=None, init=False)
+
+    def poll(self) -> None:
+        now = self.service.clock()
         try:
-            logger.info("%s", service.refresh(any_day))
-            fail_count = 0
+            logger.info("%s", self.service.refresh(self.any_day))
+            self.fail_count, self.failing_since = 0, None
         except Exception:
-            fail_count += 1
-            if alerts.alerts_at(fail_count):
-                logger.exception("the refresh cycle has failed %d times in a row", fail_count)
+            self.fail_count += 1
+            self.failing_since = self.failing_since or now
+            if self.alerts.alerts_at(self.fail_count):
+                is_reminder = self.alerts.reminds_at(self.fail_count)
+                since = f", the first {now - self.failing_since} ago" if is_reminder else ""
+                logger.exception("refresh cycles failed in a row: %d%s", self.fail_count, since)
 
-    spark = service.ledger.spark
+
+def start_polling(
+    service: StatementService,
+    every: int = POLL_SECONDS,
+    any_day: bool = False,
+    alerts: AlertRules = STANDARD_ALERTS,
+) -> StreamingQuery:
+    """Let a ``Poller`` poll ``every`` so many seconds until the query is stopped."""
+    spark, poller = service.ledger.spark, Poller(service, any_day, alerts)
     return (
         heartbeat(spark)
-        .writeStream.foreachBatch(poll)
+        .writeStream.foreachBatch(lambda beats, batch_id: poller.poll())
         .option("checkpointLocation", new_work_folder(spark, "polling"))
         .trigger(processingTime=f"{every} seconds")
         .start()

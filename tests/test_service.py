@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,11 +18,12 @@ from loanbook.jobs.service import (
     ServiceState,
     StatementService,
 )
-from loanbook.operators.deliveries import delivery_summary
+from loanbook.operators.deliveries import audit_summary, delivery_summary
 from loanbook.operators.runs import failure_streaks
 from loanbook.plans.catalog import expand_sql
 from loanbook.plans.deliveries import queries
 from loanbook.plans.statements.queries import statement_messages
+from loanbook.rules import StatementRules
 from tests.helpers import assert_matches_sql, tuples, values, write_tables
 from tests.receivers import Recorder
 from tests.worked_ledger import EVENING, TODAY, control, loan, movement, worked_tables
@@ -117,6 +119,48 @@ def test_a_stopped_cycle_resumes_from_stored_state_alone(service, partner, outpu
     assert tuples(streaks, "run_id", "fail_count") == [(1, 1), (2, 2), (3, 0), (4, 0)]
 
 
+@pytest.mark.parametrize("note", [GATE_CLOSED, OUTSIDE_HOURS])
+def test_nothing_new_starts_if_the_day_ends_while_leftovers_are_sent(service, partner, note):
+    with pytest.raises(DrillStop):
+        replace(service, state=stopping_before_audit(service.state)).deliver_portfolio("first")
+    moments = [EVENING]
+
+    class Slow(StatementService):
+        def _empty_outbox(self, run):
+            if note == GATE_CLOSED:
+                write_tables(self.ledger.folder, control_values=control("S"))
+            else:
+                moments.append(EVENING + timedelta(hours=1))
+            return super()._empty_outbox(run)
+
+    run = Slow(**vars(service) | {"clock": lambda: moments[-1]}).refresh()
+    assert (run.note, run.processed) == (note, 1)
+    assert service.state.outbox.requests.batch_names() == ["portfolio_first"]
+    assert service.context().cursor == 10
+
+
+def test_refused_audit_records_are_counted(service):
+    moved = [movement(20, 108), movement(21, 109)]
+    write_tables(service.ledger.folder, loans=[loan(108), loan(109)], movements=moved)
+    run = replace(service, audit_sender=Sender(StandInAuditService(), 2)).refresh()
+    assert "1 not recorded" in str(run)
+    assert tuples(service.state.runs.read(), "unrecorded", "cursor_after") == [(1, 21)]
+    assert tuples(audit_summary(service.state.deliveries())) == [(run.run_id, 1, 1, 0)]
+
+
+def test_rules_that_the_layout_cannot_carry_are_refused(service):
+    with pytest.raises(ValueError, match="standard bands and months"):
+        replace(service, rules=StatementRules(months=24))
+
+
+def test_runs_leave_no_working_copies(spark, as_if_huge, service):
+    work = Path(spark.conf.get("spark.checkpoint.dir"), "loanbook")
+    before = set(work.glob("*"))
+    assert service.refresh().processed == 3
+    assert values(service.replay_failures(), "object_key") == [101]
+    assert set(work.glob("*")) == before
+
+
 def test_an_unreachable_ledger_fails_the_run_and_is_logged(service, tmp_path):
     missing = replace(service.ledger, folder=str(tmp_path / "missing"))
     with pytest.raises(AnalysisException):

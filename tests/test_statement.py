@@ -171,11 +171,20 @@ def test_the_layout_has_the_partners_fields(worked):
     now = datetime(2024, 6, 15, 9, 5, 7, 123456)
     sent = statement_layout(statements.portfolio_statements(worked), now, layout).first().asDict()
     assert len(sent) == 68
-    assert (next(iter(sent)), list(sent)[63], list(sent)[-1]) == (
-        "FolioActualizacion",
-        "PrestamoId",
-        "Curp",
-    )
+    months = " ".join(f"PagoMes{month:02d}" for month in range(19))
+    names = f"""
+        FolioActualizacion SistemaOriginaActividad UsuarioOriginaActividad FechaHoraCreaRegistro
+        NumeroPersonaElemento NumeroPersonaElementoEjemplo NivenAcumulado Segmento OrigenProducto
+        IdProducto Negocio Cuenta Serie NumeroTienda TipoCuenta GrupoTasa PlazoMaximo
+        IdentificadorEjemplo CuentaEjemplo SerieCuentaEjemplo NumeroSucursalEjemplo
+        TipoCuentaEjemplo EstatusCuenta LimiteCredito PorcentajeLimiteDisponible CapacidadPago
+        CapacidadDisponible CapacidadPagoProductoFinanciero CapacidadPagoPFUsado MotoParaDisponer
+        SaldoCuenta VencidoCapital VencidoCapital30Dias VencidoCapital60Dias VencidoCapital90Dias
+        VencidoCapitalMas90Dias SaldoInteresFinanciero InteresMoratorio DiasVencido {months}
+        NumeroTransaccion IdParcialidad FechaUltimoPagoCapital FechaUltimoPagoInteres
+        FechaPrimerIncumplimiento PrestamoId FolioArchivoMaestro FechaHoraDatos Rfc Curp
+    """
+    assert list(sent) == names.split()
     expected = {
         "SistemaOriginaActividad": "CORE",
         "OrigenProducto": "EJEMPLO",

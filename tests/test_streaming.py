@@ -2,7 +2,8 @@
 
 import time
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +11,29 @@ from pyspark.errors import StreamingQueryException
 from loanbook.delivery.sender import Sender
 from loanbook.delivery.standins import StandInPartner
 from loanbook.jobs.service import ServiceState, StatementService
+from loanbook.operators.runs import failure_streaks
 from loanbook.operators.scope import LoanTables, scope_by_loan
 from loanbook.operators.statement import loan_statement
 from loanbook.plans.catalog import plain_sql
+from loanbook.plans.deliveries.queries import refresh_cycle
+from loanbook.plans.statements.queries import incremental_statements
+from loanbook.plans.streams.queries import statement_stream, stream_failure_alerts
 from loanbook.streaming.alerts import FailureAlerts
-from loanbook.streaming.per_loan import LastPayments
-from loanbook.streaming.periods import ChangeWindows
-from loanbook.streaming.polling import start_polling
+from loanbook.streaming.per_loan import FollowedLedger, LastPayments, PartnerView
+from loanbook.streaming.periods import ChangeWindows, DeliveryConfirmation, EndpointHealth
+from loanbook.streaming.polling import Poller, start_polling
+from loanbook.streaming.replay import replay
 from loanbook.streaming.routing import MovementRouting
 from loanbook.streaming.statements import StatementStream
-from tests.helpers import assert_matches_sql, read_table, tuples, values, write_table, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    read_table,
+    settings,
+    tuples,
+    values,
+    write_table,
+    write_tables,
+)
 from tests.worked_ledger import EVENING, TOMORROW, YESTERDAY, control, loan, movement, worked_tables
 
 
@@ -47,9 +61,12 @@ def wait_until(condition, seconds=120):
     ("job_type", "result"),
     [
         (ChangeWindows, "stream_change_windows"),
+        (DeliveryConfirmation, "stream_delivery_confirmation"),
+        (EndpointHealth, "stream_endpoint_health"),
         (FailureAlerts, "stream_failure_alerts"),
         (LastPayments, "stream_last_payments"),
         (MovementRouting, "stream_movement_routing"),
+        (PartnerView, "stream_partner_view"),
     ],
 )
 def test_a_batch_repeated_after_a_crash_counts_once(
@@ -60,14 +77,17 @@ def test_a_batch_repeated_after_a_crash_counts_once(
             super().store(batch, batch_id)
             raise OSError("lost before the checkpoint")
 
-    (table,) = job_type.inputs
-    rows = sorted(read_table(awkward_data, table), key=lambda row: row.get("run_id", 0))
-    arrive(inbox, table, rows[:130])
+    def release(start, end):
+        for table in job_type.inputs:
+            rows = sorted(read_table(awkward_data, table), key=lambda row: row.get("run_id", 0))
+            arrive(inbox, table, rows[start:end])
+
+    release(0, 130)
     catch_up(job_type(spark, output), inbox)
-    arrive(inbox, table, rows[130:190])
+    release(130, 190)
     with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
         catch_up(Crashing(spark, output), inbox)
-    arrive(inbox, table, rows[190:])
+    release(190, None)
     catch_up(job_type(spark, output), inbox)
     assert_matches_sql(job_type(spark, output).result(), awkward_data, plain_sql(result))
 
@@ -82,6 +102,65 @@ def test_a_late_row_rewrites_only_its_own_period(spark, inbox, output):
     assert tuples(job.summaries.read_batches(job.summaries.batch_names()[-1:])) == [(old, 2, 1, 3)]
 
 
+@pytest.mark.parametrize("job_type", [ChangeWindows, DeliveryConfirmation, EndpointHealth])
+def test_a_late_row_reads_only_the_facts_of_its_own_date(spark, inbox, output, job_type):
+    def release(*days):
+        moments = list(enumerate((datetime(2024, 6, day, 9) for day in days), start=10 * len(days)))
+        sent = [{"delivery_id": n, "status_code": 200, "finished_at": at} for n, at in moments]
+        arrive(inbox, "movements", [movement(n, 101, posted_at=at) for n, at in moments])
+        arrive(inbox, "deliveries", [row | {"object_key": 101} for row in sent])
+        catch_up(job_type(spark, output), inbox)
+
+    release(1, 2)
+    other_date = next(Path(output, "facts", "period_date=2024-06-02").rglob("*.parquet"))
+    # Corrupted on purpose, so that any attempt to read it would fail.
+    other_date.write_bytes(b"not Parquet")
+    release(1)
+    result = job_type(spark, output).result()
+    (count,) = {"movements", "confirmed", "processed"}.intersection(result.columns)
+    assert values(result, count) == [1, 2]
+
+
+def test_alerts_do_not_depend_on_the_size_of_a_batch(spark, awkward_data, tmp_path):
+    runs = spark.read.parquet(f"{awkward_data}/service_runs.parquet")
+    runs.repartition(5).write.parquet(f"{tmp_path}/service_runs.parquet")
+    with settings(spark, {"spark.loanbook.maxBytesPerBatch": "1"}):
+        alerts = stream_failure_alerts(spark, str(tmp_path))
+    expected = failure_streaks(runs).where("alert")
+    assert tuples(alerts, "run_id", "fail_count") == tuples(expected, "run_id", "fail_count") != []
+
+
+def test_a_run_that_arrives_out_of_order_stops_the_alerts(spark, inbox, output):
+    arrive(inbox, "service_runs", [{"run_id": 5, "service_id": 1, "ok": False}])
+    catch_up(FailureAlerts(spark, output), inbox)
+    arrive(inbox, "service_runs", [{"run_id": 4, "service_id": 1, "ok": False}])
+    with pytest.raises(StreamingQueryException, match="run 4 of service 1 arrived after run 5"):
+        catch_up(FailureAlerts(spark, output), inbox)
+    assert values(FailureAlerts(spark, output).result(), "run_id") == [5]
+
+
+def test_a_replay_refuses_a_used_folder(worked, output):
+    replay(MovementRouting(worked.spark, output), worked, batches=1)
+    with pytest.raises(FileExistsError, match="new folder"):
+        replay(MovementRouting(worked.spark, output), worked)
+
+
+@pytest.mark.parametrize("query", [incremental_statements, refresh_cycle, statement_stream])
+def test_with_an_inbox_the_payments_table_is_never_read(worked, inbox, query):
+    expected = tuples(query(worked.spark, worked.folder))
+    arrive(inbox, "payments", worked_tables()["payments"])
+    # Corrupted on purpose, so that any attempt to read it would fail.
+    Path(worked.path("payments")).write_bytes(b"not Parquet")
+    assert tuples(query(worked.spark, worked.folder, payments_inbox=str(inbox))) == expected != []
+
+
+def test_followed_payments_catch_up_before_each_use(worked, inbox, output):
+    ledger = FollowedLedger(worked, str(inbox), output)
+    for lines, line in enumerate(worked_tables()["payments"][:2], start=1):
+        arrive(inbox, "payments", [line])
+        assert values(LoanTables.of(ledger).payment_activity, "payment_lines") == [lines]
+
+
 def test_statements_can_take_their_payment_dates_from_the_stream(worked, inbox, output):
     job, tables = LastPayments(worked.spark, output), LoanTables.of(worked)
     arrive(inbox, "payments", worked_tables()["payments"])
@@ -157,3 +236,15 @@ def test_polling_goes_on_after_a_failed_cycle(worked, output, tmp_path):
     runs = tuples(state.runs.read(), "run_id", "ok", "processed")
     assert runs[0] == (1, False, 0)
     assert sum(processed for _, _, processed in runs) == 3
+
+
+def test_a_reminder_says_how_long_the_streak_has_lasted(worked, output, caplog):
+    ledger = replace(worked, folder=f"{output}/absent")
+    state = ServiceState.at(worked.spark, output)
+    poller = Poller(StatementService(ledger, state, Sender(StandInPartner()), lambda: now))
+    for poll in range(21):
+        now = datetime(2024, 6, 15, 9) + poll * timedelta(minutes=3)
+        poller.poll()
+    alerts = [record.getMessage() for record in caplog.records if "polling" in record.name]
+    assert len(alerts) == 10
+    assert alerts[-1] == "refresh cycles failed in a row: 20, the first 0:57:00 ago"
