@@ -1,11 +1,11 @@
 """Jobs that store a report: the ordered schedule, month-end snapshots and the quarantines."""
 
+from calendar import monthrange
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.dates import day, month_start
 from loanbook.operators.aging import aging_by_band
 from loanbook.operators.arrears import month_end_arrears
 from loanbook.operators.dues import monthly_dues
@@ -15,7 +15,12 @@ from loanbook.operators.scope import LoanTables
 from loanbook.rules import STANDARD_RULES, StatementRules
 from loanbook.scaling.numbering import number_rows
 from loanbook.sources.ledger import Ledger
-from loanbook.sources.tables import Table
+from loanbook.sources.schemas import DATE, INT, LONG, SUM, columns
+from loanbook.sources.tables import DatedTable, Table
+
+MONTH_ENDS = columns(
+    loan_id=LONG, month_end=DATE, balance=SUM, arrears=SUM, days_late=INT, band_id=INT
+)
 
 
 def export_schedule(
@@ -40,19 +45,23 @@ def export_schedule(
     return export.replace(number_rows(lines, ["loan_id", "section", "bucket_no"], "line_no"))
 
 
+def month_end_table(spark: SparkSession, folder: str) -> DatedTable:
+    """The stored arrears snapshots, with a subfolder per month."""
+    return DatedTable(spark, folder, MONTH_ENDS, "month_end")
+
+
 def store_month_ends(ledger: Ledger, first: date, last: date, folder: str) -> DataFrame:
     """Store and return the arrears snapshots of a span of months, replacing any stored for them.
 
-    New months are only appended. Restating stored ones rewrites the table.
+    No other month is read or written.
     """
     snapshots = month_end_arrears(
         ledger["loans"], ledger["installments"], ledger["payments"], first, last
     )
-    table = Table(ledger.spark, folder, snapshots.schema)
-    in_span = F.col("month_end").between(month_start(first), F.last_day(day(last)))
-    if table.read().where(in_span).isEmpty():
-        return table.append(snapshots)
-    return table.replace(table.read().where(~in_span).union(snapshots)).where(in_span)
+    table = month_end_table(ledger.spark, folder)
+    span = first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1])
+    table.replace_between(snapshots, *span)
+    return table.read().where(F.col("month_end").between(*span))
 
 
 def check_ledger(ledger: Ledger, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from loanbook.operators.payments import payment_activity, with_last_payment_date
 from loanbook.operators.profile import BALANCE_COLUMNS, with_balances
 from loanbook.operators.statement import with_schedule_figures
 from loanbook.rules import STANDARD_RULES, StatementRules
-from loanbook.scaling.joins import null_safe_join
+from loanbook.scaling.joins import IdSet, null_safe_join
+from loanbook.sources.folders import materialize
 
 AT_RISK_DAYS = (30, 60, 90)
 WORKLIST_LENGTH = 5
@@ -146,19 +147,20 @@ def collections_worklist(
     """Each branch's delinquent open loans with the most past-due principal.
 
     Spark applies the rank limit within every task before the shuffle, so a huge branch sends only
-    ``per_branch`` rows per task.
+    ``per_branch`` rows per task. Only the payments of the listed loans are aggregated.
     """
     owing = open_portfolio(loans).where(F.col("past_due_principal") > 0)
     by_urgency = Window.partitionBy("branch_id").orderBy(
         F.desc("past_due_principal"), F.desc("days_past_due"), "loan_id"
     )
-    listed = (
+    listed = materialize(
         with_days_past_due(owing, installments, as_of)
         .where(F.col("days_past_due") > 0)
         .withColumn("list_rank", F.row_number().over(by_urgency))
         .where(F.col("list_rank") <= per_branch)
     )
-    return with_last_payment_dates(listed, payment_activity(payments)).select(
+    activity = payment_activity(IdSet.of(listed, "loan_id").pick(payments))
+    return with_last_payment_dates(listed, activity).select(
         "loan_id",
         "branch_id",
         "list_rank",

@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
-from loanbook.jobs.exports import check_ledger, export_schedule, store_month_ends
+from loanbook.jobs.exports import check_ledger, export_schedule, month_end_table, store_month_ends
 from loanbook.sources.ledger import ParquetLedger
 from loanbook.sources.tables import Table
 from tests.helpers import tuples, values, write_tables
@@ -25,7 +25,7 @@ def test_schedule_files_hold_the_lines_in_order(spark, as_if_huge, awkward_data,
 
 def test_month_end_snapshots_replace_only_their_own_months(worked, output):
     march, april, may = date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31)
-    stored = Table(worked.spark, output)
+    stored = month_end_table(worked.spark, output)
     store_month_ends(worked, march, april, output)
     assert tuples(stored.read()) == [(101, march, 1510, 650, 15, 1), (101, april, 1510, 650, 45, 2)]
 
@@ -42,6 +42,16 @@ def test_month_end_snapshots_replace_only_their_own_months(worked, output):
     assert values(stored.read(), "month_end") == [march, april]
 
 
+def test_restating_a_month_writes_no_other(worked, output):
+    april = date(2024, 4, 30)
+    store_month_ends(worked, date(2024, 3, 31), date(2024, 5, 31), output)
+    before = set(Path(output).rglob("*.parquet"))
+    assert values(store_month_ends(worked, april, april, output), "month_end") == [april]
+    (written,) = set(Path(output).rglob("*.parquet")) - before
+    assert "month_end=2024-04-30" in written.parts
+    assert month_end_table(worked.spark, output).read().count() == 3
+
+
 def test_offending_rows_are_quarantined_whole_with_their_rule(worked, output):
     stray = payment(999, TODAY, interest_late="1.50")
     write_tables(worked.folder, payments=[stray, stray, payment(None, None)])

@@ -76,3 +76,10 @@ def test_the_worklist_is_cut_short_before_its_shuffle(spark, sample_data):
 
 def test_documents_are_parsed_once(spark, sample_data):
     assert final_plan(QUERIES["partner_drift"](spark, sample_data)).count("from_json(") == 1
+
+
+def test_the_worklist_narrows_payments_before_it_aggregates_them(spark, as_if_huge, sample_data):
+    plan = final_plan(QUERIES["collections_worklist"](spark, sample_data))
+    below_aggregation = plan.rpartition("partial_max")[2]
+    assert "LeftSemi" in below_aggregation
+    assert scans(below_aggregation, "payments")
