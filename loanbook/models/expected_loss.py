@@ -19,7 +19,7 @@ from loanbook.models.features import (
     behaviour_features,
     term_features,
 )
-from loanbook.operators.arrears import month_end_arrears
+from loanbook.operators.arrears import monthly_arrears_until
 from loanbook.operators.portfolio import open_portfolio
 from loanbook.rules import AGING_BANDS
 from loanbook.scaling.joins import null_safe_join
@@ -38,8 +38,9 @@ CAUTIOUS_FACTORS = {"usual_chance": 0.5, "exposure_share": 1.0, "loss_given_defa
 
 
 def expected_loss_forecast(ledger: Ledger, first: date, as_of: date, folder: str) -> DataFrame:
-    """Learn from the month ends since ``first``, and give one row per open loan.
+    """Learn from monthly snapshots since ``first``, and give one row per open loan.
 
+    Snapshots lie whole months before ``as_of``, so the one that is scored is like those learned.
     A loan without a repayment history gets its product's usual chance of default. The model,
     its quality on held-out loans and the ``factors`` per product are stored under ``folder``.
     """
@@ -82,7 +83,7 @@ def loss_examples(ledger: Ledger, first: date, as_of: date) -> DataFrame:
     )
     written_off = (F.col("written_off_on") <= F.col("month_end")).eqNullSafe(True)
     snapshots = (
-        month_end_arrears(loans, ledger["installments"], ledger["payments"], first, as_of)
+        monthly_arrears_until(loans, ledger["installments"], ledger["payments"], first, as_of)
         .join(write_offs, "loan_id", "left")
         .withColumn("in_default", (F.col("band_id") == AGING_BANDS[-1].band_id) | written_off)
     )
@@ -94,7 +95,7 @@ def loss_examples(ledger: Ledger, first: date, as_of: date) -> DataFrame:
     a_year_on = or_zero(F.max(balance).over(by_month.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)))
     enters_default = in_default & ~F.lag(in_default, default=False).over(by_month)
 
-    observed = F.last_day(F.add_months("month_end", HORIZON_MONTHS)) <= day(as_of)
+    observed = months_apart("month_end", day(as_of)) >= HORIZON_MONTHS
     at_risk = observed & ~in_default
     held_out = F.xxhash64("loan_id") / 2.0**64 + 0.5 < HELD_OUT_SHARE
     fate = {

@@ -5,7 +5,7 @@ was scheduled and what was paid, by sorting them into one sequence rather than p
 Payments are added up per day first, so a loan's rows in a window are bounded by the calendar.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from loanbook.scaling.slices import running_sum, slice_hot_keys
 
 # The order of events on one day: a snapshot sees that day's payments but not that day's dues.
 _PAYMENT, _SNAPSHOT, _INSTALLMENT = range(3)
+_LAST_DAY = 31
 
 
 def payment_allocation(installments: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -75,10 +76,32 @@ def month_end_arrears(
     The month ends run from the month of ``first`` to ``last``. If ``last`` falls within a month,
     the final snapshot is taken on that day.
     """
+    return _snapshots(loans, installments, payments, first, last, _LAST_DAY)
+
+
+def monthly_arrears_until(
+    loans: DataFrame, installments: DataFrame, payments: DataFrame, first: date, last: date
+) -> DataFrame:
+    """As ``month_end_arrears``, for months that end on the same day of the month as ``last``.
+
+    The final snapshot then covers a whole month, like all those before it.
+    """
+    closing_day = _LAST_DAY if (last + timedelta(days=1)).day == 1 else last.day
+    return _snapshots(loans, installments, payments, first, last, closing_day)
+
+
+def _snapshots(
+    loans: DataFrame,
+    installments: DataFrame,
+    payments: DataFrame,
+    first: date,
+    last: date,
+    closing_day: int,
+) -> DataFrame:
     events = (
-        _payment_events(payments, last)
+        _payment_events(payments, last, closing_day)
         .unionByName(_installment_events(installments))
-        .unionByName(_snapshot_events(loans, first, last), allowMissingColumns=True)
+        .unionByName(_snapshot_events(loans, first, last, closing_day), allowMissingColumns=True)
     )
     kind, cents = F.col("kind"), F.col("cents")
     scheduled = F.sum(F.when(kind == _INSTALLMENT, cents).otherwise(0))
@@ -124,11 +147,19 @@ def _principal_payments(payments: DataFrame, until: date) -> DataFrame:
     return lines.select("loan_id", "paid_date", paid.alias("paid"))
 
 
-def _payment_events(payments: DataFrame, last: date) -> DataFrame:
+def _closing_date(since: Column, closing_day: int, months_later: Column | int = 0) -> Column:
+    """The first closing on or after a date, or a later one. A short month closes at its end."""
+    rolls_over = (F.dayofmonth(since) > closing_day).cast("int")
+    month = F.add_months(F.trunc(since, "month"), rolls_over + months_later)
+    return F.least(F.date_add(month, closing_day - 1), F.last_day(month))
+
+
+def _payment_events(payments: DataFrame, last: date, closing_day: int) -> DataFrame:
     """Cents paid per loan and month, dated at the month's snapshot."""
+    snapshot_day = F.least(_closing_date(F.col("paid_date"), closing_day), day(last))
     return (
         _principal_payments(payments, last)
-        .groupBy("loan_id", F.least(F.last_day("paid_date"), day(last)).alias("day"))
+        .groupBy("loan_id", snapshot_day.alias("day"))
         .agg(F.sum("paid").alias("cents"), F.lit(_PAYMENT).alias("kind"))
     )
 
@@ -140,11 +171,12 @@ def _installment_events(installments: DataFrame) -> DataFrame:
     return schedule.withColumn("kind", F.lit(_INSTALLMENT))
 
 
-def _snapshot_events(loans: DataFrame, first: date, last: date) -> DataFrame:
+def _snapshot_events(loans: DataFrame, first: date, last: date, closing_day: int) -> DataFrame:
     start = F.greatest("start_date", day(first))
     started = loans.dropna(subset="start_date").where(is_not_cancelled() & (start <= day(last)))
-    month_no = F.explode(F.sequence(F.lit(0), months_apart(start, day(last))))
-    snapshot_day = F.least(F.last_day(F.add_months(start, "month_no")), day(last))
+    later_months = months_apart(_closing_date(start, closing_day), day(last))
+    month_no = F.explode(F.sequence(F.lit(0), later_months))
+    snapshot_day = F.least(_closing_date(start, closing_day, F.col("month_no")), day(last))
     return started.withColumn("month_no", month_no).select(
         "loan_id", snapshot_day.alias("day"), F.lit(_SNAPSHOT).alias("kind")
     )

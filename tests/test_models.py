@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook.models import arrears_cure, default_risk, expected_loss
 from loanbook.models.classifier import learn_and_score, score, stored_model
+from loanbook.models.features import BEHAVIOUR_FEATURES
 from loanbook.models.segments import HABITS
 from loanbook.operators.arrears import month_end_arrears
 from loanbook.plans.catalog import expand_sql
@@ -173,7 +174,8 @@ def test_loss_examples_follow_a_loan_into_default_and_recovery(worked):
         payments=[payment(1, paid, principal_regular="200") for paid in (due, date(2023, 6, 30))],
         movements=[movement(1, 2, date(2023, 2, 1), kind="write_off")],
     )
-    examples = expected_loss.loss_examples(worked, FIRST_MONTH_END, TODAY)
+    last = date(2024, 5, 31)
+    examples = expected_loss.loss_examples(worked, FIRST_MONTH_END, last)
     fates = tuples(examples, "loan_id", "month_end", "defaults", "still_owed", "unrecovered")
     fate = {row[:2]: row[2:] for row in fates}
     assert fate[1, date(2022, 1, 31)] == (True, 0.8, None)
@@ -181,7 +183,21 @@ def test_loss_examples_follow_a_loan_into_default_and_recovery(worked):
     assert fate[2, date(2022, 1, 31)] == (False, None, None)
     assert fate[2, date(2022, 2, 28)] == (True, 1.0, None)
     assert fate[2, date(2023, 2, 28)] == (None, None, 1.0)
-    assert fate[1, date(2022, 7, 31)] == fate[2, TODAY] == (None, None, None)
+    assert fate[1, date(2022, 7, 31)] == fate[2, last] == (None, None, None)
+
+
+def test_punctual_loans_look_alike_mid_month_whatever_their_due_day(worked):
+    dues = [(day, month, date(2024, month, day)) for day in (10, 25) for month in range(2, 12)]
+    write_tables(
+        worked.folder,
+        loans=[loan(day, start_date=date(2024, 1, 20)) for day in (10, 25)],
+        installments=[installment(*due, scheduled_principal="100") for due in dues],
+        payments=[payment(n, due, principal_regular="100") for n, _, due in dues if due <= TODAY],
+    )
+    examples = expected_loss.loss_examples(worked, FIRST_MONTH_END, TODAY)
+    assert set(values(examples, "month_end")) == {date(2024, month, 15) for month in range(2, 7)}
+    early, late = examples.where(f"month_end = '{TODAY}'").select(*BEHAVIOUR_FEATURES).collect()
+    assert early == late and early.paid_this_month
 
 
 @pytest.mark.parametrize("ledger", ["large_sample_data", "awkward_data"])
