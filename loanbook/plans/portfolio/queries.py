@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.jobs.exports import store_month_ends
-from loanbook.operators import arrears, identity, portfolio, sketches
+from loanbook.operators import arrears, closing, identity, portfolio, sketches
 from loanbook.operators import roll_rates as rolls
 from loanbook.plans.defaults import AS_OF, FIRST_MONTH_END, LAST_MONTH_END
 from loanbook.sources.folders import new_work_folder
@@ -18,6 +18,12 @@ def portfolio_aging_report(spark: SparkSession, data: str, as_of: date = AS_OF)
     return portfolio.portfolio_aging_report(ledger["loans"], ledger["installments"], as_of)
 
 
+def ledger_roll_forward(spark: SparkSession, data: str) -> DataFrame:
+    """Per product and month, the way from opening to closing balance, and the net credit loss."""
+    ledger = ParquetLedger(spark, data)
+    return closing.roll_forward(ledger["movements"], ledger["recoveries"], ledger["loans"])
+
+
 def portfolio_at_risk(spark: SparkSession, data: str, as_of: date = AS_OF) -> DataFrame:
     """Per product, the share of open principal that is over 30, 60 and 90 days past due."""
     ledger = ParquetLedger(spark, data)
