@@ -1,4 +1,4 @@
-"""The pieces of a SentencePiece model, and all the ways in which they can spell a batch of texts."""
+"""The pieces of a SentencePiece model, and all the ways in which they spell a batch of texts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -140,7 +140,11 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Dashes mean year, month, day; dots day, month, year; and slashes month, day, year."""
+    """Dashes mean year, month, day; dots day, month, year; and slashes month, day, year.
+
+    A slashed date that can only be read day first must stay one. It is permuted among such dates,
+    and so is not linked with other spellings of the same day.
+    """
     separator = next(symbol for symbol in value if symbol not in digits)
     fields = {"-": "Ymd", ".": "dmY", "/": "mdY"}[separator]
     parts = dict(zip(fields, map(int, value.split(separator)), strict=True))

@@ -91,7 +91,8 @@ def score_quality(
         log_odds = classes[1].log_density() - classes[0].log_density()
     else:
         log_odds = F.lit(sum((np.inf if label else -np.inf for label in classes), 0.0))
-    return features.withColumn("log_odds", log_odds).withColumn("score", logistic(F.col("log_odds")))
+    scored = features.withColumn("log_odds", log_odds)
+    return scored.withColumn("score", logistic(F.col("log_odds")))
 
 
 def fit_classes(labelled: DataFrame, pooling: float, shrinkage: float) -> dict[int, Gaussian]:

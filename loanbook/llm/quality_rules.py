@@ -147,7 +147,7 @@ def _surplus(values: Column) -> Column:
 
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+    return F.transform(firsts, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, REPEAT_WINDOW)))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -1,7 +1,7 @@
 """Each operator applied to a corpus folder, with the parameters used in production.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. The ``sql`` module
-beside this one states some of the results in plain SQL, which the tests compare them with.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. The ``sql``
+module beside this one states some of the results in plain SQL, which the tests compare them with.
 """
 
 import pyarrow as pa

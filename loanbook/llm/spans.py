@@ -20,6 +20,7 @@ TEXT_KEY = ["rank", "text_hash"]
 _LAST_RANK = 2**63 - 1
 _END_OF_TEXT = 2**31 - 1
 _CHUNK_BYTES = 4 << 20
+_CUT = "doc_id long, n_units long, removed array<struct<start:long,end:long>>, kept binary"
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,7 @@ class Corpus:
         return (
             self.texts.join(stored(per_text), TEXT_KEY, "left")
             .select("doc_id", "text", "bounds")
-            .mapInArrow(
-                partial(_cut_texts, unit_starts, window),
-                "doc_id long, n_units long, removed array<struct<start:long,end:long>>, kept binary",
-            )
+            .mapInArrow(partial(_cut_texts, unit_starts, window), _CUT)
         )
 
 

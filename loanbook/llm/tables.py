@@ -26,5 +26,5 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's secret. Without one, a trial run gets a public key and a warning."""
     secret = spark.conf.get(PSEUDONYM_SECRET, None)
     if not secret:
-        warnings.warn(f"{PSEUDONYM_SECRET} is unset: anyone can undo these pseudonyms", stacklevel=2)
+        warnings.warn(f"{PSEUDONYM_SECRET} is unset: anyone can undo the pseudonyms", stacklevel=2)
     return (secret or _PUBLIC_EXAMPLE_KEY).encode()
