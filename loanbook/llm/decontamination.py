@@ -7,54 +7,25 @@ joined, each hit is extended to the whole benchmark window around it and compare
 and the confirmed windows merge into maximal spans.
 """
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.documents import IDENTITY, drop_documents, identified, let, lower_ascii, matches
+from loanbook.llm.documents import IDENTITY, drop_documents, identified, lower_ascii, matches
 from loanbook.llm.spans import span_total
 from loanbook.llm.steps import broadcast_if_small, stored
 from loanbook.scaling.joins import null_safe_join
 from loanbook.sources.folders import temporary_work_folder
 
 # ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 _SPANS = "array<struct<start:int,end:int>>"
 _PLACE_BITS = 30
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
-@dataclass(frozen=True)
-class Winnowing:
-    """Fingerprints that find every shared span of ``guarantee`` words.
-
-    A mark is one integer, with a gram's hash in the high bits and its place in the low bits, so
-    that the smallest mark is the leftmost gram with the smallest hash.
-    """
-
-    guarantee: int
-
-    @property
-    def gram(self) -> int:
-        return self.guarantee // 2 + 1
-
-    def marks(self, words: Column) -> Column:
-        """The distinct marks that the sliding window selects; none if there are too few words."""
-        width = self.guarantee - self.gram + 1
-
-        def mark(_: Column, at: Column) -> Column:
-            digest = F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, self.gram)))
-            return digest.bitwiseAND(~_PLACE_MASK).bitwiseOR(at)
-
-        def select(grams: Column) -> Column:
-            firsts = _places(grams, width)
-            return F.transform(firsts, lambda _, at: F.array_min(F.slice(grams, at + 1, width)))
-
-        return F.array_distinct(let(F.transform(_places(words, self.gram), mark), select))
-
-
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """One row for each distinct document in which a window of a benchmark item occurs.
 
@@ -128,16 +99,41 @@ def _words() -> Column:
     return matches(lower_ascii("text"), WORD)
 
 
-def _places(values: Column, width: int) -> Column:
-    """One element for each place at which ``width`` consecutive values start."""
-    return F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
+def _gram_length(guarantee: int) -> int:
+    return guarantee // 2 + 1
+
 
+def _with_marks(rows: DataFrame, guarantees: list[int]) -> DataFrame:
+    """Add a mark for each gram of ``words`` in the span at place ``at``, and for the one before.
 
-def _fingerprint_and_place(mark: Column, place: str) -> list[Column]:
-    return [
-        F.shiftright(mark, _PLACE_BITS).alias("fingerprint"),
-        mark.bitwiseAND(_PLACE_MASK).cast("int").alias(place),
-    ]
+    A mark has the gram's hash in its high bits and its place in the low ones, so that a tie goes to
+    the leftmost gram. One row per place and one column per gram keep all of this in generated code,
+    where a lambda over the array would be interpreted.
+    """
+    at, marks = F.col("at"), {}
+    hashes = {f"hash{n}": F.xxhash64(F.get("words", at + n)) for n in range(-1, max(guarantees))}
+    for guarantee in guarantees:
+        gram = _gram_length(guarantee)
+        for start in range(-1, guarantee - gram + 1):
+            terms = (F.shiftleft(f"hash{start + word}", word) for word in range(gram))
+            digest = reduce(lambda a, b: a.bitwiseXOR(b), terms).bitwiseAND(~_PLACE_MASK)
+            marks[f"mark{guarantee}_{start}"] = digest.bitwiseOR(at + start)
+    return rows.withColumns(hashes).withColumns(marks)
+
+
+def _selected_mark(guarantee: int, first: int = 0) -> Column:
+    """The smallest mark among ``guarantee`` words that begin ``first`` words after ``at``."""
+    starts = range(first, first + guarantee - _gram_length(guarantee) + 1)
+    marks = [F.col(f"mark{guarantee}_{start}") for start in starts]
+    return F.least(*marks) if len(marks) > 1 else marks[0]
+
+
+def _fingerprint() -> Column:
+    return F.shiftright("mark", _PLACE_BITS).alias("fingerprint")
+
+
+def _place() -> Column:
+    return F.col("mark").bitwiseAND(_PLACE_MASK).cast("int")
 
 
 def _index_benchmark(benchmark: DataFrame, window: int) -> DataFrame:
@@ -146,23 +142,20 @@ def _index_benchmark(benchmark: DataFrame, window: int) -> DataFrame:
     A shorter item is winnowed at the largest power of two that it reaches, so documents need few
     sets of fingerprints however many lengths there are.
     """
-
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda at: F.slice(words, at, window)))
-
-    length = F.size("words")
+    length = F.least(F.size("words"), F.lit(window))
+    starts = F.when(length > 0, F.sequence(F.lit(0), F.size("words") - length))
     levels = [window, *(1 << power for power in reversed(range(window.bit_length())))]
-    guarantee = F.coalesce(*(F.when(length >= level, level) for level in levels))
-    mark = F.coalesce(*(F.get(Winnowing(level).marks(F.col("words")), 0) for level in levels))
     return (
-        benchmark.select("item_id", F.explode(let(_words(), windows)).alias("words"))
-        .withColumn("mark", mark)
+        benchmark.select("item_id", _words().alias("words"))
+        .withColumn("at", F.explode(starts))
+        .transform(_with_marks, levels)
+        .withColumn("mark", F.coalesce(*(F.when(length >= n, _selected_mark(n)) for n in levels)))
         .select(
-            *_fingerprint_and_place(F.col("mark"), "lead"),
-            guarantee.alias("guarantee"),
+            _fingerprint(),
+            (_place() - F.col("at")).alias("lead"),
+            F.coalesce(*(F.when(length >= n, n) for n in levels)).alias("guarantee"),
             length.alias("length"),
-            F.concat_ws(" ", "words").alias("passage"),
+            F.concat_ws(" ", F.slice("words", F.col("at") + 1, window)).alias("passage"),
             "item_id",
         )
         .distinct()
@@ -171,21 +164,31 @@ def _index_benchmark(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _document_fingerprints(docs: DataFrame, guarantees: list[int], window: int) -> DataFrame:
     """Each selected fingerprint with its ``place`` and the words that a hit could extend over."""
-    marks = F.concat(*(Winnowing(level).marks(F.col("words")) for level in guarantees))
-    context_start = F.greatest(F.col("place") - window + 1, F.lit(0))
+    at = F.col("at")
+
+    def newly_selected(guarantee: int) -> Column:
+        mark = _selected_mark(guarantee)
+        is_new = (mark != _selected_mark(guarantee, -1)) | (at == 0)
+        return F.when(is_new & (at + guarantee <= F.size("words")), mark)
+
+    context_start = F.greatest(_place() - window + 1, F.lit(0))
+    # As a plain projection, hashing the whole text would be deferred into the loop over its words.
+    once_per_text = F.inline(F.array(F.struct(*IDENTITY, _words().alias("words"))))
     return (
         identified(docs)
-        .select(*IDENTITY, _words().alias("words"))
-        .select("*", F.explode(marks).alias("mark"))
-        .select(*IDENTITY, "words", *_fingerprint_and_place(F.col("mark"), "place"))
-        .withColumns(
-            {
-                "n_words": F.size("words").cast("long"),
-                "context_start": context_start,
-                "context": F.slice("words", context_start + 1, 2 * window - 1),
-            }
+        .select(once_per_text)
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .transform(_with_marks, guarantees)
+        .withColumn("mark", F.stack(F.lit(len(guarantees)), *map(newly_selected, guarantees)))
+        .where(F.col("mark").isNotNull())
+        .select(
+            *IDENTITY,
+            F.size("words").cast("long").alias("n_words"),
+            _fingerprint(),
+            _place().alias("place"),
+            context_start.alias("context_start"),
+            F.slice("words", context_start + 1, 2 * window - 1).alias("context"),
         )
-        .drop("words")
     )
 
 
