@@ -122,11 +122,12 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 def _phone(value: str, cipher: Feistel) -> str | None:
     number = _digits_of(value)
     if value.startswith("+") and not number.startswith("1"):
-        kept, alphabets = number[:2], [digits] * (len(number) - 2)
-        tweak = f"phone{kept}"
+        kept, alphabets, tweak = number[:2], [digits] * (len(number) - 2), f"phone{number[:2]}"
     else:
-        kept, alphabets = number[:-10], [digits[2:], digits, digits] * 2 + [digits] * 4
-        tweak = "phone1"
+        kept, alphabets, tweak = number[:-10], [digits] * 10, "phone1"
+        # A North American area code or exchange can be dialled only if it starts with 2 to 9.
+        for place in (-10, -7):
+            alphabets[place] = digits[:2] if number[place] in digits[:2] else digits[2:]
     permuted = cipher.permute_symbols(number[len(kept) :], alphabets, tweak)
     return _with_digits(value, [*kept, *permuted])
 
@@ -184,8 +185,8 @@ _FORMATS = {
     ),
     "ip_address": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-        r"|\+1[ .-]?[2-9]\d\d[2-9]\d{6}"
+        r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+        r"|\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
         r"|\+[2-9](?:[ .-]?\d){7,14}",
         _phone,
     ),

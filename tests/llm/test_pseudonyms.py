@@ -21,6 +21,7 @@ VALID = {
     "BE68 5390 0754 7034": "iban",
     "219-09-9999": "ssn",
     "+1 (212) 555-0142": "phone",
+    "+1 (012) 555-0142": "phone",
     "212.555.0142": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip_address",
