@@ -137,28 +137,35 @@ def credit_line_usage(credit_lines: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def collections_worklist(
-    loans: DataFrame,
-    installments: DataFrame,
-    payments: DataFrame,
-    as_of: date,
-    per_branch: int = WORKLIST_LENGTH,
+def most_urgent_loans(
+    loans: DataFrame, installments: DataFrame, as_of: date, per_branch: int = WORKLIST_LENGTH
 ) -> DataFrame:
-    """Each branch's delinquent open loans with the most past-due principal.
+    """Each branch's delinquent open loans with the most past-due principal, and their rank.
 
     Spark applies the rank limit within every task before the shuffle, so a huge branch sends only
-    ``per_branch`` rows per task. Only the payments of the listed loans are aggregated.
+    ``per_branch`` rows per task.
     """
     owing = open_portfolio(loans).where(F.col("past_due_principal") > 0)
     by_urgency = Window.partitionBy("branch_id").orderBy(
         F.desc("past_due_principal"), F.desc("days_past_due"), "loan_id"
     )
-    listed = materialize(
+    return (
         with_days_past_due(owing, installments, as_of)
         .where(F.col("days_past_due") > 0)
         .withColumn("list_rank", F.row_number().over(by_urgency))
         .where(F.col("list_rank") <= per_branch)
     )
+
+
+def collections_worklist(
+    loans: DataFrame,
+    installments: DataFrame,
+    payments: DataFrame,
+    as_of: date,
+    per_branch: int = WORKLIST_LENGTH,
+) -> DataFrame:
+    """The most urgent loans with their last payment; no other loan's payments are aggregated."""
+    listed = materialize(most_urgent_loans(loans, installments, as_of, per_branch))
     activity = payment_activity(IdSet.of(listed, "loan_id").pick(payments))
     return with_last_payment_dates(listed, activity).select(
         "loan_id",

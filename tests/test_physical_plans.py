@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from loanbook.jobs import statements
+from loanbook.operators.portfolio import most_urgent_loans
 from loanbook.operators.scope import LoanTables
 from loanbook.operators.statement import loan_statement
 from loanbook.plans.catalog import named_queries
@@ -70,7 +71,8 @@ def test_a_huge_customer_and_loans_without_a_line_are_split_in_the_joins(worked)
 
 
 def test_the_worklist_is_cut_short_before_its_shuffle(spark, sample_data):
-    plan = final_plan(QUERIES["collections_worklist"](spark, sample_data))
+    ledger = ParquetLedger(spark, sample_data)
+    plan = final_plan(most_urgent_loans(ledger["loans"], ledger["installments"], TODAY))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
