@@ -1,7 +1,8 @@
 """How one document reaches a receiver."""
 
+import time
 from collections.abc import Mapping
-from contextlib import closing
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from http import client
 from typing import NamedTuple, Protocol
@@ -11,6 +12,8 @@ from loanbook.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_IDLE_SECONDS = 1.0
+
 
 class Request(NamedTuple):
     """A document about one loan. A repeat of the request carries the same ``idempotency_key``."""
@@ -41,10 +44,13 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Posts each document as JSON. Redirects are reported, not followed."""
+    """Posts documents as JSON, over one connection per task. Redirects are not followed."""
 
     end_point: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    _kept: list[tuple[client.HTTPConnection, float]] = field(
+        default_factory=list, init=False, repr=False, compare=False
+    )
 
     def __post_init__(self) -> None:
         url = urlsplit(self.end_point)
@@ -59,12 +65,33 @@ class HttpTransport:
             "Idempotency-Key": request.idempotency_key,
             **self.headers,
         }
-        connect = client.HTTPSConnection if url.scheme == "https" else client.HTTPConnection
-        with closing(connect(url.netloc, timeout=timeout)) as connection:
-            try:
-                connection.connect()
-            except TimeoutError as error:
-                raise ConnectionError(f"no connection within {timeout} seconds") from error
+        connection = self._kept_connection() or self._connect(timeout)
+        with ExitStack() as cleanup:
+            cleanup.callback(connection.close)
             connection.request("POST", target, request.document.encode(), headers)
             answer = connection.getresponse()
-            return Answer(answer.status, answer.reason, answer.read().decode(errors="replace"))
+            text = answer.read().decode(errors="replace")
+            if not answer.will_close:
+                cleanup.pop_all()
+                self._kept.append((connection, time.monotonic()))
+        return Answer(answer.status, answer.reason, text)
+
+    def _kept_connection(self) -> client.HTTPConnection | None:
+        """The last request's connection, unless the receiver may have dropped it as idle."""
+        if self._kept:
+            connection, last_used = self._kept.pop()
+            if time.monotonic() - last_used < MAX_IDLE_SECONDS:
+                return connection
+            connection.close()
+        return None
+
+    def _connect(self, timeout: float) -> client.HTTPConnection:
+        url = urlsplit(self.end_point)
+        connect = client.HTTPSConnection if url.scheme == "https" else client.HTTPConnection
+        connection = connect(url.netloc, timeout=timeout)
+        try:
+            connection.connect()
+        except TimeoutError as error:
+            connection.close()
+            raise ConnectionError(f"no connection within {timeout} seconds") from error
+        return connection

@@ -14,7 +14,8 @@ from loanbook.sources.tables import Table, no_rows
 
 
 def audit_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, folder, audit_records(no_rows(spark, SCHEMAS["deliveries"])).schema)
+    schema = audit_records(no_rows(spark, SCHEMAS["deliveries"])).schema
+    return Table(spark, folder, schema, partition_by="audit_date")
 
 
 def append_audit(deliveries: DataFrame, audit: Table) -> DataFrame:
@@ -26,7 +27,8 @@ def append_audit(deliveries: DataFrame, audit: Table) -> DataFrame:
     delivery_id = F.col("delivery_id")
     lowest, highest = deliveries.select(F.min(delivery_id), F.max(delivery_id)).first()
     stored = audit.read().where(delivery_id.between(F.lit(lowest), F.lit(highest)))
-    audit.append(audit_records(deliveries).join(stored, "delivery_id", "anti"))
+    new = audit_records(deliveries).join(stored, "delivery_id", "anti")
+    audit.append(new.hint("rebalance", "audit_date"))
     return audit.read()
 
 

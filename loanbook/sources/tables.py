@@ -25,6 +25,7 @@ class Table:
         schema: with one, a table that was never written reads as empty. Without one it is taken
             from the files, so the table must be written before it is read.
         compact_after: rewrite the table as one batch once it consists of more than this many.
+        partition_by: a column by whose values each batch is divided into subfolders.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int | None = None
+    partition_by: str | None = None
 
     @property
     def log(self) -> CommitLog:
@@ -78,7 +80,8 @@ class Table:
         return commit
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
-        rows.write.save(self.log.path(commit), self.file_format, **self.options)
+        path = self.log.path(commit)
+        rows.write.save(path, self.file_format, partitionBy=self.partition_by, **self.options)
 
     def _read_back(self, commit: Commit, written: DataFrame) -> DataFrame:
         return self._scan([commit], self.schema or written.schema).drop(COMMIT_COLUMN)
@@ -90,7 +93,8 @@ class Table:
             schema = StructType([*schema, StructField(COMMIT_COLUMN, StringType())])
         if paths:
             reader = self.spark.read.options(basePath=self.folder, **self.options)
-            return reader.load(paths, self.file_format, schema)
+            rows = reader.load(paths, self.file_format, schema)
+            return rows.select(*schema.names) if self.partition_by and schema else rows
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return no_rows(self.spark, schema)

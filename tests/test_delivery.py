@@ -121,6 +121,18 @@ def test_http_tells_a_connect_timeout_from_a_read_timeout(connect, step, raised)
         TRANSPORT.send(REQUEST, timeout=1)
 
 
+def test_http_keeps_its_connection_until_it_fails(connect):
+    answer = MagicMock(status=200, reason="OK", read=bytes, will_close=False)
+    connect.return_value.getresponse.side_effect = [answer, answer, TimeoutError, answer]
+    transport = replace(TRANSPORT)
+    assert [transport.send(REQUEST, timeout=1) for _ in range(2)] == [Answer(200, "OK")] * 2
+    with pytest.raises(TimeoutError):
+        transport.send(REQUEST, timeout=1)
+    assert (connect.call_count, connect.return_value.close.call_count) == (1, 1)
+    transport.send(REQUEST, timeout=1)
+    assert connect.call_count == 2
+
+
 def test_http_refuses_other_addresses():
     with pytest.raises(ValueError, match="not an HTTP address"):
         HttpTransport("partner.invalid/v1")
@@ -131,6 +143,7 @@ def test_the_audit_table_takes_only_records_it_lacks(spark, awkward_data, output
     append_audit(log.where("delivery_id < 300"), audit)
     stored = append_audit(log.where("delivery_id >= 200"), audit)
     assert tuples(stored) == tuples(audit_records(log))
+    assert all("/audit_date=" in path for path in stored.inputFiles())
 
 
 def test_forwarded_audit_records_parse_back_whole(spark, awkward_data):
