@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All
 but the last return documents, with the columns they came with.
+
+To run it: ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.llm.decontamination import drop_contaminated
@@ -13,6 +17,8 @@ from loanbook.llm.segmentation import sample_segmentations
 from loanbook.llm.simhash import drop_near_duplicates
 from loanbook.llm.steps import stored
 from loanbook.llm.tables import piece_model, pseudonym_key, read_table
+from loanbook.session import build_session
+from loanbook.sources.folders import run_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus folder's documents into training tokens.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options, spark = parser.parse_args(), build_session()
+    with run_scope(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
