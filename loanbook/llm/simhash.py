@@ -13,7 +13,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.documents import IDENTITY, as_bytes, drop_documents, identified, pick_documents
@@ -113,7 +113,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int, max_bucket: int = 6
 
 def _close_pairs(distinct: DataFrame, max_distance: int, max_bucket: int, folder: str) -> DataFrame:
     """Every pair ``(a, b)`` of distinct fingerprints within the distance, some more than once."""
-    crowded, masks, links = distinct.withColumn("free", _long(_ALL_BITS)), [_ALL_BITS], []
+    crowded = distinct.withColumn("free", F.lit(_ALL_BITS).cast("long"))
+    masks, links = [_ALL_BITS], []
     while masks:
         members = _deal_to_buckets(crowded, masks, max_distance)
         sizes = stored(members.groupBy(*_BUCKET).count().where(F.col("count") > 1), folder)
@@ -130,19 +131,13 @@ def _close_pairs(distinct: DataFrame, max_distance: int, max_bucket: int, folder
 
 def _deal_to_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Put each member into one bucket for every way to fix more of its ``free`` bits."""
-    choices = members.sparkSession.createDataFrame(
-        pa.Table.from_pylist(
-            [
-                {"free": mask, "still_free": narrower}
-                for mask in masks
-                for narrower in _narrower_masks(mask, max_distance)
-            ]
-        )
-    )
-    fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("still_free"))
-    dealt = members.join(F.broadcast(choices), "free").select(
-        F.col("still_free").alias("free"), fixed.alias("fixed"), "fingerprint"
+    choices = ", ".join(
+        f"{mask}L, array({', '.join(f'{n}L' for n in _narrower_masks(mask, max_distance))})"
+        for mask in masks
     )
+    still_free = F.explode(F.expr(f"map({choices})[free]")).alias("free")
+    fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
+    dealt = members.select("fingerprint", still_free).withColumn("fixed", fixed)
     # Different masks can narrow to the same one, and a bucket must hold a member only once.
     return dealt.distinct() if len(masks) > 1 else dealt
 
@@ -156,10 +151,6 @@ def _narrower_masks(mask: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, max_distance)]
 
 
-def _long(value: int) -> Column:
-    return F.lit(value).cast("long")
-
-
 def _fingerprint_batches(
     shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
