@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import list_array, run_lengths, run_starts, scramble, text_chunks
-from loanbook.llm.steps import group_count
+from loanbook.llm.steps import evenly_grouped, group_count
 
 _CHUNK_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -31,13 +31,12 @@ def shared_anchors(
     of the corpus.
     """
     buckets = group_count(texts, text_bytes, _TEXT_BYTES_PER_BUCKET)
+    dealt = texts.select("text_hash", "text").mapInArrow(
+        partial(_deal_anchors, window_anchors, buckets),
+        "bucket int, keys array<int>, owners array<long>",
+    )
     return (
-        texts.select("text_hash", "text")
-        .mapInArrow(
-            partial(_deal_anchors, window_anchors, buckets),
-            "bucket long, keys array<int>, owners array<long>",
-        )
-        .groupBy("bucket")
+        evenly_grouped(dealt, "bucket")
         .applyInArrow(_keys_of_several_owners, "text_hash long, shared array<int>")
         .groupBy("text_hash")
         .agg(F.flatten(F.collect_set("shared")).alias("shared"))
@@ -67,7 +66,7 @@ def _deal_anchors(
         sizes = run_lengths(starts, len(order))
         yield pa.record_batch(
             {
-                "bucket": bucket[order[starts]],
+                "bucket": bucket[order[starts]].astype(np.int32),
                 "keys": list_array(anchors[order].astype(np.int32), sizes),
                 "owners": list_array(owners[order], sizes),
             }

@@ -24,7 +24,14 @@ from loanbook.llm import arrays
 from loanbook.llm.anchors import is_shared, shared_anchors
 from loanbook.llm.burrows_wheeler import common_prefix_lengths, suffix_array
 from loanbook.llm.spans import TEXT_KEY, Corpus
-from loanbook.llm.steps import broadcast_if_small, group_count, salted_join, stored, total
+from loanbook.llm.steps import (
+    broadcast_if_small,
+    evenly_grouped,
+    group_count,
+    salted_join,
+    stored,
+    total,
+)
 from loanbook.sources.folders import temporary_work_folder
 
 _FRAGMENT_KEY = ["anchor", "fragment_hash"]
@@ -111,13 +118,10 @@ def _index_fragments(fragments: DataFrame, window: int, shard_bytes: int, folder
     def search(shard: pa.Table) -> pa.Table:
         return _repeats_in_shard(shard, window)
 
-    return (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(
-            search,
-            "anchor long, fragment_hash long, copies long, offset long, length long, earliest long",
-        )
+    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
+    return evenly_grouped(dealt, "shard").applyInArrow(
+        search,
+        "anchor long, fragment_hash long, copies long, offset long, length long, earliest long",
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanbook.sources.folders import materialize
@@ -42,6 +42,11 @@ def group_count(rows: DataFrame, size: int, size_per_group: int) -> int:
     return max(size // size_per_group, 3 * shuffle_partitions(rows))
 
 
+def evenly_grouped(rows: DataFrame, group: str) -> GroupedData:
+    """Group by consecutive numbers, dealt to the partitions in turn rather than by their hash."""
+    return rows.repartitionById(shuffle_partitions(rows), group).groupBy(group)
+
+
 def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     """Measure a table, and mark it for broadcast if it is small; otherwise a join shuffles it.
 
