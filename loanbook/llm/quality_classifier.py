@@ -1,7 +1,7 @@
 """Quality scores from a regularised quadratic discriminant (Friedman, 1989).
 
 Each class is a Gaussian over transformed statistics of a text. Spark computes the means and
-covariances of all labelled documents; only those few numbers reach the driver.
+covariances of all labelled documents; only those few numbers are collected.
 """
 
 from collections.abc import Iterator
