@@ -27,7 +27,6 @@ from loanbook.operators.delinquency import days_past_due, oldest_due_date
 from loanbook.operators.scope import LoanTables
 from loanbook.rules import STANDARD_RULES, AgingBand, StatementRules
 from loanbook.scaling.joins import IdSet
-from loanbook.sources.folders import materialize
 
 LOAN_RULES = (
     "loan_customer",
@@ -50,7 +49,7 @@ def integrity_violations(tables: LoanTables, movements: DataFrame) -> DataFrame:
     details = _rows_that_name_a_loan(tables, movements)
     named = reduce(DataFrame.union, (rows.select("loan_id") for rows in details.values()))
     unknown = _flag_known(named.distinct(), tables.loans, "loan_id", "known").where("NOT known")
-    unknown_ids = IdSet.of(materialize(unknown), "loan_id")
+    unknown_ids = IdSet.of(unknown, "loan_id")
 
     violations = _loan_violations(tables)
     for rule, rows in details.items():

@@ -22,28 +22,29 @@ _TERMS_PER_CONDITION = 500
 class IdSet:
     """A fixed and counted set of integer ids, for picking their rows out of much larger tables.
 
-    A short set becomes an ``IN`` list, which reaches the scan and skips most of a sorted table.
-    A longer one is stored, and the scan gets the ranges that its ids fall in. It is broadcast if it
+    A short set becomes an ``IN`` list, which reaches the scan and skips most of a sorted table. For
+    a longer one the scan gets the ranges that its ids fall in. It is then broadcast if it
     ``is_small``, and else joined like any table, which lets Spark split the join around a hot id.
     """
 
     ids: DataFrame
     is_small: bool
-    listed: tuple[int, ...] | None = None
+    span: int
+    listed: tuple[int, ...] | None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The distinct non-null values that a column holds now, whatever it holds later."""
-        spark = rows.sparkSession
-        ids = rows.select(F.col(column).cast("long")).where(F.col(column).isNotNull()).distinct()
-        max_listed = int(spark.conf.get(*MAX_LISTED_IDS))
-        listed = tuple(sorted(value for (value,) in ids.take(max_listed + 1)))
-        if len(listed) <= max_listed:
-            values = F.expr(f"array({', '.join(map(str, listed))})").cast("array<long>")
-            ids = spark.range(1, numPartitions=1).select(F.explode(values).alias(column))
-            return cls(ids, is_small=True, listed=listed)
-        ids = materialize(ids)
-        return cls(ids, is_small=ids.count() <= int(spark.conf.get(*MAX_BROADCAST_IDS)))
+        settings = rows.sparkSession.conf
+        ids = materialize(rows.select(F.col(column).cast("long")).dropna().distinct())
+        size, lowest, highest = ids.select(F.count("*"), F.min(column), F.max(column)).first()
+        is_short = size <= int(settings.get(*MAX_LISTED_IDS))
+        return cls(
+            ids,
+            is_small=size <= int(settings.get(*MAX_BROADCAST_IDS)),
+            span=highest - lowest + 1 if size else 0,
+            listed=_collect_ids(ids) if is_short else None,
+        )
 
     @property
     def column(self) -> str:
@@ -66,7 +67,7 @@ class IdSet:
         They name each id of a small set, and a bounded number of ranges for a larger one.
         """
         if self.is_small:
-            values = self.listed or sorted(value for (value,) in self.ids.collect())
+            values = self.listed or _collect_ids(self.ids)
             terms, template, joint = list(map(str, values)), f"{self.column} IN ({{}})", ", "
         else:
             at_most = int(self.ids.sparkSession.conf.get(*MAX_BROADCAST_IDS))
@@ -78,17 +79,17 @@ class IdSet:
     @cached_property
     def _scan_filter(self) -> str:
         if self.listed is None:
-            return " OR ".join(self._ranges(_SCAN_RANGES)) or "false"
+            return " OR ".join(self._ranges(_SCAN_RANGES))
         return f"{self.column} IN ({', '.join(f'{value}L' for value in self.listed) or 'NULL'})"
 
     def _ranges(self, at_most: int) -> list[str]:
-        extremes = F.min(self.column), F.max(self.column)
-        lowest, highest = self.ids.select(*extremes).first()
-        if lowest is None:
-            return []
-        block = F.floor(F.col(self.column) / ((highest - lowest + 1) / (at_most - 1)))
-        blocks = sorted(self.ids.groupBy(block).agg(*extremes).collect())
-        return [f"{self.column} BETWEEN {low} AND {high}" for _, low, high in blocks]
+        block = F.floor(F.col(self.column) / (self.span / (at_most - 1)))
+        blocks = self.ids.groupBy(block).agg(F.min(self.column), F.max(self.column)).collect()
+        return [f"{self.column} BETWEEN {low} AND {high}" for _, low, high in sorted(blocks)]
+
+
+def _collect_ids(ids: DataFrame) -> tuple[int, ...]:
+    return tuple(sorted(value for (value,) in ids.collect()))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
