@@ -52,12 +52,15 @@ def pseudonymize_text(text: Column, key: bytes, restore: bool = False) -> Column
     def replace(texts: pa.Array) -> pa.Array:
         return pa.array([_replace_all(content.as_py(), cipher) for content in texts], _RESULT)
 
-    return replace(text.cast("binary")).cast(f"struct<text:string,spans:{_SPANS}>")
+    changed = replace(text.cast("binary"))
+    new_text = F.coalesce(changed.text.cast("string"), text)
+    return F.struct(new_text.alias("text"), changed.spans.alias("spans"))
 
 
 def _replace_all(content: bytes | None, cipher: Feistel) -> tuple[bytes | None, list[tuple]]:
+    """The new text and its pseudonyms. An unchanged text is not sent back."""
     if not content or not _ANY_SIGN.search(content):
-        return content, []
+        return None, []
     text = content.decode(errors="surrogateescape")
     parts, spans, done, resume = [], [], 0, 0
     while match := _CANDIDATE.search(text, resume):
@@ -68,6 +71,8 @@ def _replace_all(content: bytes | None, cipher: Feistel) -> tuple[bytes | None,
         parts += [text[done : match.start()], pseudonym]
         done = resume = match.start() + len(pseudonym)
         spans.append((match.lastgroup, match.start(), done))
+    if not spans:
+        return None, []
     return "".join([*parts, text[done:]]).encode(errors="surrogateescape"), spans
 
 

@@ -22,7 +22,8 @@ from loanbook.llm.arrays import list_array, text_chunks
 from loanbook.llm.documents import as_bytes, identified
 from loanbook.llm.lattice import Lattice, Trie, Vocabulary
 
-_CHUNK_BYTES = 2 << 20
+# A lattice takes about a hundred times the memory of its text.
+_CHUNK_BYTES = 512 << 10
 _SAMPLES = (
     "doc_id long, sample_no int, ids array<int>, log_probability double, log_inclusion double, "
     "round_trip boolean"
