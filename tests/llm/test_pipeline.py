@@ -1,5 +1,7 @@
 """The corpus pipeline on a small made-up corpus in which every stage has something to do."""
 
+from pathlib import Path
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -58,3 +60,12 @@ def test_each_stage_takes_effect(spark, output):
 
 def test_no_documents(spark, output):
     assert corpus_pipeline.run(spark, corpus(spark, output, [])).collect() == []
+
+
+def test_the_script_keeps_the_tokens_and_no_working_copies(spark, output, monkeypatch):
+    work = Path(spark.conf.get("spark.checkpoint.dir"), "loanbook")
+    before = set(work.glob("*"))
+    monkeypatch.setattr("sys.argv", ["script", corpus(spark, output, ROWS[:4]), f"{output}/tokens"])
+    corpus_pipeline.main()
+    assert values(spark.read.parquet(f"{output}/tokens"), "doc_id") == [1, 1]
+    assert set(work.glob("*")) == before

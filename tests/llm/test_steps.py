@@ -1,9 +1,11 @@
-"""The joins that the corpus operators are built from."""
+"""The joins and the anchor search that the corpus operators are built from."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from loanbook.llm.anchors import shared_anchors
 from loanbook.llm.steps import broadcast_if_small, salted_join
-from tests.helpers import final_plan, settings, values
+from tests.helpers import final_plan, settings, tuples, values
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark, as_if_huge):
@@ -23,3 +25,15 @@ def test_only_a_measured_small_table_is_broadcast(spark, as_if_huge):
             for row_bytes in (0, 500)
         ]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_a_hot_anchor_is_found_for_every_owner(spark):
+    def anchors(text):
+        return np.array([0, *map(int, text.split())], np.uint64)
+
+    # Every text has anchor 0 and one of its own, and the first and the last share one more.
+    rows = [(n, b"%d %d" % (n + 10, 1 if n in (0, 199) else 0)) for n in range(200)]
+    texts = spark.createDataFrame(rows, "text_hash long, text binary").repartition(40, "text_hash")
+    shared = shared_anchors(texts, anchors, text_bytes=10**9)
+    sizes = tuples(shared, "text_hash", F.size(F.array_distinct("shared")))
+    assert sizes == [(n, 2 if n in (0, 199) else 1) for n in range(200)]
