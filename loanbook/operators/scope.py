@@ -34,9 +34,9 @@ class LoanTables:
         return cls(*tables, ledger.payment_activity())
 
     @classmethod
-    def scoped(cls, ledger: Ledger, scope: DataFrame) -> "LoanTables":
+    def scoped(cls, ledger: Ledger, scope: DataFrame | IdSet) -> "LoanTables":
         """As ``restrict_to_scope``, but a database is asked for the scope's rows only."""
-        ids = IdSet.of(scope, "loan_id")
+        ids = scope if isinstance(scope, IdSet) else IdSet.of(scope, "loan_id")
         return _restrict(cls.of(ledger.for_loans(ids)), ids)
 
 

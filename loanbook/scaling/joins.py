@@ -50,6 +50,10 @@ class IdSet:
     def column(self) -> str:
         return self.ids.columns[0]
 
+    @property
+    def is_empty(self) -> bool:
+        return self.span == 0
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose column of the same name holds one of the ids."""
         if self.listed is not None:
@@ -78,9 +82,15 @@ class IdSet:
 
     @cached_property
     def _scan_filter(self) -> str:
-        if self.listed is None:
-            return " OR ".join(self._ranges(_SCAN_RANGES))
-        return f"{self.column} IN ({', '.join(f'{value}L' for value in self.listed) or 'NULL'})"
+        """Ranges lie on a coarse grid, so that successive polls mostly get the same filter and
+        Spark can reuse the code that it compiled for the last one."""
+        if self.listed is not None:
+            return f"{self.column} IN ({', '.join(f'{n}L' for n in self.listed) or 'NULL'})"
+        shift = (self.span // _SCAN_RANGES).bit_length()
+        cells = _collect_ids(self.ids.select(F.shiftright(self.column, shift)).distinct())
+        lows = [cell << shift for cell in cells if cell - 1 not in cells]
+        highs = [((cell + 1) << shift) - 1 for cell in cells if cell + 1 not in cells]
+        return " OR ".join(map(f"{self.column} BETWEEN {{}} AND {{}}".format, lows, highs))
 
     def _ranges(self, at_most: int) -> list[str]:
         block = F.floor(F.col(self.column) / (self.span / (at_most - 1)))

@@ -67,7 +67,8 @@ class ParquetLedger(Ledger):
             return conform(self.spark.read.parquet(self.path(table)), table)
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
         # A column that the files are partitioned by is read last.
-        return rows.selectExpr(*SCHEMAS[table].names)
+        names = SCHEMAS[table].names
+        return rows if rows.columns == names else rows.select(*names)
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,11 @@ from loanbook.functions.dates import day
 from loanbook.operators.scope import LoanTables
 from loanbook.operators.statement import loan_statement, statement_schema
 from loanbook.rules import STANDARD_RULES, StatementRules
+from loanbook.scaling.joins import IdSet
 from loanbook.sources.control import read_context
 from loanbook.sources.ledger import Ledger
 from loanbook.sources.tables import KeyedTable, Table
-from loanbook.streaming.job import StreamJob, cached, heartbeat
+from loanbook.streaming.job import StreamJob, heartbeat
 
 
 class StatementStream(StreamJob):
@@ -55,10 +56,10 @@ class StatementStream(StreamJob):
             may_fall_due = today.isNull() | (booked > today)
             self.waiting.replace(loans.where(F.col("due") | may_fall_due).distinct())
             return
-        with cached(loans.where("due").select("loan_id").distinct()) as due:
-            if not due.isEmpty():
-                tables = LoanTables.scoped(self.ledger, due)
-                self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
+        due = IdSet.of(loans.where("due"), "loan_id")
+        if not due.is_empty:
+            tables = LoanTables.scoped(self.ledger, due)
+            self.statements.upsert(loan_statement(tables, context.business_date, self.rules))
         if not waiting.isEmpty():
             self.waiting.replace(self.empty_batch())
 
