@@ -1,23 +1,32 @@
 """Two interpolated Kneser-Ney bigram models, of ordinary and of toxic text, that share counts.
 
 Models fitted apart would differ on every rare expression that only one class happened to see. Here
-both start from the pooled count of an n-gram and scale it by how much their class favours it. That
-factor is the n-gram's own only where it is clearly typical of toxic text. Otherwise a bigram backs
-off to the factor of its last token, and a token to the shared count itself. The test is one-sided
-because no amount of ordinary text makes up for an insult.
+both start from the pooled, discounted count of an n-gram and scale it by how much their class
+favours it. That factor is the n-gram's own only where it is clearly typical of toxic text.
+Otherwise a bigram backs off to the factor of its last token, and a token to the shared count
+itself. The test is one-sided because no amount of ordinary text makes up for an insult.
 
-An n-gram is one integer, with the predicted token in the lowest ``TOKEN_BITS`` bits.
+    P(token | history) = (factor * (count - discount) + lent * token weight) / total
+
+A history lends what its bigrams lost to the discount, and a token weighs its factor times its
+continuation probability. Spark derives all of these from all counts.
+
+An n-gram is one integer, with the predicted token in the lowest ``TOKEN_BITS`` bits. Tokens are
+hashed, which bounds the tables of tokens and of histories whatever the corpus.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanbook.llm.arrays import run_lengths, run_starts
+from loanbook.llm.steps import broadcast_if_small, stored
 
-TOKEN_BITS = 31
+CLASSES = ("ordinary", "toxic")
+TOKEN_BITS = 22
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 DISCOUNT = 0.75
 
@@ -28,62 +37,126 @@ _CRITICAL_G = 10.83
 
 @dataclass(frozen=True)
 class _Table:
-    """Sorted keys, each with an ordinary and a toxic value."""
+    """Sorted keys with a row of values each, and a last row for every other key."""
 
     keys: np.ndarray
     values: np.ndarray
 
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.keys):
-            return np.full((len(wanted), 2), default)
-        places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        found = self.values.take(places, axis=0)
-        found[self.keys[places] != wanted] = default
-        return found
+    @classmethod
+    def collect(cls, rows: DataFrame, default: Sequence[float]) -> Self:
+        """From a bounded number of rows, each a key followed by its values."""
+        keys, *columns = (column.to_numpy() for column in rows.toArrow().columns)
+        order = np.argsort(keys)
+        values = np.vstack([np.column_stack(columns)[order], default])
+        return cls(np.append(keys[order], np.iinfo(np.int64).max), values)
+
+    def get(self, wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.keys, wanted)
+        return self.values.take(np.where(self.keys[places] == wanted, places, -1), axis=0)
+
+
+@dataclass(frozen=True)
+class ModelPart:
+    """What a task needs to score the bigrams that leave the remainder ``number`` by ``n_parts``."""
+
+    number: int
+    n_parts: int
+    tokens: _Table
+    histories: _Table
+    bigrams: _Table
+
+    def log_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
+        """Of each second token after its first, with a column per class; 0 outside this part."""
+        lent, totals = np.hsplit(self.histories.get(bigrams >> TOKEN_BITS), [1])
+        weights = self.bigrams.get(bigrams) + lent * self.tokens.get(bigrams & TOKEN_MASK)
+        return np.log(weights / totals) * (bigrams % self.n_parts == self.number)[:, None]
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """For tokens and for bigrams: their discounted shares, and their histories' backoff weights."""
+    """Both models. ``bigrams`` stays in Spark: ``gram``, ``seen``, ``typical`` and the weights."""
 
-    levels: tuple[tuple[_Table, _Table], ...]
+    tokens: _Table
+    histories: _Table
+    bigrams: DataFrame
 
     @classmethod
-    def fit(cls, counts: pa.Table) -> Self:
-        """From rows of ``length``, ``gram``, its pooled Kneser-Ney ``count``, and how often it is
-        seen in ``ordinary`` and in ``toxic`` text."""
-        levels, factors = [], _Table(np.empty(0, np.int64), np.empty((0, 2)))
-        for length in (1, 2):
-            rows = counts.filter(counts["length"].to_numpy() == length).sort_by("gram")
-            grams = rows["gram"].to_numpy()
-            seen = np.column_stack([rows["ordinary"].to_numpy(), rows["toxic"].to_numpy()])
-            factors = _Table(grams, _class_factors(seen, factors.get(grams & TOKEN_MASK, 1.0)))
-            levels.append(_discount(grams, rows["count"].to_numpy()[:, None] * factors.values))
-        return cls(tuple(levels))
-
-    def log_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """Of each bigram's second token after its first: a column for ordinary, one for toxic."""
-        chances = 1 / (TOKEN_MASK + 1)
-        for grams, (shares, backoff) in zip((bigrams & TOKEN_MASK, bigrams), self.levels):
-            chances = shares.get(grams, 0.0) + backoff.get(grams >> TOKEN_BITS, 1.0) * chances
-        return np.log(chances)
-
-
-def _class_factors(seen: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    sizes, totals = seen.sum(axis=0), seen.sum(axis=1, keepdims=True)
-    if not sizes.all():
-        return inherited
-    usual, border = sizes / sizes.sum(), sizes * [1, _MIN_ODDS_RATIO]
-    expected = totals * border / border.sum()
-    g = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
-    typical = (g > _CRITICAL_G) & (seen[:, 1] > expected[:, 1])
-    return np.where(typical[:, None], (seen + usual / 2) / (totals + 1 / 2) / usual, inherited)
-
-
-def _discount(grams: np.ndarray, counts: np.ndarray) -> tuple[_Table, _Table]:
-    starts = run_starts(grams >> TOKEN_BITS)
-    taken = np.minimum(counts, 1.0) * DISCOUNT
-    totals = np.add.reduceat(counts, starts)
-    shares = (counts - taken) / np.repeat(totals, run_lengths(starts, len(grams)), axis=0)
-    backoff = np.add.reduceat(taken, starts) / totals
-    return _Table(grams, shares), _Table(grams[starts] >> TOKEN_BITS, backoff)
+    def fit(cls, counts: DataFrame, folder: str) -> Self:
+        """From a stored row per ``gram``: how often ``ordinary`` and ``toxic`` text has it."""
+        last_token = F.col("gram").bitwiseAND(TOKEN_MASK).alias("token")
+        # A token's Kneser-Ney count is the number of different tokens that it follows.
+        tokens = counts.groupBy(last_token).agg(*_sums(), F.count("*").alias("count"))
+        tokens = stored(tokens, folder)
+        *sizes, n_bigrams, n_tokens = tokens.agg(*_sums(), F.sum("count"), F.count("*")).first()
+        tokens = tokens.withColumn("inherited", _own_factors(sizes))
+
+        unseen = (DISCOUNT * n_tokens / n_bigrams if n_tokens else 1) / (TOKEN_MASK + 1)
+        continuation = (F.col("count") - DISCOUNT) / F.lit(n_bigrams) + unseen
+        weights = tokens.select("token", *_scaled(continuation, F.col("inherited")))
+        unlisted = (TOKEN_MASK + 1 - n_tokens) * unseen
+        masses = [(listed or 0) + unlisted for listed in weights.agg(*_sums()).first()]
+
+        typical_tokens = broadcast_if_small(tokens.select("token", "inherited").dropna())
+        bigrams = (
+            counts.select("*", last_token, _own_factors(sizes).alias("own"))
+            .join(typical_tokens, "token", "left")
+            .select(
+                "gram",
+                _seen().alias("seen"),
+                F.col("own").isNotNull().alias("typical"),
+                *_scaled(_seen() - DISCOUNT, F.coalesce("own", "inherited")),
+            )
+        )
+        lent = DISCOUNT * F.count("*")
+        histories = bigrams.groupBy(F.shiftright("gram", TOKEN_BITS)).agg(
+            lent, *(F.sum(name) + lent * mass for name, mass in zip(CLASSES, masses, strict=True))
+        )
+        return cls(
+            _Table.collect(weights, [unseen, unseen]),
+            _Table.collect(histories, [1.0, *masses]),
+            bigrams,
+        )
+
+    def parts(self, max_bigrams: int) -> Iterator[ModelPart]:
+        """The models in parts of about ``max_bigrams`` bigrams at most, collected one at a time.
+
+        Every typical bigram is in a part, and the commonest others fill the room that is left. One
+        that is left out backs off, which lowers both of its probabilities by the same factor. Their
+        ratio is therefore that of the whole models, for any ``max_bigrams``.
+        """
+        band = F.when(~F.col("typical"), F.floor(4 * F.log2("seen")))
+        sizes = dict(self.bigrams.groupBy(band).count().collect())
+        n_typical = sizes.pop(None, 0)
+        # With an odd number of parts, both tokens of a bigram decide on its part.
+        n_parts = (n_typical // max_bigrams + 1) | 1
+        bands = sorted(sizes, reverse=True)
+        filled = n_typical + np.cumsum([sizes[value] for value in bands])
+        fitting = bands[: np.count_nonzero(filled <= n_parts * max_bigrams)]
+        sent = self.bigrams.where(F.col("typical") | band.isin(fitting)).select("gram", *CLASSES)
+        for number in range(n_parts):
+            bigrams = _Table.collect(sent.where(F.col("gram") % n_parts == number), [0.0, 0.0])
+            yield ModelPart(number, n_parts, self.tokens, self.histories, bigrams)
+
+
+def _seen() -> Column:
+    return F.col("ordinary") + F.col("toxic")
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in CLASSES]
+
+
+def _scaled(shared: Column, factors: Column) -> list[Column]:
+    return [(shared * F.coalesce(factors[name], F.lit(1.0))).alias(name) for name in CLASSES]
+
+
+def _own_factors(sizes: Sequence[int | None]) -> Column:
+    """How much each class favours an n-gram that is typical of toxic text; null for any other."""
+    if not all(sizes):
+        return F.lit(None).cast("struct<ordinary:double,toxic:double>")
+    usual = dict(zip(CLASSES, (size / sum(sizes) for size in sizes), strict=True))
+    border = 1 / (1 + usual["ordinary"] / (_MIN_ODDS_RATIO * usual["toxic"]))
+    expected = {"ordinary": _seen() * (1 - border), "toxic": _seen() * border}
+    g = 2 * sum(F.col(c) * F.log(F.greatest(c, F.lit(1)) / expected[c]) for c in CLASSES)
+    factors = (((F.col(c) + usual[c] / 2) / (_seen() + 1 / 2) / usual[c]).alias(c) for c in CLASSES)
+    return F.when((F.col("toxic") > expected["toxic"]) & (g > _CRITICAL_G), F.struct(*factors))

@@ -6,8 +6,8 @@ curve fitted to the labelled documents turns that difference into a probability.
 """
 
 import zlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm import arrays
-from loanbook.llm.documents import as_bytes, identified
-from loanbook.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels
+from loanbook.llm.documents import IDENTITY, as_bytes, identified
+from loanbook.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels, ModelPart
 from loanbook.llm.labels import logistic, usable_labels
 from loanbook.llm.steps import broadcast_if_small, stored
+from loanbook.scaling.joins import null_safe_join
 from loanbook.sources.folders import temporary_work_folder
 
 # A longer word is read as its stem and then as itself, so that unseen inflections count too.
@@ -31,77 +32,72 @@ _RATIO_STEP = 0.002
 _SLOPE_PENALTY = 1e-4
 _NEWTON_STEPS = 50
 _CHUNK_BYTES = 1 << 20
+_LIKELIHOODS = "doc_id long, text_hash long, n_tokens long, log_ordinary double, log_toxic double"
+_LOG_SUMS = ("log_ordinary", "log_toxic")
 _END_OF_TEXT = "."
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_ngrams: int = 1_000_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_bigrams: int = 1_000_000) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 if toxic) and score every document.
 
     Returns one row per input row: the columns of ``log_likelihoods`` and ``score``, from 0 to 1.
-    ``max_ngrams`` bounds the models that are sent to the executors; see ``fit_class_models``.
+    ``max_bigrams`` bounds what a task holds and changes no score; see ``ClassModels.parts``.
 
     A null text is empty and is scored like any other. Long texts are read in full. Equal texts get
     equal scores and are learned from once. Rows without an id or without a clear label are scored
     but not learned from, and unless both classes have examples all scores are equal. Other columns
     are ignored, and no rows give no rows.
     """
+    if max_bigrams < 1:
+        raise ValueError("max_bigrams must be positive")
     with temporary_work_folder(docs.sparkSession, "toxicity") as folder:
-        scored = stored(log_likelihoods(docs, fit_class_models(docs, labels, max_ngrams)))
-        intercept, slope = _calibrate(scored.join(usable_labels(labels, folder), "doc_id"))
+        labels = usable_labels(labels, folder)
+        models = ClassModels.fit(count_bigrams(docs, labels, folder), folder)
+        scored = stored(log_likelihoods(docs, models.parts(max_bigrams), folder))
+        intercept, slope = _calibrate(scored.join(labels, "doc_id"))
     return scored.withColumn("score", logistic(intercept + slope * F.col("log_ratio")))
 
 
-def fit_class_models(docs: DataFrame, labels: DataFrame, max_ngrams: int) -> ClassModels:
-    """Count the n-grams of all labelled documents, and model the ``max_ngrams`` commonest at most.
+def count_bigrams(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """For every ``gram`` of the labelled texts, how many ``ordinary`` and ``toxic`` ones have it.
 
     A text counts a bigram once, so that one repetitive page cannot make it typical of a class.
     """
-    with temporary_work_folder(docs.sparkSession, "ngrams") as folder:
-        texts = as_bytes(identified(docs))
-        examples = (
-            texts.join(usable_labels(labels, folder), "doc_id")
-            .groupBy("text_hash", "label")
-            .agg(F.min("doc_id").alias("doc_id"))
-        )
-        bigrams = stored(
-            texts.join(broadcast_if_small(stored(examples, folder)), ["doc_id", "text_hash"])
-            .select("label", "text")
-            .mapInArrow(_count_bigrams, "gram long, ordinary long, toxic long")
-            .groupBy("gram")
-            .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
-            folder,
-        )
-        # A token's Kneser-Ney count is the number of different tokens that it follows.
-        tokens = bigrams.groupBy(F.col("gram").bitwiseAND(TOKEN_MASK).alias("gram")).agg(
-            F.sum("ordinary").alias("ordinary"),
-            F.sum("toxic").alias("toxic"),
-            F.count("*").alias("count"),
-            F.lit(1).alias("length"),
-        )
-        seen = F.col("ordinary") + F.col("toxic")
-        counts = stored(tokens, folder).unionByName(
-            bigrams.withColumns({"count": seen, "length": F.lit(2)})
-        )
-        band = F.floor(4 * F.log2(seen))
-        bands = sorted(counts.groupBy(band).count().collect(), reverse=True)
-        fitting = np.cumsum([size for _, size in bands]) <= max_ngrams
-        kept = [value for (value, _), fits in zip(bands, fitting, strict=True) if fits]
-        return ClassModels.fit(counts.where(band.isin(kept)).toArrow())
+    texts = as_bytes(identified(docs))
+    examples = (
+        texts.join(labels, "doc_id")
+        .groupBy("text_hash", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return stored(
+        texts.join(broadcast_if_small(stored(examples, folder)), list(IDENTITY))
+        .select("label", "text")
+        .mapInArrow(_count_in_batches, "gram long, ordinary long, toxic long")
+        .groupBy("gram")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
+        folder,
+    )
+
 
+def log_likelihoods(docs: DataFrame, parts: Iterable[ModelPart], folder: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``log_ordinary``, ``log_toxic`` and their ``log_ratio`` per token.
+
+    The texts are read once for each part of the models.
+    """
+    texts = as_bytes(identified(docs))
+
+    def under(part: ModelPart) -> DataFrame:
+        return stored(texts.mapInArrow(partial(_score_texts, part), _LIKELIHOODS), folder)
+
+    def add(so_far: DataFrame, part: DataFrame) -> DataFrame:
+        more = part.groupBy(*IDENTITY).agg(*(F.min(n).alias(f"more_{n}") for n in _LOG_SUMS))
+        sums = {name: F.col(name) + F.col(f"more_{name}") for name in _LOG_SUMS}
+        both = null_safe_join(so_far, more, IDENTITY, "inner")
+        return stored(both.withColumns(sums).select(*so_far.columns), folder)
 
-def log_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the log-likelihood under each model, and their ``log_ratio``."""
     ratio = (F.col("log_toxic") - F.col("log_ordinary")) / (F.col("n_tokens") + _PADDING_TOKENS)
-    return (
-        as_bytes(identified(docs))
-        .select("doc_id", "text")
-        .mapInArrow(
-            partial(_score_texts, models),
-            "doc_id long, n_tokens long, log_ordinary double, log_toxic double",
-        )
-        .withColumn("log_ratio", ratio)
-    )
+    return reduce(add, map(under, parts)).drop("text_hash").withColumn("log_ratio", ratio)
 
 
 def _calibrate(labelled: DataFrame) -> tuple[float, float]:
@@ -159,7 +155,7 @@ def _token_ids(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, spelled), np.int64, len(words)) & TOKEN_MASK
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         grams, starts = _bigrams(chunk["text"])
         rows = np.repeat(np.arange(len(chunk)), arrays.run_lengths(starts, len(grams)))
@@ -172,16 +168,15 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"gram": grams[firsts], "ordinary": ordinary, "toxic": toxic})
 
 
-def _score_texts(
-    models: ClassModels, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score_texts(part: ModelPart, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         grams, starts = _bigrams(chunk["text"])
         distinct, places = np.unique(grams, return_inverse=True)
-        sums = np.add.reduceat(models.log_probabilities(distinct).take(places, axis=0), starts)
+        sums = np.add.reduceat(part.log_probabilities(distinct).take(places, axis=0), starts)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
+                "text_hash": chunk["text_hash"],
                 "n_tokens": arrays.run_lengths(starts, len(grams)),
                 "log_ordinary": sums[:, 0],
                 "log_toxic": sums[:, 1],

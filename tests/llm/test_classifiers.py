@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,9 @@ from pyarrow import parquet
 
 from loanbook.llm import queries
 from loanbook.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels
+from loanbook.llm.labels import usable_labels
 from loanbook.llm.quality_classifier import FEATURES, score_quality
-from loanbook.llm.toxicity import fit_class_models, score_toxicity
+from loanbook.llm.toxicity import count_bigrams, score_toxicity
 from tests.helpers import keyed, read_table, tuples, values
 from tests.llm.corpora import documents, prose
 
@@ -31,29 +34,72 @@ def marked(seed):
     return " ".join(words)
 
 
-def test_kneser_ney_probabilities():
-    def bigram(first, second):
-        return first << TOKEN_BITS | second
+def bigram(first, second):
+    return first << TOKEN_BITS | second
 
-    rows = [(2, bigram(1, 2), 300, 270, 30), (2, bigram(2, 2), 10, 9, 1)]
-    rows += [(2, bigram(1, 3), 20, 0, 20), (1, 2, 2, 279, 31), (1, 3, 1, 0, 20)]
-    names = ["length", "gram", "count", "ordinary", "toxic"]
-    models = ClassModels.fit(pa.table(list(map(list, zip(*rows))), names))
+
+def fitted(spark, tmp_path, counts):
+    """Models for ``{(first token, second token): (ordinary count, toxic count)}``."""
+    rows = [(bigram(*tokens), *seen) for tokens, seen in counts.items()]
+    table = spark.createDataFrame(rows, "gram long, ordinary long, toxic long")
+    return ClassModels.fit(table, str(tmp_path))
+
+
+def test_kneser_ney_probabilities(spark, tmp_path):
+    harmless = {(1, 2): (270, 30), (2, 2): (9, 1)}
+    (models,) = fitted(spark, tmp_path, harmless | {(1, 3): (0, 20)}).parts(100)
     for history in (1, 2, 9):
         grams = np.array([bigram(history, token) for token in (2, 3, 4)])
         common, insult, unseen = np.exp(models.log_probabilities(grams))
         assert common + insult + (TOKEN_MASK - 1) * unseen == pytest.approx([1, 1])
         assert insult[1] > 10 * insult[0]
 
-    shared = ClassModels.fit(pa.table(list(map(list, zip(rows[0], rows[1], rows[3]))), names))
+    (shared,) = fitted(spark, tmp_path, harmless).parts(100)
     by_hand = (10 - 0.75) / 10 + 0.75 / 10 * (2 - 0.75) / 2
     assert np.exp(shared.log_probabilities(np.array([bigram(2, 2)]))) == pytest.approx(by_hand)
 
 
-def test_the_language_models_keep_to_their_bound(spark):
-    docs = documents(spark, [(n, prose(n, 200)) for n in range(20)])
-    models = fit_class_models(docs, labelled(spark, [(n, n % 2) for n in range(20)]), 300)
-    assert 100 < sum(len(shares.keys) for shares, _ in models.levels) <= 300
+def test_without_toxic_text_both_models_are_textbook_kneser_ney(spark, tmp_path):
+    chance, tokens = random.Random(1), range(12)
+    pairs = list(product(tokens, repeat=2))
+    counts = {pair: chance.randint(1, 9) for pair in chance.sample(pairs[:-12], 50)}
+
+    def textbook(history, token):
+        before = Counter(second for _, second in counts)
+        uniform = 0.75 * len(before) / (TOKEN_MASK + 1)
+        lower = (max(before[token] - 0.75, 0) + uniform) / len(counts)
+        after = [count for (first, _), count in counts.items() if first == history]
+        kept = max(counts.get((history, token), 0) - 0.75, 0)
+        return (kept + 0.75 * len(after) * lower) / sum(after) if after else lower
+
+    (models,) = fitted(spark, tmp_path, {pair: (n, 0) for pair, n in counts.items()}).parts(100)
+    found = np.exp(models.log_probabilities(np.array([bigram(*pair) for pair in pairs])))
+    assert found == pytest.approx(np.array([[textbook(*pair)] * 2 for pair in pairs]))
+
+
+def test_the_language_models_keep_to_their_bound(spark, tmp_path):
+    docs, folder = documents(spark, [(n, prose(n, 200)) for n in range(20)]), str(tmp_path)
+    labels = usable_labels(labelled(spark, [(n, n % 2) for n in range(20)]), folder)
+    (part,) = ClassModels.fit(count_bigrams(docs, labels, folder), folder).parts(300)
+    assert 100 < len(part.bigrams.keys) <= 300
+
+
+def test_the_bound_on_the_language_models_changes_no_score(spark, tmp_path):
+    rows = [(n, marked(n) if n % 4 == 0 else prose(n, 100)) for n in range(120)]
+    docs = documents(spark, [*rows, rows[0], (None, marked(-1)), (200, None)])
+    labels, folder = labelled(spark, [(n, int(n % 4 == 0)) for n in range(120)]), str(tmp_path)
+    models = ClassModels.fit(count_bigrams(docs, usable_labels(labels, folder), folder), folder)
+    too_few = models.bigrams.where("typical").count() - 1
+    assert next(models.parts(too_few)).n_parts > 1
+
+    def scores(**bound):
+        scored = score_toxicity(docs, labels, **bound).orderBy("doc_id")
+        return np.array(scored.select("n_tokens", "log_ratio", "score").collect())
+
+    whole = scores()
+    assert len(whole) == len(rows) + 3
+    assert scores(max_bigrams=too_few) == pytest.approx(whole)
+    assert scores(max_bigrams=200) == pytest.approx(whole)
 
 
 def test_the_discriminant_equals_the_textbook_formula(spark):
