@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.documents import IDENTITY, drop_documents, identified, lower_ascii, matches
 from loanbook.llm.spans import span_total
-from loanbook.llm.steps import broadcast_if_small, stored
+from loanbook.llm.steps import lookup_join, stored
 from loanbook.scaling.joins import null_safe_join
 from loanbook.sources.folders import temporary_work_folder
 
@@ -38,7 +38,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     with temporary_work_folder(docs.sparkSession, "decontamination") as folder:
         index = stored(_index_benchmark(benchmark, window), folder)
         guarantees = sorted(row[0] for row in index.select("guarantee").distinct().collect())
-        index = broadcast_if_small(index, F.octet_length(F.concat_ws("", "passage", "item_id")))
+        index_bytes = F.octet_length(F.concat_ws("", "passage", "item_id"))
         seeds = _document_fingerprints(docs, guarantees or [window], window)
 
         start = F.col("place") - F.col("lead")
@@ -46,7 +46,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13)
         confirmed = F.when(start >= 0, F.concat_ws(" ", extended) == F.col("passage"))
         span = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
         hits = (
-            seeds.join(index, "fingerprint")
+            lookup_join(seeds, index, "fingerprint", index_bytes, [*IDENTITY, "place"], folder)
             .where(confirmed)
             .groupBy(*IDENTITY, "n_words")
             .agg(

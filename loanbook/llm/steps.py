@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = ("spark.loanbook.maxBroadcastBytes", str(32 << 20))
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_OVERHEAD_BYTES = 32
+_BITMAP_WORDS = 1 << 20
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -52,9 +53,28 @@ def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> Da
 
     ``variable_bytes`` is what a row's strings and arrays take.
     """
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) + variable_bytes
-    limit = int(table.sparkSession.conf.get(*MAX_BROADCAST_BYTES))
-    return F.broadcast(table) if total(table, row_bytes) <= limit else table
+    return F.broadcast(table) if _is_small(table, variable_bytes) else table
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    variable_bytes: Column | int,
+    spread_by: Sequence[str],
+    folder: str | None = None,
+) -> DataFrame:
+    """An inner join of very many rows to a stored table of any size, on a ``key`` that is a hash.
+
+    A small table is broadcast. Of a larger one only a bitmap of the keys is, which has a fixed size
+    and stops most rows without a match before they are shuffled. The rest are joined with salts.
+    """
+    if _is_small(table, variable_bytes):
+        return rows.join(F.broadcast(table), key)
+    candidates = stored(_possible_matches(rows, table, key), folder)
+    loads = candidates.groupBy(key).agg(F.count("*").alias("_load"))
+    wanted = stored(table.join(loads, key), folder)
+    return salted_join(candidates, wanted, [key], "_load", spread_by).drop("_load")
 
 
 def salted_join(
@@ -73,3 +93,17 @@ def salted_join(
     dealt = rows.join(F.broadcast(heavy), list(keys), "left").withColumn("_salt", salt)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def _is_small(table: DataFrame, variable_bytes: Column | int) -> bool:
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) + variable_bytes
+    return total(table, row_bytes) <= int(table.sparkSession.conf.get(*MAX_BROADCAST_BYTES))
+
+
+def _possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ends in the same bits as some key of the table."""
+    word = F.pmod(F.shiftright(key, 6), _BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    bitmap = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.documents import let, lower_ascii
-from loanbook.llm.steps import broadcast_if_small, stored
+from loanbook.llm.steps import lookup_join, stored
 from loanbook.scaling.joins import null_safe_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,10 +43,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     expressions = located.withColumn("digest", F.explode(_expression_digests(depths, lengths)))
+    expressions = expressions.withColumn("prefix", _short_prefix("digest"))
+    rule_bytes = F.octet_length(F.concat("rule", "rule_digest"))
     precedence = F.struct(F.char_length("rule"), -F.col("path_length"), "verdict", "rule")
     winners = (
-        expressions.withColumn("prefix", _short_prefix("digest"))
-        .join(broadcast_if_small(rules, F.octet_length(F.concat("rule", "rule_digest"))), "prefix")
+        lookup_join(expressions, rules, "prefix", rule_bytes, spread_by=_PAGE)
         # Not an equality, which the planner would turn into a second and far longer join key.
         .where(F.startswith("digest", "rule_digest"))
         .groupBy(*_PAGE)

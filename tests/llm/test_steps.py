@@ -1,10 +1,12 @@
 """The joins and the anchor search that the corpus operators are built from."""
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from loanbook.llm.anchors import shared_anchors
-from loanbook.llm.steps import broadcast_if_small, salted_join
+from loanbook.llm.steps import broadcast_if_small, lookup_join, salted_join
 from tests.helpers import final_plan, settings, tuples, values
 
 
@@ -27,6 +29,20 @@ def test_only_a_measured_small_table_is_broadcast(spark, as_if_huge):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_a_lookup_in_a_large_table_moves_few_rows_and_spreads_a_hot_key(spark, as_if_huge, output):
+    # A third of the rows have one key, 99 more rows have a match, and the others have none.
+    rows = spark.range(30_000).select("id", F.xxhash64(F.greatest("id", F.lit(9999))).alias("key"))
+    table = spark.range(9999, 10_099).select(F.xxhash64("id").alias("key"))
+    too_large = {"spark.loanbook.maxBroadcastBytes": "0", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, too_large):
+        joined = lookup_join(rows, table, "key", 0, ["id"], output)
+        placed = tuples(joined, "id", F.spark_partition_id())
+    assert joined.columns == ["key", "id"]
+    assert [number for number, _ in placed] == list(range(10_099))
+    assert max(Counter(partition for _, partition in placed).values()) < 2500
+    assert spark.read.parquet(f"{output}/*").count() < 10_300
+
+
 def test_a_hot_anchor_is_found_for_every_owner(spark):
     def anchors(text):
         return np.array([0, *map(int, text.split())], np.uint64)
